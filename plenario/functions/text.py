@@ -44,7 +44,7 @@ def whole_word(fragment: str) -> str:
 
 def first_match(col: Column, pattern: str, group: int = 0) -> Column:
     """First match of ``pattern`` (or one of its groups), null when none."""
-    return F.nullif(F.regexp_extract(col, F.lit(pattern), group), F.lit(""))
+    return F.nullif(F.regexp_extract(col, pattern, group), F.lit(""))
 
 
 def normalise_line_ends(col: Column) -> Column:
@@ -55,3 +55,15 @@ def normalise_line_ends(col: Column) -> Column:
 def first_word(col: Column) -> Column:
     """Text before the first white space; the whole text when there is none."""
     return F.regexp_extract(col, r"(?U)^[^\s\x{1c}-\x{1f}]*", 0)
+
+
+def inline_rows(array_col: str, key: str) -> tuple[Column, Column]:
+    """Generator and filter that turn an array of structs into rows.
+
+    The outer generator is used on purpose: a plain ``inline`` makes the
+    optimizer infer a ``size(array) > 0`` filter and push it below the
+    projections that build the array, which evaluates the whole array twice
+    (and before any repartition). ``key`` is a struct field that is never null
+    in a real element; the filter drops the null row that empty arrays give.
+    """
+    return F.inline_outer(array_col), F.col(key).isNotNull()
