@@ -53,12 +53,15 @@ def saved_view(spark: SparkSession, folder: str, view: Filters = SAVED_VIEW) ->
 
 # Load steps ----------------------------------------------------------------
 
+TRIMMED_COLUMNS = ["row_id", "session_date", "bill_id", "author", "status"]
+
+
 def coerce_and_trim(spark, folder):
-    return cleaning.coerce_and_trim(read_archive(spark, folder))
+    return cleaning.coerce_and_trim(read_archive(spark, folder)).select(TRIMMED_COLUMNS)
 
 
 def valid_sessions(spark, folder):
-    return cleaning.valid_sessions(cleaning.coerce_and_trim(read_archive(spark, folder)))
+    return cleaning.valid_sessions(cleaning.coerce_and_trim(read_archive(spark, folder))).select(TRIMMED_COLUMNS)
 
 
 def calendar_columns(spark, folder):
