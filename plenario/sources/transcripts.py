@@ -35,7 +35,7 @@ def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> Data
     already arrives in many splits and is left as it is (no shuffle).
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, "path")
 
