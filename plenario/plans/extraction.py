@@ -44,7 +44,7 @@ def file_outcomes(scan: DataFrame, pages: DataFrame, roster: DataFrame,
     unreadable = scan.where(~F.col("readable")).select("source", "modified_at")
     readable_rows = dated.select(
         "source", "modified_at", F.lit(True).alias("readable"), "session_date", "date_origin",
-        "video_id", "attendee_text", "mentions")
+        "video_id", "attendees", "attendee_text", "mentions")
     return readable_rows.unionByName(unreadable.withColumn("readable", F.lit(False)), allowMissingColumns=True)
 
 
@@ -91,6 +91,28 @@ def files_per_date_from_outcomes(outcomes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_files"))
 
 
+def attendance_rate_from_outcomes(outcomes: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per roster member: sessions with an identified roll call, sessions present, and the rate.
+
+    A session is a distinct date among dated transcripts whose roll call named
+    at least one member. Members never present get 0. Presence is reduced to
+    distinct (date, member) before counting, so a date with many transcripts
+    counts once.
+    """
+    called = outcomes.where(F.col("session_date").isNotNull() & (F.size("attendees") > 0))
+    n_sessions = called.select(F.count_distinct("session_date")).scalar()
+    present = (called.select("session_date", F.explode("attendees").alias("member")).distinct()
+               .groupBy("member").agg(F.count(F.lit(1)).alias("n_present")))
+    members = roster.select("member", "member_rank")
+    return members.join(present, "member", "left").select(
+        "member", "member_rank",
+        n_sessions.alias("n_sessions"),
+        F.coalesce("n_present", F.lit(0)).cast("long").alias("n_present"),
+        (F.try_divide(F.coalesce("n_present", F.lit(0)).cast("double"), n_sessions.cast("double"))
+         * F.lit(100.0)).alias("attendance_pct"),
+    )
+
+
 def session_dates_from_features(features: DataFrame, pages: DataFrame,
                                 rules: ExtractionRules = ExtractionRules()) -> DataFrame:
     return dating.with_session_date(features, dating.page_titles(pages), rules).select(
@@ -243,6 +265,11 @@ def extraction_stats(spark, folder):
     return stats_from_outcomes(_outcomes(spark, folder))
 
 
+def member_attendance_rate(spark, folder):
+    """Share of identified roll-call sessions each roster member attended, from the extraction."""
+    return attendance_rate_from_outcomes(_outcomes(spark, folder), read_roster(spark, folder))
+
+
 def files_per_date(spark, folder):
     features = _dating_features(spark, folder)
     dated = session_dates_from_features(features, read_video_pages(spark, folder))
