@@ -48,7 +48,7 @@ TITLE_DATE_SHORT_YEAR = r"(?U)(\d{2})[-/.](\d{2})[-/.](\d{2})(?!" + WORD_CHAR_CL
 # First "title":"..." value with at least one character.
 PAGE_TITLE = r'"title":"([^"]+)"'
 
-# Test-helper forms: numeric date, formal bill reference, voting passages.
+# Simple readings: numeric date, formal bill reference, voting passages.
 NUMERIC_DATE = r"(?U)(\d{2})/(\d{2})/(\d{4})"
 FORMAL_BILL_REF = r"(?U)Projeto de Lei n[º°] (\d+/\d{4})"
 

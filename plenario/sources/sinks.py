@@ -30,6 +30,12 @@ def _fs(spark, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:
     writer = df.write.mode(mode)
     if partition_by:

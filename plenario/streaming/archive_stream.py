@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from plenario.operators.cleaning import CLEAN_COLUMNS, clean_mentions
 from plenario.operators.dedup import DEDUP_KEY
 from plenario.operators.reports import month_start
+from plenario.sources.sinks import path_exists
 from plenario.sources.tables import ARCHIVE_SCHEMA
 
 
@@ -31,12 +32,6 @@ def read_archive_stream(spark: SparkSession, landing: str, files_per_batch: int
     return reader.parquet(landing)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _keys_stored(spark: SparkSession, table: str) -> DataFrame | None:
     if not path_exists(spark, table):
         return None

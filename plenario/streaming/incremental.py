@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from plenario.config import ExtractionRules
 from plenario.plans.extraction import MENTION_COLUMNS, file_outcomes, mentions_from_outcomes, stats_from_outcomes
 from plenario.sources.transcripts import transcript_scan
-from plenario.streaming.archive_stream import path_exists
+from plenario.sources.sinks import path_exists
 
 
 def _paths(state: str) -> dict[str, str]:

@@ -73,3 +73,20 @@ def test_corpus_folder_scan(spark, scratch):
     assert scan["video-AAAAAAAAAAA-ytranscript.txt"]["text"] == "Sessão de 5 de maio de 2025\nPL 7/2025"
     assert scan["bad.txt"]["readable"] is False
     assert files.where(F.col("path") == "bad.txt").select("n_bytes").first()[0] == 3
+
+
+def test_mentions_csv_round_trip(spark, data_root, scratch):
+    from plenario.sources.archive import read_mentions_csv
+    from plenario.sources.sinks import write_mentions_csv
+
+    folder = os.path.join(data_root, "sf0.01")
+    table = extraction.extract_mentions(spark, folder)
+    write_mentions_csv(table, scratch, "mentions.csv")
+    assert read_mentions_csv(spark, [os.path.join(scratch, "missing.csv")]) is None
+    back = read_mentions_csv(spark, [os.path.join(scratch, "missing.csv"), os.path.join(scratch, "mentions.csv")])
+    got = sorted(tuple(r)[1:] for r in back.collect())
+    expected = sorted((r["session_date"].isoformat(), r["bill_id"], r["author"], r["status"], r["votes"],
+                       r["attendees"], r["source"]) for r in table.collect())
+    assert got == expected
+    order = [r["row_no"] for r in back.collect()]
+    assert order == sorted(order)
