@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from plenario.config import PERIOD_PRESETS
 from plenario.functions.text import first_word
 from plenario.operators.filters import latest_date
-from plenario.operators.ordering import global_position, rank_small, top_k
+from plenario.operators.ordering import global_position, position_within, rank_small, top_k
 
 
 def is_approved() -> Column:
@@ -41,14 +41,15 @@ def date_bounds(view: DataFrame) -> DataFrame:
 def facet_values(view: DataFrame) -> DataFrame:
     """Sorted distinct authors, statuses and bills, ranked within each facet by code point.
 
-    The ranking window runs over distinct values only, bounded by each facet's
-    vocabulary, never over the rows.
+    Only distinct values are ranked. The ranks come from range-partitioned
+    positions, so a facet with a very large vocabulary (dirty bill ids) is
+    spread over many tasks instead of one window partition.
     """
     facets = None
     for facet, column in (("author", "author"), ("status", "status"), ("bill", "bill_id")):
         part = view.select(F.lit(facet).alias("facet"), F.col(column).alias("value")).distinct()
         facets = part if facets is None else facets.unionByName(part)
-    return rank_small(facets, [F.col("value")], "rank", partition=["facet"])
+    return position_within(facets, ["facet"], ["value"], "rank").select("facet", "value", "rank")
 
 
 def kpi_event_count(view: DataFrame, clean: DataFrame) -> DataFrame:
