@@ -63,12 +63,6 @@ def with_first_mentions(docs: DataFrame, rules: ExtractionRules = ExtractionRule
     return staged.withColumn(name, _first_mentions_of(F.col("__all"), F.col("__ids"))).drop("__all", "__ids")
 
 
-def context_bounds(text_length: Column, offset: Column, rules: ExtractionRules) -> tuple[Column, Column]:
-    start = F.greatest(F.lit(0).cast("long"), offset - rules.context_before)
-    end = F.least(text_length.cast("long"), offset + rules.context_after)
-    return start, end
-
-
 def status_of(context: Column, bill_id: Column) -> Column:
     """Outcome of a mention by the ordered phrase rules on its context.
 
@@ -108,24 +102,33 @@ def with_mention_windows(docs: DataFrame, rules: ExtractionRules = ExtractionRul
     Array of (bill_id, offset, context, cue, near): ``context`` runs from
     ``context_before`` characters before the mention start to
     ``context_after`` after it, clipped to the text; ``cue`` and ``near`` are
-    the authorship and proximity windows starting at the mention.
+    the authorship and proximity windows starting at the mention. Only the
+    context is cut from the whole text (``substring`` clips at its end); the
+    two short windows are cut from the context.
     """
-    staged = with_first_mentions(docs, rules, text, "__firsts").withColumn("__n", F.length(text))
-    n_chars = F.col("__n")
+    staged = with_first_mentions(docs, rules, text, "__firsts")
     body = F.col(text)
 
     def cut(m):
         offset = m["offset"]
-        start, end = context_bounds(n_chars, offset, rules)
+        start = F.greatest(F.lit(0).cast("long"), offset - rules.context_before)
         return F.struct(
             m["bill_id"].alias("bill_id"),
             offset.alias("offset"),
-            F.substring(body, (start + 1).cast("int"), (end - start).cast("int")).alias("context"),
-            F.substring(body, (offset + 1).cast("int"), rules.cue_window).alias("cue"),
-            F.substring(body, (offset + 1).cast("int"), rules.proximity_window).alias("near"),
+            F.substring(body, (start + 1).cast("int"), (offset + rules.context_after - start).cast("int"))
+            .alias("context"),
+            (offset - start + 1).cast("int").alias("rel"),
+        )
+
+    def windows(w):
+        return F.struct(
+            w["bill_id"].alias("bill_id"), w["offset"].alias("offset"), w["context"].alias("context"),
+            F.substring(w["context"], w["rel"], rules.cue_window).alias("cue"),
+            F.substring(w["context"], w["rel"], rules.proximity_window).alias("near"),
         )
 
-    return staged.withColumn(name, F.transform("__firsts", cut)).drop("__firsts", "__n")
+    staged = staged.withColumn("__cut", F.transform("__firsts", cut)).drop("__firsts")
+    return staged.withColumn(name, F.transform("__cut", windows)).drop("__cut")
 
 
 def exploded_windows(scan: DataFrame, rules: ExtractionRules = ExtractionRules()) -> DataFrame:

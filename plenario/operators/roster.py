@@ -56,14 +56,18 @@ class CompiledRoster:
         """First member whose authorship phrase holds in ``window``; null if none.
 
         The phrase is 'autor' (which 'de autoria' and 'autoriza' also contain),
-        later 'vereador', later an alias as a whole word, all on one line.
+        later 'vereador', later an alias as a whole word, all on one line. A
+        window lacking either word skips the member patterns altogether.
         """
         chain = None
         for m in self.members:
             pattern = r"(?iud)autor.*?vereador.*?" + whole_word(self._alias_fragment(m))
             cond = window.rlike(pattern)
             chain = F.when(cond, F.lit(m.name)) if chain is None else chain.when(cond, F.lit(m.name))
-        return F.lit(None).cast("string") if chain is None else chain
+        if chain is None:
+            return F.lit(None).cast("string")
+        low = F.lower(window)
+        return F.when(low.contains("autor") & low.contains("vereador"), chain)
 
     def by_proximity(self, window: Column, start_limit: int) -> Column:
         """First member named as 'vereador(a) <alias>' starting before ``start_limit``."""
@@ -73,7 +77,9 @@ class CompiledRoster:
                        + self._alias_fragment(m) + r"(?![\p{L}\p{N}_])")
             cond = window.rlike(pattern)
             chain = F.when(cond, F.lit(m.name)) if chain is None else chain.when(cond, F.lit(m.name))
-        return F.lit(None).cast("string") if chain is None else chain
+        if chain is None:
+            return F.lit(None).cast("string")
+        return F.when(F.lower(window).contains("vereador"), chain)
 
 
 def compile_roster(roster: DataFrame, rules: ExtractionRules = ExtractionRules()) -> CompiledRoster:
