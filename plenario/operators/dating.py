@@ -43,20 +43,28 @@ def unescape_json_string(raw: Column) -> Column:
     return F.get_json_object(F.concat(F.lit('{"t":"'), raw, F.lit('"}')), "$.t")
 
 
+def fetch_titles(pages: DataFrame) -> DataFrame:
+    """Title of every successful fetch row, repeated fetches included (narrow, no shuffle)."""
+    ok = pages.where((F.col("status_code") == 200) & F.col("html").isNotNull())
+    raw = first_match(F.col("html"), patterns.PAGE_TITLE, 1)
+    return ok.select("video_id", "fetched_at", unescape_json_string(raw).alias("title"))
+
+
 def page_titles(pages: DataFrame) -> DataFrame:
     """Title of each successful fetch, one row per (video_id, fetched_at).
 
     The title is cut from the page first, so only small rows are de-duplicated:
     rows equal in (video_id, fetched_at) are copies of one fetch.
     """
-    ok = pages.where((F.col("status_code") == 200) & F.col("html").isNotNull())
-    raw = first_match(F.col("html"), patterns.PAGE_TITLE, 1)
-    titled = ok.select("video_id", "fetched_at", unescape_json_string(raw).alias("title"))
-    return titled.groupBy("video_id", "fetched_at").agg(F.max("title").alias("title"))
+    return fetch_titles(pages).groupBy("video_id", "fetched_at").agg(F.max("title").alias("title"))
 
 
 def latest_titles(titles: DataFrame) -> DataFrame:
-    """Per video: the title of its latest fetch that has one."""
+    """Per video: the title of its latest fetch that has one.
+
+    Copies of one fetch share its time and title, so repeated rows need no
+    de-duplication first; ``max_by`` combines them map-side.
+    """
     return titles.where(F.col("title").isNotNull()).groupBy("video_id").agg(
         F.max_by("title", "fetched_at").alias("title"))
 

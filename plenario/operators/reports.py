@@ -234,13 +234,13 @@ def preset_period_kpis(clean: DataFrame) -> DataFrame:
 def dashboard_kpis(view: DataFrame, clean: DataFrame) -> DataFrame:
     """All headline figures of the filtered view in one row."""
     figures = view.agg(*headline_counts(view))
-    top = most_active_author(view)
+    top = most_active_author(view).select(F.struct("first_word", "n")).scalar()
     n_clean = clean.select(F.count(F.lit(1))).scalar()
     return figures.select(
         "n_events",
         F.nullif(F.col("n_events") - n_clean, F.lit(0)).alias("delta"),
         "n_bills", "n_sessions", "n_approved", "approval_pct",
-        top.select("first_word").scalar().alias("top_author_word"),
-        top.select("n").scalar().alias("top_author_n"),
+        top["first_word"].alias("top_author_word"),
+        top["n"].alias("top_author_n"),
         latest_date(clean).alias("max_date"),
     )

@@ -40,7 +40,7 @@ def file_outcomes(scan: DataFrame, pages: DataFrame, roster: DataFrame,
     """One row per transcript of ``scan``: readability, date and origin, attendance and mentions."""
     compiled = compile_roster(roster, rules)
     features = mentions.transcript_features(scan, compiled, rules)
-    dated = dating.with_session_date(features, dating.page_titles(pages), rules)
+    dated = dating.with_session_date(features, dating.fetch_titles(pages), rules)
     unreadable = scan.where(~F.col("readable")).select("source", "modified_at")
     readable_rows = dated.select(
         "source", "modified_at", F.lit(True).alias("readable"), "session_date", "date_origin",
@@ -115,7 +115,7 @@ def attendance_rate_from_outcomes(outcomes: DataFrame, roster: DataFrame) -> Dat
 
 def session_dates_from_features(features: DataFrame, pages: DataFrame,
                                 rules: ExtractionRules = ExtractionRules()) -> DataFrame:
-    return dating.with_session_date(features, dating.page_titles(pages), rules).select(
+    return dating.with_session_date(features, dating.fetch_titles(pages), rules).select(
         "source", "session_date", "date_origin")
 
 
@@ -201,7 +201,7 @@ def _dating_features(spark, folder, rules: ExtractionRules = ExtractionRules()):
 
 def title_lookup(spark, folder):
     return dating.title_lookup(_dating_features(spark, folder),
-                               dating.page_titles(read_video_pages(spark, folder)))
+                               dating.fetch_titles(read_video_pages(spark, folder)))
 
 
 def session_dates(spark, folder):
