@@ -80,3 +80,19 @@ def status_reversals(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_reversals"),
         F.min_by("session_date", "pos").alias("first_reversal_date"),
     )
+
+
+def bill_outcome_latency(clean: DataFrame) -> DataFrame:
+    """Per bill that is ever approved: its first mention date, first approved date and days between.
+
+    One grouped aggregate with a conditional ``min``; it combines map-side, so a
+    bill with a huge history costs no more than any other.
+    """
+    approved_date = F.when(is_approved(), F.col("session_date"))
+    per_bill = clean.groupBy("bill_id").agg(
+        F.min("session_date").alias("first_date"),
+        F.min(approved_date).alias("first_approved_date"),
+    )
+    return per_bill.where(F.col("first_approved_date").isNotNull()).select(
+        "bill_id", "first_date", "first_approved_date",
+        F.datediff("first_approved_date", "first_date").cast("int").alias("days_to_approval"))

@@ -224,6 +224,11 @@ def search_history(spark, folder, term: str = SEARCH_TERM):
     return history.search_history(search_mentions(spark, folder, term))
 
 
+def bill_outcome_latency(spark, folder):
+    """Days from each bill's first mention to its first approved mention, for bills ever approved."""
+    return history.bill_outcome_latency(load_clean(spark, folder))
+
+
 def status_reversals(spark, folder):
     return history.status_reversals(load_clean(spark, folder))
 

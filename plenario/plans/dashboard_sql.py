@@ -251,6 +251,11 @@ ordered AS (
 SELECT bill_id, count(*) AS n_reversals, arg_min(session_date, pos) AS first_reversal_date
 FROM ordered WHERE prev_approved AND NOT approved GROUP BY bill_id"""
 
+BILL_OUTCOME_LATENCY = "WITH " + CLEAN + f"""
+SELECT bill_id, min(session_date) AS first_date, min(session_date) FILTER (WHERE {APPROVED}) AS first_approved_date,
+       CAST(min(session_date) FILTER (WHERE {APPROVED}) - min(session_date) AS INTEGER) AS days_to_approval
+FROM clean GROUP BY bill_id HAVING count(*) FILTER (WHERE {APPROVED}) > 0"""
+
 # Pairs -----------------------------------------------------------------------------
 
 _SESSION_AUTHORS = CLEAN + """,

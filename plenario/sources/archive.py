@@ -29,7 +29,8 @@ def read_mentions_csv(spark: SparkSession, candidates: Sequence[str]) -> DataFra
         if not path_exists(spark, path):
             continue
         raw = (spark.read.schema(CSV_SCHEMA).option("header", True).option("escape", '"')
-               .option("multiLine", True).option("encoding", "UTF-8").csv(path))
+               .option("multiLine", True).option("encoding", "UTF-8")
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
         cols = [F.col(f"`{h}`").alias(name) for name, h in MENTION_CSV_HEADERS.items()]
         return raw.select(F.monotonically_increasing_id().alias("row_no"), *cols)
     return None

@@ -53,6 +53,7 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     (df.coalesce(1).write.mode("error")
      .option("header", True).option("escape", '"').option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(staging))
     fs, staging_path, jvm = _fs(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]

@@ -44,6 +44,7 @@ CASES = {
     "search_summary": (dashboard.search_summary, dashboard_sql.SEARCH_SUMMARY),
     "search_history": (dashboard.search_history, dashboard_sql.SEARCH_HISTORY),
     "status_reversals": (dashboard.status_reversals, dashboard_sql.STATUS_REVERSALS),
+    "bill_outcome_latency": (dashboard.bill_outcome_latency, dashboard_sql.BILL_OUTCOME_LATENCY),
     "session_author_pairs": (dashboard.session_author_pairs, dashboard_sql.SESSION_AUTHOR_PAIRS),
     "top_partnerships": (dashboard.top_partnerships, dashboard_sql.TOP_PARTNERSHIPS),
     "top_partnerships_oriented": (dashboard.top_partnerships_oriented, dashboard_sql.TOP_PARTNERSHIPS_ORIENTED),
