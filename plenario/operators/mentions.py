@@ -22,6 +22,7 @@ from plenario.functions import patterns
 from plenario.functions.dates import body_date
 from plenario.functions.text import first_match, inline_rows
 from plenario.operators.dating import video_id
+from plenario.operators import roster_join
 from plenario.operators.roster import CompiledRoster
 
 def _first_mentions_of(mentions: Column, ids: Column) -> Column:
@@ -138,17 +139,19 @@ def exploded_windows(scan: DataFrame, rules: ExtractionRules = ExtractionRules()
     return with_mention_windows(docs, rules).select("source", gen).where(keep)
 
 
-def transcript_features(scan: DataFrame, roster: CompiledRoster,
-                        rules: ExtractionRules = ExtractionRules()) -> DataFrame:
+def transcript_features(scan: DataFrame, roster, rules: ExtractionRules = ExtractionRules()) -> DataFrame:
     """One small row per readable transcript; the text is not carried on.
 
     Columns: source, modified_at, body_date, video_id, attendees,
     attendee_text and mentions (first mentions with author and status,
-    without their context).
+    without their context). ``roster`` is a ``CompiledRoster`` (matching runs
+    inside the row) or an ``AliasTable`` (matching runs as joins).
     """
     docs = scan.where(F.col("readable")).select("source", "modified_at", "text")
     docs = docs.withColumn("__roll_call", roll_call_block(F.col("text")))
     docs = with_mention_windows(docs, rules)
+    if not isinstance(roster, CompiledRoster):
+        return _joined_features(docs, roster, rules)
 
     def analyse(w):
         return F.struct(
@@ -167,6 +170,35 @@ def transcript_features(scan: DataFrame, roster: CompiledRoster,
     return docs.withColumn("attendee_text", attendee_text(F.col("attendees")))
 
 
+def _joined_features(docs: DataFrame, table, rules: ExtractionRules) -> DataFrame:
+    """``transcript_features`` with roster matching as joins (see ``roster_join``)."""
+    base = docs.select(
+        "source", "modified_at",
+        body_date(F.col("text"), rules).alias("body_date"),
+        video_id(F.col("text"), F.col("source"), rules).alias("video_id"),
+        F.col("__roll_call").alias("roll_call"), "windows",
+    )
+    gen, keep = inline_rows("windows", "bill_id")
+    windows = base.select("source", gen).where(keep)
+    found = roster_join.authors(table, windows, rules)
+    analysed = windows.join(found, ["source", "bill_id"], "left").select(
+        "source", F.struct(
+            "offset", "bill_id",
+            F.coalesce("author_cue", "author_proximity").alias("author"),
+            status_of(F.col("context"), F.col("bill_id")).alias("status")).alias("m"))
+    per_source = analysed.groupBy("source").agg(F.array_sort(F.collect_list("m")).alias("sorted"))
+    per_source = per_source.select("source", F.transform("sorted", lambda m: F.struct(
+        m["bill_id"].alias("bill_id"), m["offset"].alias("offset"),
+        m["author"].alias("author"), m["status"].alias("status"))).alias("mentions"))
+    present = roster_join.attendance(table, base.select("source", "roll_call"))
+    empty = F.array().cast("array<struct<bill_id:string,offset:bigint,author:string,status:string>>")
+    out = (base.drop("windows", "roll_call")
+           .join(per_source, "source", "left").join(present, "source", "left")
+           .withColumn("mentions", F.coalesce("mentions", empty)))
+    return out.select("source", "modified_at", "body_date", "video_id", "attendees", "mentions").withColumn(
+        "attendee_text", attendee_text(F.col("attendees")))
+
+
 def bill_mentions(scan: DataFrame, rules: ExtractionRules = ExtractionRules()) -> DataFrame:
     """Every bill reference of every readable transcript with its code-point offset."""
     docs = scan.where(F.col("readable")).select("source", "text")
@@ -192,10 +224,12 @@ def mention_status(scan: DataFrame, rules: ExtractionRules = ExtractionRules())
     return w.select("source", "bill_id", status_of(F.col("context"), F.col("bill_id")).alias("status"))
 
 
-def mention_author_candidates(scan: DataFrame, roster: CompiledRoster,
+def mention_author_candidates(scan: DataFrame, roster,
                               rules: ExtractionRules = ExtractionRules()) -> DataFrame:
     """Each first mention with its authorship-phrase and proximity authors."""
     w = exploded_windows(scan, rules)
+    if not isinstance(roster, CompiledRoster):
+        return roster_join.authors(roster, w, rules)
     return w.select(
         "source", "bill_id",
         roster.by_cue(F.col("cue")).alias("author_cue"),
@@ -203,19 +237,19 @@ def mention_author_candidates(scan: DataFrame, roster: CompiledRoster,
     )
 
 
-def author_by_cue(scan: DataFrame, roster: CompiledRoster, rules: ExtractionRules = ExtractionRules()) -> DataFrame:
+def author_by_cue(scan: DataFrame, roster, rules: ExtractionRules = ExtractionRules()) -> DataFrame:
     return mention_author_candidates(scan, roster, rules).select(
         "source", "bill_id", F.col("author_cue").alias("author"))
 
 
-def author_by_proximity(scan: DataFrame, roster: CompiledRoster,
+def author_by_proximity(scan: DataFrame, roster,
                         rules: ExtractionRules = ExtractionRules()) -> DataFrame:
     """Proximity authors of the first mentions that have no authorship-phrase author."""
     return mention_author_candidates(scan, roster, rules).where(F.col("author_cue").isNull()).select(
         "source", "bill_id", F.col("author_proximity").alias("author"))
 
 
-def mention_authors(scan: DataFrame, roster: CompiledRoster, rules: ExtractionRules = ExtractionRules()) -> DataFrame:
+def mention_authors(scan: DataFrame, roster, rules: ExtractionRules = ExtractionRules()) -> DataFrame:
     """Final author of each first mention; mentions with no author are left out."""
     c = mention_author_candidates(scan, roster, rules)
     return c.select("source", "bill_id", F.coalesce("author_cue", "author_proximity").alias("author")).where(
@@ -227,8 +261,11 @@ def roll_call_blocks(scan: DataFrame) -> DataFrame:
     return scan.where(F.col("readable")).select("source", roll_call_block(F.col("text")).alias("roll_call"))
 
 
-def attendance(scan: DataFrame, roster: CompiledRoster) -> DataFrame:
+def attendance(scan: DataFrame, roster) -> DataFrame:
     """Members present per transcript, in roster order, and the joined attendee text."""
     blocks = scan.where(F.col("readable")).select("source", roll_call_block(F.col("text")).alias("roll_call"))
-    present = blocks.select("source", roster.present(F.col("roll_call")).alias("attendees"))
+    if isinstance(roster, CompiledRoster):
+        present = blocks.select("source", roster.present(F.col("roll_call")).alias("attendees"))
+    else:
+        present = roster_join.attendance(roster, blocks)
     return present.withColumn("attendee_text", attendee_text(F.col("attendees")))

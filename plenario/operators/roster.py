@@ -85,10 +85,11 @@ class CompiledRoster:
 def compile_roster(roster: DataFrame, rules: ExtractionRules = ExtractionRules()) -> CompiledRoster:
     """Read the roster (bounded by ``rules.max_roster_aliases``) and compile it.
 
-    Raises when the roster exceeds the bound instead of truncating it.
+    Raises when the roster exceeds the bound instead of truncating it; rosters
+    beyond it are matched with joins instead (``roster_join.matcher_for``).
     """
     limit = rules.max_roster_aliases
-    rows = (roster.select("member", "member_rank", "aliases")
+    rows = (roster.where(F.size("aliases") > 0).select("member", "member_rank", "aliases")
             .orderBy("member_rank", "member").limit(limit + 1).collect())
     n_aliases = sum(len(r["aliases"] or []) for r in rows)
     if len(rows) > limit or n_aliases > limit:

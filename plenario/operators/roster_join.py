@@ -1,0 +1,116 @@
+"""Roster matching as joins, for rosters too large to compile into patterns.
+
+The compiled path (``roster.CompiledRoster``) reads the roster on the driver
+behind a bound. Beyond that bound the same rules run here as Spark joins,
+with no driver read:
+
+1. candidates: each text's distinct words (case-folded) are equi-joined with
+   each alias's first word. An alias that occurs as a whole word brings its
+   first word as a whole word too, so no match is lost;
+2. verification: each candidate pair is tested with the same Java pattern as
+   the compiled path, built per row from the quoted alias;
+3. roster order: ``min_by(member, member_rank)`` picks the first member that
+   passes, and attendance keeps every member that passes, in rank order.
+
+Aliases with no letter, digit or underscore at all cannot be keyed by a word,
+so every text is also paired with them under the empty key.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from plenario.config import ExtractionRules
+from plenario.functions.text import WORD_CHAR_CLASS
+from plenario.operators.roster import CompiledRoster, compile_roster, roster_aliases
+
+WORD = "(?U)" + WORD_CHAR_CLASS + "+"
+
+
+def fold(col: Column) -> Column:
+    """Case folding for keys: lower case of upper case, so 'ſ' and 's' meet."""
+    return F.lower(F.upper(col))
+
+
+def quoted(alias: Column) -> Column:
+    """The alias as a quoted Java pattern literal (``\\Q...\\E``)."""
+    return F.concat(F.lit(r"\Q"), F.replace(alias, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+
+
+@dataclass(frozen=True)
+class AliasTable:
+    """Flattened aliases with their first word as the join key."""
+
+    aliases: DataFrame
+
+    @classmethod
+    def of(cls, roster: DataFrame) -> AliasTable:
+        flat = roster_aliases(roster).where(F.col("alias").isNotNull() & (F.col("alias") != ""))
+        keyed = flat.select("member", "member_rank", "alias",
+                            F.regexp_extract(fold(F.col("alias")), WORD, 0).alias("token"))
+        return cls(keyed)
+
+    def _candidates(self, rows: DataFrame, keys: list[str], text: str) -> DataFrame:
+        words = F.array_union(F.array_distinct(F.regexp_extract_all(fold(F.col(text)), F.lit(WORD), 0)),
+                              F.array(F.lit("")))
+        tokens = rows.select(*keys, text, F.explode(words).alias("token"))
+        return tokens.join(self.aliases, "token")
+
+    def matches(self, rows: DataFrame, keys: list[str], text: str, prefix: str, suffix: str) -> DataFrame:
+        """Rows of (keys, member, member_rank) whose ``text`` matches prefix + alias + suffix."""
+        cand = self._candidates(rows, keys, text)
+        pattern = F.concat(F.lit(prefix), quoted(F.col("alias")), F.lit(suffix))
+        return cand.where(F.regexp_like(F.col(text), pattern)).select(*keys, "member", "member_rank").distinct()
+
+    def first_member(self, rows: DataFrame, keys: list[str], text: str, prefix: str, suffix: str,
+                     name: str) -> DataFrame:
+        """(keys, name): the highest-ranked member whose pattern holds, per key."""
+        hits = self.matches(rows, keys, text, prefix, suffix)
+        return hits.groupBy(*keys).agg(F.min_by("member", "member_rank").alias(name))
+
+
+WHOLE_AFTER = "(?!" + WORD_CHAR_CLASS + ")"
+WHOLE_BEFORE = "(?<!" + WORD_CHAR_CLASS + ")"
+
+
+def cue_prefix() -> str:
+    return "(?iud)autor.*?vereador.*?" + WHOLE_BEFORE
+
+
+def proximity_prefix(rules: ExtractionRules) -> str:
+    return r"(?iuU)^(?s:.{0," + str(rules.proximity_start_limit - 1) + r"})vereadora?\s+"
+
+
+def authors(table: AliasTable, windows: DataFrame, rules: ExtractionRules) -> DataFrame:
+    """(source, bill_id, author_cue, author_proximity) for rows of (source, bill_id, cue, near)."""
+    keys = ["source", "bill_id"]
+    cue = table.first_member(windows.select(*keys, "cue"), keys, "cue", cue_prefix(), WHOLE_AFTER, "author_cue")
+    near = table.first_member(windows.select(*keys, "near"), keys, "near", proximity_prefix(rules), WHOLE_AFTER,
+                              "author_proximity")
+    return windows.select(*keys).join(cue, keys, "left").join(near, keys, "left")
+
+
+def attendance(table: AliasTable, blocks: DataFrame) -> DataFrame:
+    """(source, attendees) for rows of (source, roll_call): members present, once each, in rank order."""
+    present = table.matches(blocks.where(F.col("roll_call").isNotNull()), ["source"], "roll_call",
+                            "(?iu)" + WHOLE_BEFORE, WHOLE_AFTER)
+    ordered = present.groupBy("source").agg(
+        F.array_sort(F.collect_set(F.struct("member_rank", "member"))).alias("ranked"))
+    listed = ordered.select("source", F.transform("ranked", lambda x: x["member"]).alias("attendees"))
+    return blocks.select("source").join(listed, "source", "left").select(
+        "source", F.coalesce("attendees", F.array().cast("array<string>")).alias("attendees"))
+
+
+def matcher_for(roster: DataFrame, rules: ExtractionRules = ExtractionRules()) -> CompiledRoster | AliasTable:
+    """The compiled roster when its alias count is within ``rules.max_roster_aliases``, else the join path.
+
+    The count is one small aggregate; the roster is read on the driver only
+    when it is within the bound.
+    """
+    n_aliases = roster.select(F.coalesce(F.sum(F.size("aliases")), F.lit(0))).first()[0]
+    if n_aliases <= rules.max_roster_aliases:
+        return compile_roster(roster, rules)
+    return AliasTable.of(roster)

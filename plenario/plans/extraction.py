@@ -23,7 +23,8 @@ from plenario.config import VOTES_NOT_AVAILABLE, ExtractionRules
 from plenario.functions.dates import body_date
 from plenario.functions.text import inline_rows
 from plenario.operators import dating, mentions, passages
-from plenario.operators.roster import compile_roster, roster_aliases as flatten_roster
+from plenario.operators.roster import roster_aliases as flatten_roster
+from plenario.operators.roster_join import matcher_for
 from plenario.sources import sinks
 from plenario.sources.tables import read_roster, read_transcript_files, read_video_pages
 from plenario.sources.transcripts import corpus_inventory as inventory_of
@@ -38,8 +39,7 @@ MENTION_COLUMNS = ["session_date", "bill_id", "author", "status", "votes", "atte
 def file_outcomes(scan: DataFrame, pages: DataFrame, roster: DataFrame,
                   rules: ExtractionRules = ExtractionRules()) -> DataFrame:
     """One row per transcript of ``scan``: readability, date and origin, attendance and mentions."""
-    compiled = compile_roster(roster, rules)
-    features = mentions.transcript_features(scan, compiled, rules)
+    features = mentions.transcript_features(scan, matcher_for(roster, rules), rules)
     dated = dating.with_session_date(features, dating.fetch_titles(pages), rules)
     unreadable = scan.where(~F.col("readable")).select("source", "modified_at")
     readable_rows = dated.select(
@@ -241,19 +241,19 @@ def vote_blocks(spark, folder):
 
 
 def author_by_cue(spark, folder):
-    return mentions.author_by_cue(_scan(spark, folder), compile_roster(read_roster(spark, folder)))
+    return mentions.author_by_cue(_scan(spark, folder), matcher_for(read_roster(spark, folder)))
 
 
 def author_by_proximity(spark, folder):
-    return mentions.author_by_proximity(_scan(spark, folder), compile_roster(read_roster(spark, folder)))
+    return mentions.author_by_proximity(_scan(spark, folder), matcher_for(read_roster(spark, folder)))
 
 
 def attendance(spark, folder):
-    return mentions.attendance(_scan(spark, folder), compile_roster(read_roster(spark, folder)))
+    return mentions.attendance(_scan(spark, folder), matcher_for(read_roster(spark, folder)))
 
 
 def mention_authors(spark, folder):
-    return mentions.mention_authors(_scan(spark, folder), compile_roster(read_roster(spark, folder)))
+    return mentions.mention_authors(_scan(spark, folder), matcher_for(read_roster(spark, folder)))
 
 
 def extract_mentions(spark, folder):

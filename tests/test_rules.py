@@ -281,3 +281,23 @@ def test_dedup_is_idempotent_and_keeps_first_row(spark):
     once = dedup.dedup_clean(clean)
     assert sorted(r["row_id"] for r in once.collect()) == [1, 2]
     assert sorted(r["row_id"] for r in dedup.dedup_clean(once).collect()) == [1, 2]
+
+
+def test_join_path_keeps_roster_order_and_whole_words(spark):
+    from plenario.config import ExtractionRules
+    from plenario.operators.roster_join import AliasTable, matcher_for
+
+    df = spark.createDataFrame(ROSTER_ROWS + [("Tavares Um", 3, ["Tavares"]), ("Tavares Dois", 4, ["Tavares"])],
+                               "member string, member_rank int, aliases array<string>")
+    table = matcher_for(df, ExtractionRules(max_roster_aliases=1))
+    assert isinstance(table, AliasTable)
+    scan = scan_of(spark, ["PL 7/2025 de autoria do vereador Zé com apoio de Ana",
+                           "PL 7/2025, fala o vereador ZÉ BRITO agora",
+                           "chamada dos vereadores: Tavares, Anabela e ZÉ. Peço"])
+    cue = by_source(mentions.author_by_cue(scan, table), "author")
+    assert cue["doc0.txt"] == "Ana Lira" and cue["doc1.txt"] is None
+    near = by_source(mentions.author_by_proximity(scan, table), "author")
+    assert near["doc1.txt"] == "Zé Brito"
+    att = by_source(mentions.attendance(scan, table), "attendees")
+    assert att["doc2.txt"] == ["Zé Brito", "Tavares Um", "Tavares Dois"]
+    assert att["doc0.txt"] == []
