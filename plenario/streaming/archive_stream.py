@@ -4,9 +4,14 @@ New archive rows land as Parquet files in a folder, in ``row_no`` order.
 Two running jobs consume them:
 
 * ``run_mention_dedup`` keeps the first row per (bill, source) across all
-  batches and appends it to a stored table. Each micro-batch is reduced to its
-  smallest row per key, then anti-joined with the keys already stored, so a
-  replayed batch after a restart emits nothing twice.
+  batches. A streaming aggregation holds each key's first row (``min_by`` over
+  ``row_id``) in the query's checkpointed state and reports, per batch, the
+  keys that batch touched. Rows arrive in ``row_no`` order, so a key is new
+  exactly when its first row lies above the high-water mark of the rows
+  already stored; only those rows are appended. Each batch writes its rows and
+  its mark under its batch id, with overwrite, so a batch replayed after a
+  restart rewrites the same files: nothing is emitted twice, and the cost of a
+  batch does not grow with the stored table.
 * ``run_monthly_counts`` keeps a running count per calendar month in the
   query's checkpointed state. There is no watermark: a row for an old month
   still updates that month. The state holds one row per calendar month.
@@ -16,13 +21,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plenario.operators.cleaning import CLEAN_COLUMNS, clean_mentions
 from plenario.operators.dedup import DEDUP_KEY
 from plenario.operators.reports import month_start
-from plenario.sources.sinks import path_exists
 from plenario.sources.tables import ARCHIVE_SCHEMA
 
+MARK_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("high_water", T.LongType())])
+
 
 def read_archive_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Archive rows as a stream from Parquet files landing in ``landing``."""
@@ -32,34 +39,47 @@ def read_archive_stream(spark: SparkSession, landing: str, files_per_batch: int
     return reader.parquet(landing)
 
 
-def _keys_stored(spark: SparkSession, table: str) -> DataFrame | None:
-    if not path_exists(spark, table):
-        return None
-    return spark.read.parquet(table).select(*DEDUP_KEY)
+def first_rows_stream(stream: DataFrame) -> DataFrame:
+    """Per (bill, source) key: its first clean row so far (a stateful streaming aggregation)."""
+    clean = clean_mentions(stream)
+    first = F.min_by(F.struct(*CLEAN_COLUMNS), "row_id").alias("r")
+    return clean.groupBy(*DEDUP_KEY).agg(first).select("r.*")
+
+
+def _folders(table: str) -> tuple[str, str]:
+    base = table.rstrip("/")
+    return f"{base}/rows", f"{base}/marks"
 
 
-def dedup_batch(batch: DataFrame, stored_keys: DataFrame | None) -> DataFrame:
-    """Clean a batch, keep its first row per key, and drop keys already stored.
+def stored_first_rows(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The de-duplicated rows stored so far by ``run_mention_dedup``."""
+    rows, _ = _folders(table)
+    return spark.read.schema(schema).parquet(f"{rows}/*")
 
-    Keys compare null-safely, as the batch table treats a null source as a value.
-    """
-    clean = clean_mentions(batch)
-    first = clean.groupBy(*DEDUP_KEY).agg(F.min_by(F.struct(*CLEAN_COLUMNS), "row_id").alias("r")).select("r.*")
-    if stored_keys is None:
-        return first
-    cond = [first[k].eqNullSafe(stored_keys[k]) for k in DEDUP_KEY]
-    return first.join(stored_keys, cond, "left_anti")
+
+def _high_water(spark: SparkSession, marks: str, batch_id: int):
+    previous = spark.read.schema(MARK_SCHEMA).parquet(f"{marks}/*").where(F.col("batch_id") < batch_id)
+    return previous.agg(F.max("high_water")).first()[0]
 
 
 def run_mention_dedup(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Start the running de-duplication of ``stream`` into the Parquet ``table``."""
+    """Start the running de-duplication of ``stream`` into ``table`` (rows and marks folders)."""
     spark = stream.sparkSession
+    rows, marks = _folders(table)
+    spark.createDataFrame([], MARK_SCHEMA).write.mode("ignore").parquet(f"{marks}/batch-start")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = dedup_batch(batch, _keys_stored(spark, table))
-        kept.write.mode("append").parquet(table)
-
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+        mark = _high_water(spark, marks, batch_id)
+        new = batch if mark is None else batch.where(F.col("row_id") > F.lit(mark))
+        target = f"{rows}/batch-{batch_id:012d}"
+        new.write.mode("overwrite").parquet(target)
+        written = spark.read.schema(batch.schema).parquet(target).agg(F.max("row_id")).first()[0]
+        top = max(v for v in (mark, written, -1) if v is not None)
+        spark.createDataFrame([(batch_id, top)], MARK_SCHEMA).write.mode("overwrite").parquet(
+            f"{marks}/batch-{batch_id:012d}")
+
+    writer = (first_rows_stream(stream).writeStream.outputMode("update").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
