@@ -60,8 +60,6 @@ filtered AS (
 
 APPROVED = "contains(lower(status), 'aprovado')"
 
-ALL_CLEAN_COLUMNS = "row_id, session_date, bill_id, author, status, votes, attendees, source, year, month, month_name, quarter"
-
 # Load steps ----------------------------------------------------------------------
 
 COERCE_AND_TRIM = "WITH " + COERCED + " SELECT row_id, session_date, bill_id, author, status FROM coerced"
