@@ -4,7 +4,8 @@ A council roster is configuration-sized (tens of members). It is read once,
 behind a checked size bound, and compiled into one literal pattern per member
 and rule. Matching is then a ``CASE WHEN`` chain in generated code: no join,
 no shuffle, and no pattern compiled per row. Roster order (``member_rank``)
-decides between members; within a member any alias may match.
+decides between members; within a member any alias may match. A roster larger
+than the bound is matched with joins instead (``roster_join``), never cut.
 """
 
 from __future__ import annotations
