@@ -139,15 +139,19 @@ def exploded_windows(scan: DataFrame, rules: ExtractionRules = ExtractionRules()
     return with_mention_windows(docs, rules).select("source", gen).where(keep)
 
 
-def transcript_features(scan: DataFrame, roster, rules: ExtractionRules = ExtractionRules()) -> DataFrame:
-    """One small row per readable transcript; the text is not carried on.
+def transcript_features(scan: DataFrame, roster, rules: ExtractionRules = ExtractionRules(),
+                        include_unreadable: bool = False) -> DataFrame:
+    """One small row per transcript; the text is not carried on.
 
-    Columns: source, modified_at, body_date, video_id, attendees,
+    Columns: source, modified_at, readable, body_date, video_id, attendees,
     attendee_text and mentions (first mentions with author and status,
     without their context). ``roster`` is a ``CompiledRoster`` (matching runs
-    inside the row) or an ``AliasTable`` (matching runs as joins).
+    inside the row) or an ``AliasTable`` (matching runs as joins). With
+    ``include_unreadable`` the unreadable files stay in the same single pass,
+    with null features, so the corpus is read once.
     """
-    docs = scan.where(F.col("readable")).select("source", "modified_at", "text")
+    docs = scan if include_unreadable else scan.where(F.col("readable"))
+    docs = docs.select("source", "modified_at", "readable", "text")
     docs = docs.withColumn("__roll_call", roll_call_block(F.col("text")))
     docs = with_mention_windows(docs, rules)
     if not isinstance(roster, CompiledRoster):
@@ -161,19 +165,31 @@ def transcript_features(scan: DataFrame, roster, rules: ExtractionRules = Extrac
             status_of(w["context"], w["bill_id"]).alias("status"))
 
     docs = docs.select(
-        "source", "modified_at",
+        "source", "modified_at", "readable",
         body_date(F.col("text"), rules).alias("body_date"),
         video_id(F.col("text"), F.col("source"), rules).alias("video_id"),
         roster.present(F.col("__roll_call")).alias("attendees"),
         F.transform("windows", analyse).alias("mentions"),
     )
-    return docs.withColumn("attendee_text", attendee_text(F.col("attendees")))
+    return _finish_features(docs)
+
+
+def _finish_features(docs: DataFrame) -> DataFrame:
+    """Attendee text, and null features for unreadable files (never dated, never listed)."""
+    readable = F.col("readable")
+    return docs.select(
+        "source", "modified_at", "readable", "body_date",
+        F.when(readable, F.col("video_id")).alias("video_id"),
+        F.when(readable, F.col("attendees")).alias("attendees"),
+        F.when(readable, attendee_text(F.col("attendees"))).alias("attendee_text"),
+        F.when(readable, F.col("mentions")).alias("mentions"),
+    )
 
 
 def _joined_features(docs: DataFrame, table, rules: ExtractionRules) -> DataFrame:
     """``transcript_features`` with roster matching as joins (see ``roster_join``)."""
     base = docs.select(
-        "source", "modified_at",
+        "source", "modified_at", "readable",
         body_date(F.col("text"), rules).alias("body_date"),
         video_id(F.col("text"), F.col("source"), rules).alias("video_id"),
         F.col("__roll_call").alias("roll_call"), "windows",
@@ -195,8 +211,8 @@ def _joined_features(docs: DataFrame, table, rules: ExtractionRules) -> DataFram
     out = (base.drop("windows", "roll_call")
            .join(per_source, "source", "left").join(present, "source", "left")
            .withColumn("mentions", F.coalesce("mentions", empty)))
-    return out.select("source", "modified_at", "body_date", "video_id", "attendees", "mentions").withColumn(
-        "attendee_text", attendee_text(F.col("attendees")))
+    return _finish_features(out.select("source", "modified_at", "readable", "body_date", "video_id", "attendees",
+                                       "mentions"))
 
 
 def bill_mentions(scan: DataFrame, rules: ExtractionRules = ExtractionRules()) -> DataFrame:

@@ -16,7 +16,7 @@ run report and the per-date counts are all derived from that table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plenario.config import VOTES_NOT_AVAILABLE, ExtractionRules
@@ -38,14 +38,15 @@ MENTION_COLUMNS = ["session_date", "bill_id", "author", "status", "votes", "atte
 
 def file_outcomes(scan: DataFrame, pages: DataFrame, roster: DataFrame,
                   rules: ExtractionRules = ExtractionRules()) -> DataFrame:
-    """One row per transcript of ``scan``: readability, date and origin, attendance and mentions."""
-    features = mentions.transcript_features(scan, matcher_for(roster, rules), rules)
+    """One row per transcript of ``scan``: readability, date and origin, attendance and mentions.
+
+    Readable and unreadable files go through one pass over the corpus;
+    unreadable ones keep null features and no date.
+    """
+    features = mentions.transcript_features(scan, matcher_for(roster, rules), rules, include_unreadable=True)
     dated = dating.with_session_date(features, dating.fetch_titles(pages), rules)
-    unreadable = scan.where(~F.col("readable")).select("source", "modified_at")
-    readable_rows = dated.select(
-        "source", "modified_at", F.lit(True).alias("readable"), "session_date", "date_origin",
-        "video_id", "attendees", "attendee_text", "mentions")
-    return readable_rows.unionByName(unreadable.withColumn("readable", F.lit(False)), allowMissingColumns=True)
+    return dated.select("source", "modified_at", "readable", "session_date", "date_origin",
+                        "video_id", "attendees", "attendee_text", "mentions")
 
 
 def mentions_from_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -91,26 +92,31 @@ def files_per_date_from_outcomes(outcomes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_files"))
 
 
+ALL_SESSIONS = "\u0000all"
+
+
 def attendance_rate_from_outcomes(outcomes: DataFrame, roster: DataFrame) -> DataFrame:
     """Per roster member: sessions with an identified roll call, sessions present, and the rate.
 
     A session is a distinct date among dated transcripts whose roll call named
-    at least one member. Members never present get 0. Presence is reduced to
-    distinct (date, member) before counting, so a date with many transcripts
-    counts once.
+    at least one member. Members never present get 0. Each called transcript
+    contributes its members plus one marker entry, so a single distinct
+    (date, name) aggregate yields both each member's dates and the total. The
+    total is spread by a window over the joined roster-sized result (one row
+    per member plus the marker), so the outcomes are computed once.
     """
     called = outcomes.where(F.col("session_date").isNotNull() & (F.size("attendees") > 0))
-    n_sessions = called.select(F.count_distinct("session_date")).scalar()
-    present = (called.select("session_date", F.explode("attendees").alias("member")).distinct()
-               .groupBy("member").agg(F.count(F.lit(1)).alias("n_present")))
-    members = roster.select("member", "member_rank")
-    return members.join(present, "member", "left").select(
-        "member", "member_rank",
-        n_sessions.alias("n_sessions"),
-        F.coalesce("n_present", F.lit(0)).cast("long").alias("n_present"),
-        (F.try_divide(F.coalesce("n_present", F.lit(0)).cast("double"), n_sessions.cast("double"))
-         * F.lit(100.0)).alias("attendance_pct"),
-    )
+    names = F.concat(F.col("attendees"), F.array(F.lit(ALL_SESSIONS)))
+    counts = (called.select("session_date", F.explode(names).alias("member")).distinct()
+              .groupBy("member").agg(F.count(F.lit(1)).alias("n_present")))
+    joined = roster.select("member", "member_rank").join(counts, "member", "full")
+    total = F.max(F.when(F.col("member") == ALL_SESSIONS, F.col("n_present"))).over(Window.partitionBy())
+    n_sessions = F.coalesce(total, F.lit(0)).cast("long")
+    present = F.coalesce("n_present", F.lit(0)).cast("long")
+    return joined.select(
+        "member", "member_rank", n_sessions.alias("n_sessions"), present.alias("n_present"),
+        (F.try_divide(present.cast("double"), n_sessions.cast("double")) * F.lit(100.0)).alias("attendance_pct"),
+    ).where(F.col("member_rank").isNotNull())
 
 
 def session_dates_from_features(features: DataFrame, pages: DataFrame,
