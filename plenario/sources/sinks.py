@@ -36,7 +36,8 @@ def path_exists(spark, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:
+def write_parquet(df: DataFrame, path: str, mode: str = "error", partition_by=None) -> None:
+    """Write ``df`` as Parquet; by default an existing ``path`` is an error, never replaced."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -89,11 +89,25 @@ def monthly_counts_stream(stream: DataFrame) -> DataFrame:
     return clean_mentions(stream).groupBy(month_start()).agg(F.count(F.lit(1)).alias("n"))
 
 
+def write_snapshot(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Store one complete-mode result under its batch id (a replay rewrites only its own folder)."""
+    batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+        f"{table.rstrip('/')}/batch-{batch_id:012d}")
+
+
+def latest_snapshot(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The newest complete result stored by ``write_snapshot``."""
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    stored = spark.read.schema(full).parquet(f"{table.rstrip('/')}/batch-*")
+    newest = stored.select(F.max("batch_id")).scalar()
+    return stored.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 def run_monthly_counts(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Start the running monthly counts; each batch rewrites the small result ``table``."""
+    """Start the running monthly counts; each batch stores the complete small result under its id."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        write_snapshot(batch, table, batch_id)
 
     writer = (monthly_counts_stream(stream).writeStream.outputMode("complete")
               .foreachBatch(write_batch).option("checkpointLocation", checkpoint))

@@ -19,6 +19,7 @@ from plenario.config import ExtractionRules
 from plenario.plans.extraction import MENTION_COLUMNS, file_outcomes, mentions_from_outcomes
 from plenario.sources.tables import TRANSCRIPT_FILES_SCHEMA
 from plenario.sources.transcripts import decode_utf8, is_top_level_txt, transcript_scan
+from plenario.streaming.archive_stream import write_snapshot
 
 
 def read_files_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -40,8 +41,10 @@ def inventory_stream(files: DataFrame) -> DataFrame:
 
 
 def run_transcript_inventory(files: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+    """Start the running inventory; each batch stores the complete small result under its id."""
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        write_snapshot(batch, table, batch_id)
 
     writer = (inventory_stream(files).writeStream.outputMode("complete")
               .foreachBatch(write_batch).option("checkpointLocation", checkpoint))

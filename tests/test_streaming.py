@@ -81,6 +81,7 @@ def test_dedup_and_monthly_counts_survive_restart_and_replay(spark, scratch):
     want = dedup.dedup_clean(expected_rows(spark, 4))
     assert_same_rows([tuple(r) for r in stored.select(want.columns).collect()],
                      [tuple(r) for r in want.collect()], "stream dedup")
-    months = spark.read.parquet(f"{scratch}/months")
+    month_schema = archive_stream.monthly_counts_stream(archive_stream.read_archive_stream(spark, landing)).schema
+    months = archive_stream.latest_snapshot(spark, f"{scratch}/months", month_schema)
     assert_same_rows([tuple(r) for r in months.collect()],
                      [tuple(r) for r in reports.monthly_counts(expected_rows(spark, 4)).collect()], "monthly")
