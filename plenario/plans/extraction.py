@@ -271,6 +271,22 @@ def extraction_stats(spark, folder):
     return stats_from_outcomes(_outcomes(spark, folder))
 
 
+def author_summary_from_mentions(table: DataFrame) -> DataFrame:
+    """Per author of an extracted mention table: mentions, distinct bills, distinct sessions, approvals."""
+    approved = F.count_if(F.lower(F.col("status")).contains("aprovado"))
+    return table.groupBy("author").agg(
+        F.count(F.lit(1)).alias("n_mentions"),
+        F.count_distinct("bill_id").alias("n_bills"),
+        F.count_distinct("session_date").alias("n_sessions"),
+        approved.alias("n_approved"),
+    )
+
+
+def extracted_author_summary(spark, folder):
+    """Per author of the freshly extracted table: mentions, bills, sessions and approvals."""
+    return author_summary_from_mentions(extract_mentions(spark, folder))
+
+
 def member_attendance_rate(spark, folder):
     """Share of identified roll-call sessions each roster member attended, from the extraction."""
     return attendance_rate_from_outcomes(_outcomes(spark, folder), read_roster(spark, folder))

@@ -23,7 +23,7 @@ JOBS = {
         "session_dates", "title_lookup", "bill_mentions", "first_mentions", "mention_contexts", "mention_status",
         "roll_call_blocks", "numeric_dates", "formal_bill_refs", "vote_blocks", "author_by_cue",
         "author_by_proximity", "attendance", "mention_authors", "extract_mentions", "extraction_stats",
-        "files_per_date", "member_attendance_rate"]},
+        "files_per_date", "member_attendance_rate", "extracted_author_summary"]},
 }
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
