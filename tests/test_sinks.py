@@ -90,3 +90,23 @@ def test_mentions_csv_round_trip(spark, data_root, scratch):
     assert got == expected
     order = [r["row_no"] for r in back.collect()]
     assert order == sorted(order)
+
+
+def test_extraction_from_a_corpus_folder_equals_the_stored_listing(spark, data_root, scratch):
+    import pyarrow.parquet as pq
+
+    folder = os.path.join(data_root, "sf0.01")
+    listing = pq.read_table(os.path.join(folder, "transcript_files.parquet")).to_pylist()
+    corpus = os.path.join(scratch, "corpus")
+    for row in listing:
+        target = os.path.join(corpus, row["path"])
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as fh:
+            fh.write(row["content"])
+    files = read_corpus_folder(spark, corpus)
+    assert sorted(r["path"] for r in files.select("path").collect()) == sorted(r["path"] for r in listing)
+    pages, roster = read_video_pages(spark, folder), read_roster(spark, folder)
+    from_folder = extraction.mentions_from_outcomes(extraction.file_outcomes(transcript_scan(files), pages, roster))
+    from_table = extraction.extract_mentions(spark, folder)
+    assert sorted(map(tuple, from_folder.select(from_table.columns).collect())) == \
+        sorted(map(tuple, from_table.collect()))
