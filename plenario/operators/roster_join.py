@@ -56,7 +56,8 @@ class AliasTable:
     def _candidates(self, rows: DataFrame, keys: list[str], text: str) -> DataFrame:
         words = F.array_union(F.array_distinct(F.regexp_extract_all(fold(F.col(text)), F.lit(WORD), 0)),
                               F.array(F.lit("")))
-        tokens = rows.select(*keys, text, F.explode(words).alias("token"))
+        # The outer explode keeps the optimizer from pushing an inferred filter below the window cuts.
+        tokens = rows.select(*keys, text, F.explode_outer(words).alias("token")).where(F.col("token").isNotNull())
         return tokens.join(self.aliases, "token")
 
     def matches(self, rows: DataFrame, keys: list[str], text: str, prefix: str, suffix: str) -> DataFrame:

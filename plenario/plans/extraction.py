@@ -105,9 +105,12 @@ def attendance_rate_from_outcomes(outcomes: DataFrame, roster: DataFrame) -> Dat
     total is spread by a window over the joined roster-sized result (one row
     per member plus the marker), so the outcomes are computed once.
     """
-    called = outcomes.where(F.col("session_date").isNotNull() & (F.size("attendees") > 0))
-    names = F.concat(F.col("attendees"), F.array(F.lit(ALL_SESSIONS)))
-    counts = (called.select("session_date", F.explode(names).alias("member")).distinct()
+    dated = outcomes.where(F.col("session_date").isNotNull())
+    # The roll-call condition sits inside the exploded value, not in a filter: a filter on per-file columns would be
+    # pushed below the spreading repartition and run on the unspread input.
+    names = F.when(F.size("attendees") > 0, F.concat(F.col("attendees"), F.array(F.lit(ALL_SESSIONS))))
+    counts = (dated.select("session_date", F.explode_outer(names).alias("member"))
+              .where(F.col("member").isNotNull()).distinct()
               .groupBy("member").agg(F.count(F.lit(1)).alias("n_present")))
     joined = roster.select("member", "member_rank").join(counts, "member", "full")
     total = F.max(F.when(F.col("member") == ALL_SESSIONS, F.col("n_present"))).over(Window.partitionBy())
