@@ -239,7 +239,8 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: s
             doc, cell = cells.doc[tokens], cells.cell[tokens]
             found = np.flatnonzero(np.bincount(doc))
             sums = [np.bincount(doc, values[cell])[found] for values in (count > 0, base, score)]
-            lists = [pa.array([x.tolist()]) for x in (found, sums[0].astype(np.int64), *sums[1:])]
+            columns = zip((found, *sums), (np.int32, np.int32, np.float32, np.float32))
+            lists = [pa.ListArray.from_arrays([0, len(found)], column.astype(kind)) for column, kind in columns]
             yield pa.RecordBatch.from_arrays([pa.array([number]), *lists], ["slice", "doc", "known", "base", "score"])
 
     def gather(group: pa.Table) -> pa.Table:
@@ -251,7 +252,7 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: s
         columns = [keys, lengths, pa.array(known_words.astype(np.int64)), pa.array(np.full(len(keys), known)), pa.array(base), pa.array(total)]
         return pa.Table.from_arrays(columns, ["key", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    parts = dealt.select("slice", "words", "tokens", "packed").mapInArrow(score, "slice long, doc array<long>, known array<long>, base array<double>, score array<double>")
+    parts = dealt.select("slice", "words", "tokens", "packed").mapInArrow(score, "slice long, doc array<int>, known array<int>, base array<float>, score array<float>")
     heads = dealt.where("packed is null").select("slice", "keys", "lengths")
     kind = docs.schema["key"].dataType.simpleString()
     scored = parts.unionByName(heads, allowMissingColumns=True).groupBy("slice").applyInArrow(
