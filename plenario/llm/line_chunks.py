@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plenario.llm.shared import shared_folder
+
 #: One line in so many ends a chunk.
 MEAN_LINES = 3
 
@@ -38,7 +40,8 @@ def _cleaned(docs: DataFrame, mean_lines: int) -> DataFrame:
     chunks = _chunks(docs, mean_lines).withColumn("hash", F.xxhash64("chunk"))
     place = F.struct("key", "version", "start")
     first = chunks.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
-    repeated = chunks.join(first, "hash").withColumn("place", place)
+    shared_folder(docs.sparkSession)
+    repeated = chunks.join(first, "hash").withColumn("place", place).checkpoint()
     original = repeated.where("place = first").select("hash", F.col("chunk").alias("original")).dropDuplicates(["hash"])
     repeats = repeated.where("place != first").join(original, "hash").where("chunk = original")
     spans = repeats.groupBy("key", "version").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
