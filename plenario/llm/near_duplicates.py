@@ -55,48 +55,74 @@ def shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[first], np.searchsorted(rows[first], np.arange(len(texts) + 1))
 
 
+def extremes(hashes: np.ndarray, offsets: np.ndarray, permutations: int) -> np.ndarray:
+    """The minimum and the maximum of each text's shingles under each permutation, side by side."""
+    values = np.empty((len(offsets) - 1, permutations, 2), np.uint32)
+    codes = (hashes >> np.uint64(32)).astype(np.uint32)
+    for k in range(permutations):
+        mixed = codes * _FACTORS[k] + _TERMS[k]
+        values[:, k, 0] = row_reduce(np.minimum, mixed, offsets, 0)
+        values[:, k, 1] = row_reduce(np.maximum, mixed, offsets, 0)
+    return values.reshape(len(values), -1)
+
+
 def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """Per document: its number of shingles, two fingerprints of the set, a hash per band and the sketch."""
+    """Per document: its number of shingles, two fingerprints of the set and a hash per band."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column(1)):
                 hashes, offsets = shingles(texts, size)
-                values = np.empty((len(texts), PERMUTATIONS, 2), np.uint32)
-                narrow = (hashes >> np.uint64(32)).astype(np.uint32)
-                for k in range(PERMUTATIONS):
-                    mixed = narrow * _FACTORS[k] + _TERMS[k]
-                    values[:, k, 0] = row_reduce(np.minimum, mixed, offsets, 0)
-                    values[:, k, 1] = row_reduce(np.maximum, mixed, offsets, 0)
-                values = values.reshape(len(texts), -1)
-                banded = values[:, : BANDS * BAND_SIZE].reshape(-1, BAND_SIZE).astype(np.uint64)
+                banded = extremes(hashes, offsets, BANDS * BAND_SIZE // 2).reshape(-1, BAND_SIZE).astype(np.uint64)
                 keys = np.zeros(len(banded), np.uint64)
                 for k in range(BAND_SIZE):
                     keys = mix(keys + banded[:, k])
-                sketch = np.ascontiguousarray(values >> np.uint32(13)).astype(np.uint8)
                 prints = [row_sums(mix(hashes + np.uint64(k)), offsets).view(np.int64) for k in (1, 2)]
                 bands = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * BANDS, keys.view(np.int64))
-                ends = pa.py_buffer(np.arange(len(texts) + 1, dtype=np.int32) * sketch.shape[1])
-                blobs = pa.Array.from_buffers(pa.binary(), len(texts), [None, ends, pa.py_buffer(sketch)])
                 ids = batch.column(0).slice(texts.first, len(texts))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(offsets)), *map(pa.array, prints), bands, blobs], names)
+                yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(offsets)), *map(pa.array, prints), bands], names)
 
-    names = ["key", "n_shingles", "print1", "print2", "bands", "sketch"]
+    names = ["key", "n_shingles", "print1", "print2", "bands"]
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.select("key", "text").mapInArrow(run, f"key {kind}, n_shingles long, print1 long, print2 long, bands array<long>, sketch binary")
+    return docs.select("key", "text").mapInArrow(run, f"key {kind}, n_shingles long, print1 long, print2 long, bands array<long>")
+
+
+def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
+    """Per document: its whole set as sorted 32-bit codes, and a sketch of one byte for each extreme."""
+
+    def blobs(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+        return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch.column(1)):
+                hashes, offsets = shingles(texts, size)
+                row = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(offsets))
+                codes = np.sort(row << np.uint64(32) | hashes >> np.uint64(32)).astype(np.uint32)
+                sketch = np.ascontiguousarray(extremes(hashes, offsets, PERMUTATIONS) >> np.uint32(13)).astype(np.uint8)
+                ids = batch.column(0).slice(texts.first, len(texts))
+                columns = [ids, blobs(codes, offsets * 4), blobs(sketch, np.arange(len(texts) + 1) * sketch.shape[1])]
+                yield pa.RecordBatch.from_arrays(columns, ["class", "codes", "sketch"])
+
+    return docs.select("key", "text").mapInArrow(run, f"class {docs.schema['key'].dataType.simpleString()}, codes binary, sketch binary")
 
 
-def _likely_pairs(least: int):
-    """Compare the sketches of every group of rows, which arrive sorted by group; a pair counts in its first shared band."""
+def _linked(percent: int):
+    """Compare the members of every group of rows, which arrive sorted by group, and return the pairs that are links.
+
+    The sketches rule out most pairs, the whole sets decide on the others. A pair counts in its first shared band alone.
+    """
+    values, share = 2 * PERMUTATIONS, percent / 100
+    least = int(values * share - 5.5 * (values * share * (1 - share)) ** 0.5)
 
     def compare(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        n = len(rows)
-        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(n, -1)
+        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(rows), -1)
+        codes = [np.frombuffer(x, np.uint32) for x in rows["codes"].to_pylist()]
+        sizes = np.array([len(x) for x in codes])
         bands = np.array(rows["bands"].to_pylist(), np.int64)
-        band, part = rows["band"].to_numpy(), rows["part"].to_numpy()
-        group = rows["group"].to_numpy()
-        bounds = np.append(np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1]))), n)
-        left, right = [], []
+        band, part, group = (rows[name].to_numpy() for name in ("band", "part", "group"))
+        bounds = np.append(np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1]))), len(rows))
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             # Blocks that differ are compared with each other, a block alone with itself.
             split = start + int((part[start:end] == part[start]).sum())
@@ -104,67 +130,52 @@ def _likely_pairs(least: int):
                 others = slice(i + 1, end) if split == end else slice(split, end)
                 near = np.flatnonzero((sketch[others] == sketch[i]).sum(1) >= least) + others.start
                 near = near[(bands[near] == bands[i]).argmax(1) == band[i]]
-                left.append(np.full(len(near), i))
-                right.append(near)
-        return (np.concatenate(left), np.concatenate(right)) if left else (np.zeros(0, int), np.zeros(0, int))
+                if len(near):
+                    theirs = np.concatenate([codes[j] for j in near])
+                    at = np.minimum(np.searchsorted(codes[i], theirs), sizes[i] - 1)
+                    both = row_sums(codes[i][at] == theirs, np.concatenate(([0], np.cumsum(sizes[near]))))
+                    near = near[100 * both >= percent * (sizes[i] + sizes[near] - both)]
+                    left.append(np.full(len(near), i))
+                    right.append(near)
+        return np.concatenate(left), np.concatenate(right)
+
+    def pairs(rows: pa.Table) -> pa.RecordBatch:
+        keys = rows["class"].combine_chunks()
+        return pa.RecordBatch.from_arrays([keys.take(pa.array(side)) for side in compare(rows)], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None
         for batch in batches:
             rows = pa.Table.from_batches([batch])
             rows = pa.concat_tables([waiting, rows]) if waiting is not None else rows
-            group = rows["group"].to_numpy()
-            whole = int(np.searchsorted(np.cumsum(group != group[-1]), (group != group[-1]).sum())) + 1 if (group != group[-1]).any() else 0
+            # The last group may go on in the next batch.
+            whole = int(np.searchsorted(rows["group"].to_numpy(), rows["group"][-1].as_py()))
             waiting = rows.slice(whole)
             if whole:
                 yield pairs(rows.slice(0, whole))
-        if waiting is not None and len(waiting):
+        if waiting is not None:
             yield pairs(waiting)
 
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
-        left, right = compare(rows)
-        keys = rows["class"].combine_chunks()
-        return pa.RecordBatch.from_arrays([keys.take(pa.array(left)), keys.take(pa.array(right))], ["a", "b"])
-
     return run
 
 
-def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes that share a band and whose sketches agree enough.
+def links(docs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of classes that are similar enough, found among those that share a band.
 
-    A bucket of any size is cut into blocks that meet two by two, so no task holds a large bucket, and pairs that the sketch
-    rules out never become rows.
+    A bucket of any size is cut into blocks that meet two by two, so no task holds a large bucket, and only links become rows.
     """
     members = classes.select("class", F.posexplode("bands").alias("band", "bucket"))
     buckets = members.groupBy("band", "bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = members.join(buckets, ["band", "bucket"]).checkpoint()
+    sets = shingle_sets(docs.join(members.select(F.col("class").alias("key")).distinct(), "key", "left_semi"), similarity.words)
+
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    met = members.join(buckets, ["band", "bucket"]).join(classes.select("class", "bands", "sketch"), "class")
+    met = members.join(sets.dropDuplicates(["class"]).join(classes, "class"), "class")
     met = met.withColumn("part", F.pmod(F.xxhash64("class"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    met = met.select("class", "band", "part", "bands", "sketch", F.xxhash64("band", "bucket", F.least("part", "other"), F.greatest("part", "other")).alias("group"))
-    met = met.repartition("group").sortWithinPartitions("group", "part")
-    share = percent / 100
-    values = 2 * PERMUTATIONS
-    least = int(values * share - 5.5 * (values * share * (1 - share)) ** 0.5)
+    group = F.xxhash64("band", "bucket", F.least("part", "other"), F.greatest("part", "other"))
+    met = met.select("class", "band", "part", "bands", "sketch", "codes", group.alias("group"))
     kind = classes.schema["class"].dataType.simpleString()
-    return met.mapInArrow(_likely_pairs(least), f"a {kind}, b {kind}")
-
-
-def linked_pairs(docs: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_slices(batch.column(1)):
-                hashes, offsets = shingles(texts, similarity.words)
-                sets = pa.ListArray.from_arrays(offsets.astype(np.int32), hashes.view(np.int64))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, len(texts)), sets], ["key", "shingles"])
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    kind = docs.schema["key"].dataType.simpleString()
-    sets = docs.join(needed, "key", "left_semi").mapInArrow(run, f"key {kind}, shingles array<long>").dropDuplicates(["key"])
-    left, right = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.join(left, "a").join(right, "b").where(100 * both >= similarity.percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
+    return met.repartition("group").sortWithinPartitions("group", "part").mapInArrow(_linked(similarity.percent), f"a {kind}, b {kind}")
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -182,9 +193,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), key:
     filled = signed.where("n_shingles > 0 and key is not null")
     classes = filled.groupBy(*prints).agg(F.min("key").alias("class"))
     signed_classes = filled.join(classes.select(F.col("class").alias("key")).distinct(), "key", "left_semi")
-    signed_classes = signed_classes.select(F.col("key").alias("class"), "bands", "sketch").dropDuplicates(["class"])
-    pairs = candidate_pairs(signed_classes, similarity.percent).checkpoint()
-    components = connected_components(linked_pairs(docs, pairs, similarity))
+    signed_classes = signed_classes.select(F.col("key").alias("class"), "bands").dropDuplicates(["class"])
+    components = connected_components(links(docs, signed_classes, similarity))
     named = classes.join(components, classes["class"] == components["node"], "left")
     named = named.select(*prints, F.coalesce("component", "class").alias("component_id"))
     found = signed.select("key", *prints).join(named, prints, "left")
