@@ -69,8 +69,8 @@ def status_filter(view: DataFrame, statuses: Sequence[str]) -> DataFrame:
 
 
 def search_pattern(term: str, literal: bool = False) -> str:
-    """Unanchored, case-insensitive (Unicode) Java pattern for a search term."""
-    return "(?iu)" + (java_quote(term) if literal else term)
+    """Unanchored, case-insensitive Java pattern for a search term, with Unicode classes."""
+    return "(?iuU)" + (java_quote(term) if literal else term)
 
 
 def bill_condition(pattern: str, literal: bool = False) -> Column | None:
