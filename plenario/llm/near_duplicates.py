@@ -108,9 +108,10 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _linked(percent: int):
-    """Compare the members of every group of rows, which arrive sorted by group, and return the pairs that are links.
+    """Compare the members of every group of rows, which arrive sorted by group, and return links that connect them.
 
-    The sketches rule out most pairs, the whole sets decide on the others. A pair counts in its first shared band alone.
+    The sketches rule out most pairs, the whole sets decide on the others. A pair counts in its first shared band alone. Links
+    between members that earlier links of the group connect are left out, so a group gives fewer links than it has members.
     """
     values, share = 2 * PERMUTATIONS, percent / 100
     least = int(values * share - 5.5 * (values * share * (1 - share)) ** 0.5)
@@ -126,15 +127,20 @@ def _linked(percent: int):
         for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             # Blocks that differ are compared with each other, a block alone with itself.
             split = start + int((part[start:end] == part[start]).sum())
+            label = np.arange(start, end)
             for i in range(start, end if split == end else split):
                 others = slice(i + 1, end) if split == end else slice(split, end)
                 near = np.flatnonzero((sketch[others] == sketch[i]).sum(1) >= least) + others.start
+                near = near[label[near - start] != label[i - start]]
                 near = near[(bands[near] == bands[i]).argmax(1) == band[i]]
                 if len(near):
                     theirs = np.concatenate([codes[j] for j in near])
                     at = np.minimum(np.searchsorted(codes[i], theirs), sizes[i] - 1)
                     both = row_sums(codes[i][at] == theirs, np.concatenate(([0], np.cumsum(sizes[near]))))
                     near = near[100 * both >= percent * (sizes[i] + sizes[near] - both)]
+                    joined, first = np.unique(label[near - start], return_index=True)
+                    near = near[first]
+                    label[np.isin(label, joined)] = label[i - start]
                     left.append(np.full(len(near), i))
                     right.append(near)
         return np.concatenate(left), np.concatenate(right)
