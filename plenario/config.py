@@ -61,7 +61,6 @@ class ExtractionRules:
     cue_window: int = 500
     proximity_window: int = 200
     proximity_start_limit: int = 150
-    max_roster_aliases: int = 2000
 
     def year_alternation(self) -> str:
         return "|".join(str(y) for y in range(self.first_year, self.last_year + 1))

@@ -31,17 +31,6 @@ def java_quote(literal: str) -> str:
     return r"\Q" + literal.replace(r"\E", r"\E\\E\Q") + r"\E"
 
 
-def any_literal(literals) -> str:
-    """Alternation of quoted literals, longest first so none is shadowed."""
-    ordered = sorted(dict.fromkeys(literals), key=len, reverse=True)
-    return "(?:" + "|".join(java_quote(x) for x in ordered) + ")"
-
-
-def whole_word(fragment: str) -> str:
-    """``fragment`` with no letter, digit or underscore right before or after."""
-    return f"(?<!{WORD_CHAR_CLASS}){fragment}(?!{WORD_CHAR_CLASS})"
-
-
 def first_match(col: Column, pattern: str, group: int = 0) -> Column:
     """First match of ``pattern`` (or one of its groups), null when none."""
     return F.nullif(F.regexp_extract(col, pattern, group), F.lit(""))

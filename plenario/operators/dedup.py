@@ -22,12 +22,11 @@ def dedup_mentions(clean: DataFrame, key=DEDUP_KEY, order: str = "row_id") -> Da
     return clean.groupBy(*key).agg(keep).select("__first.*")
 
 
-def duplicate_report(clean: DataFrame) -> DataFrame:
+def duplicate_report(clean: DataFrame, key=DEDUP_KEY) -> DataFrame:
     """Rows before and after ``dedup_mentions`` and how many it removes."""
-    n_before = clean.select(F.count(F.lit(1))).scalar()
-    n_after = dedup_mentions(clean).select(F.count(F.lit(1))).scalar()
-    return clean.sparkSession.range(1).select(
-        n_before.alias("n_before"), n_after.alias("n_after"), (n_before - n_after).alias("n_dropped"))
+    sizes = clean.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    n_before, n_after = F.coalesce(F.sum("n"), F.lit(0).cast("long")), F.count(F.lit(1))
+    return sizes.agg(n_before.alias("n_before"), n_after.alias("n_after"), (n_before - n_after).alias("n_dropped"))
 
 
 def dedup_clean(clean: DataFrame) -> DataFrame:

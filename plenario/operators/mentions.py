@@ -22,8 +22,8 @@ from plenario.functions import patterns
 from plenario.functions.dates import body_date
 from plenario.functions.text import first_match, inline_rows
 from plenario.operators.dating import video_id
-from plenario.operators import roster_join
-from plenario.operators.roster import CompiledRoster
+from plenario.operators import roster as members
+
 
 def _first_mentions_of(mentions: Column, ids: Column) -> Column:
     return F.filter(mentions, lambda x, i: F.array_position(ids, x["bill_id"]) == i + 1)
@@ -92,6 +92,11 @@ def roll_call_block(text: Column) -> Column:
     return first_match(text, patterns.roll_call())
 
 
+def _attendees(roll_call: Column) -> Column:
+    """Members named in the roll call; an empty list without one."""
+    return F.coalesce(F.when(roll_call.isNotNull(), members.present(roll_call)), F.array().cast("array<string>"))
+
+
 def attendee_text(attendees: Column) -> Column:
     return F.when(F.size(attendees) > 0, F.array_join(attendees, ", ")).otherwise(F.lit(NO_ROLL_CALL))
 
@@ -139,36 +144,32 @@ def exploded_windows(scan: DataFrame, rules: ExtractionRules = ExtractionRules()
     return with_mention_windows(docs, rules).select("source", gen).where(keep)
 
 
-def transcript_features(scan: DataFrame, roster, rules: ExtractionRules = ExtractionRules(),
+def transcript_features(scan: DataFrame, roster: DataFrame, rules: ExtractionRules = ExtractionRules(),
                         include_unreadable: bool = False) -> DataFrame:
     """One small row per transcript; the text is not carried on.
 
     Columns: source, modified_at, readable, body_date, video_id, attendees,
     attendee_text and mentions (first mentions with author and status,
-    without their context). ``roster`` is a ``CompiledRoster`` (matching runs
-    inside the row) or an ``AliasTable`` (matching runs as joins). With
+    without their context). Members are matched inside the row. With
     ``include_unreadable`` the unreadable files stay in the same single pass,
     with null features, so the corpus is read once.
     """
     docs = scan if include_unreadable else scan.where(F.col("readable"))
     docs = docs.select("source", "modified_at", "readable", "text")
     docs = docs.withColumn("__roll_call", roll_call_block(F.col("text")))
-    docs = with_mention_windows(docs, rules)
-    if not isinstance(roster, CompiledRoster):
-        return _joined_features(docs, roster, rules)
+    docs = members.with_members(with_mention_windows(docs, rules), roster, rules)
 
     def analyse(w):
         return F.struct(
             w["bill_id"].alias("bill_id"), w["offset"].alias("offset"),
-            F.coalesce(roster.by_cue(w["cue"]),
-                       roster.by_proximity(w["near"], rules.proximity_start_limit)).alias("author"),
+            F.coalesce(members.author_by_cue(w["cue"]), members.author_by_proximity(w["near"])).alias("author"),
             status_of(w["context"], w["bill_id"]).alias("status"))
 
     docs = docs.select(
         "source", "modified_at", "readable",
         body_date(F.col("text"), rules).alias("body_date"),
         video_id(F.col("text"), F.col("source"), rules).alias("video_id"),
-        roster.present(F.col("__roll_call")).alias("attendees"),
+        _attendees(F.col("__roll_call")).alias("attendees"),
         F.transform("windows", analyse).alias("mentions"),
     )
     return _finish_features(docs)
@@ -186,35 +187,6 @@ def _finish_features(docs: DataFrame) -> DataFrame:
     )
 
 
-def _joined_features(docs: DataFrame, table, rules: ExtractionRules) -> DataFrame:
-    """``transcript_features`` with roster matching as joins (see ``roster_join``)."""
-    base = docs.select(
-        "source", "modified_at", "readable",
-        body_date(F.col("text"), rules).alias("body_date"),
-        video_id(F.col("text"), F.col("source"), rules).alias("video_id"),
-        F.col("__roll_call").alias("roll_call"), "windows",
-    )
-    gen, keep = inline_rows("windows", "bill_id")
-    windows = base.select("source", gen).where(keep)
-    found = roster_join.authors(table, windows, rules)
-    analysed = windows.join(found, ["source", "bill_id"], "left").select(
-        "source", F.struct(
-            "offset", "bill_id",
-            F.coalesce("author_cue", "author_proximity").alias("author"),
-            status_of(F.col("context"), F.col("bill_id")).alias("status")).alias("m"))
-    per_source = analysed.groupBy("source").agg(F.array_sort(F.collect_list("m")).alias("sorted"))
-    per_source = per_source.select("source", F.transform("sorted", lambda m: F.struct(
-        m["bill_id"].alias("bill_id"), m["offset"].alias("offset"),
-        m["author"].alias("author"), m["status"].alias("status"))).alias("mentions"))
-    present = roster_join.attendance(table, base.select("source", "roll_call"))
-    empty = F.array().cast("array<struct<bill_id:string,offset:bigint,author:string,status:string>>")
-    out = (base.drop("windows", "roll_call")
-           .join(per_source, "source", "left").join(present, "source", "left")
-           .withColumn("mentions", F.coalesce("mentions", empty)))
-    return _finish_features(out.select("source", "modified_at", "readable", "body_date", "video_id", "attendees",
-                                       "mentions"))
-
-
 def bill_mentions(scan: DataFrame, rules: ExtractionRules = ExtractionRules()) -> DataFrame:
     """Every bill reference of every readable transcript with its code-point offset."""
     docs = scan.where(F.col("readable")).select("source", "text")
@@ -240,32 +212,30 @@ def mention_status(scan: DataFrame, rules: ExtractionRules = ExtractionRules())
     return w.select("source", "bill_id", status_of(F.col("context"), F.col("bill_id")).alias("status"))
 
 
-def mention_author_candidates(scan: DataFrame, roster,
+def mention_author_candidates(scan: DataFrame, roster: DataFrame,
                               rules: ExtractionRules = ExtractionRules()) -> DataFrame:
     """Each first mention with its authorship-phrase and proximity authors."""
-    w = exploded_windows(scan, rules)
-    if not isinstance(roster, CompiledRoster):
-        return roster_join.authors(roster, w, rules)
+    w = members.with_members(exploded_windows(scan, rules), roster, rules)
     return w.select(
         "source", "bill_id",
-        roster.by_cue(F.col("cue")).alias("author_cue"),
-        roster.by_proximity(F.col("near"), rules.proximity_start_limit).alias("author_proximity"),
+        members.author_by_cue(F.col("cue")).alias("author_cue"),
+        members.author_by_proximity(F.col("near")).alias("author_proximity"),
     )
 
 
-def author_by_cue(scan: DataFrame, roster, rules: ExtractionRules = ExtractionRules()) -> DataFrame:
+def author_by_cue(scan: DataFrame, roster: DataFrame, rules: ExtractionRules = ExtractionRules()) -> DataFrame:
     return mention_author_candidates(scan, roster, rules).select(
         "source", "bill_id", F.col("author_cue").alias("author"))
 
 
-def author_by_proximity(scan: DataFrame, roster,
+def author_by_proximity(scan: DataFrame, roster: DataFrame,
                         rules: ExtractionRules = ExtractionRules()) -> DataFrame:
     """Proximity authors of the first mentions that have no authorship-phrase author."""
     return mention_author_candidates(scan, roster, rules).where(F.col("author_cue").isNull()).select(
         "source", "bill_id", F.col("author_proximity").alias("author"))
 
 
-def mention_authors(scan: DataFrame, roster, rules: ExtractionRules = ExtractionRules()) -> DataFrame:
+def mention_authors(scan: DataFrame, roster: DataFrame, rules: ExtractionRules = ExtractionRules()) -> DataFrame:
     """Final author of each first mention; mentions with no author are left out."""
     c = mention_author_candidates(scan, roster, rules)
     return c.select("source", "bill_id", F.coalesce("author_cue", "author_proximity").alias("author")).where(
@@ -277,11 +247,8 @@ def roll_call_blocks(scan: DataFrame) -> DataFrame:
     return scan.where(F.col("readable")).select("source", roll_call_block(F.col("text")).alias("roll_call"))
 
 
-def attendance(scan: DataFrame, roster) -> DataFrame:
+def attendance(scan: DataFrame, roster: DataFrame) -> DataFrame:
     """Members present per transcript, in roster order, and the joined attendee text."""
     blocks = scan.where(F.col("readable")).select("source", roll_call_block(F.col("text")).alias("roll_call"))
-    if isinstance(roster, CompiledRoster):
-        present = blocks.select("source", roster.present(F.col("roll_call")).alias("attendees"))
-    else:
-        present = roster_join.attendance(roster, blocks)
+    present = members.with_members(blocks, roster).select("source", _attendees(F.col("roll_call")).alias("attendees"))
     return present.withColumn("attendee_text", attendee_text(F.col("attendees")))

@@ -1,22 +1,21 @@
-"""The member roster: flattened aliases and compiled matching expressions.
-
-A council roster is configuration-sized (tens of members). It is read once,
-behind a checked size bound, and compiled into one literal pattern per member
-and rule. Matching is then a ``CASE WHEN`` chain in generated code: no join,
-no shuffle, and no pattern compiled per row. Roster order (``member_rank``)
-decides between members; within a member any alias may match. A roster larger
-than the bound is matched with joins instead (``roster_join``), never cut.
+"""The member roster: flattened aliases, and matching of members in text.
+
+The roster becomes one array of members in priority order, each with its three patterns. A scalar subquery puts that array
+beside every row, and matching runs inside the row: no join, no shuffle, and the same rules for a roster of any size. The
+array holds the council's members only, so it does not grow with the corpus. Roster order (``member_rank``) decides between
+members; within a member any alias may match.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plenario.config import ExtractionRules
-from plenario.functions.text import any_literal, whole_word
+from plenario.functions.text import WORD_CHAR_CLASS
+
+NOT_AFTER_WORD = f"(?<!{WORD_CHAR_CLASS})"
+NOT_BEFORE_WORD = f"(?!{WORD_CHAR_CLASS})"
 
 
 def roster_aliases(roster: DataFrame) -> DataFrame:
@@ -26,77 +25,52 @@ def roster_aliases(roster: DataFrame) -> DataFrame:
     ).select("member", "member_rank", "alias", (F.col("pos") + 1).cast("int").alias("alias_rank"))
 
 
-@dataclass(frozen=True)
-class Member:
-    name: str
-    rank: int
-    aliases: tuple[str, ...]
-
-
-@dataclass(frozen=True)
-class CompiledRoster:
-    """Members in priority order with their literal patterns."""
-
-    members: tuple[Member, ...]
-
-    def _alias_fragment(self, m: Member) -> str:
-        return any_literal(m.aliases)
-
-    def present(self, block: Column) -> Column:
-        """Members with any alias as a whole word in ``block``, once each, in roster order."""
-        hits = [
-            F.when(block.rlike("(?iu)" + whole_word(self._alias_fragment(m))), F.lit(m.name))
-            for m in self.members
-        ]
-        if not hits:
-            return F.array().cast("array<string>")
-        return F.when(block.isNull(), F.array().cast("array<string>")).otherwise(
-            F.array_compact(F.array(*hits)))
-
-    def by_cue(self, window: Column) -> Column:
-        """First member whose authorship phrase holds in ``window``; null if none.
-
-        The phrase is 'autor' (which 'de autoria' and 'autoriza' also contain),
-        later 'vereador', later an alias as a whole word, all on one line. A
-        window lacking either word skips the member patterns altogether.
-        """
-        chain = None
-        for m in self.members:
-            pattern = r"(?iud)autor.*?vereador.*?" + whole_word(self._alias_fragment(m))
-            cond = window.rlike(pattern)
-            chain = F.when(cond, F.lit(m.name)) if chain is None else chain.when(cond, F.lit(m.name))
-        if chain is None:
-            return F.lit(None).cast("string")
-        low = F.lower(window)
-        return F.when(low.contains("autor") & low.contains("vereador"), chain)
-
-    def by_proximity(self, window: Column, start_limit: int) -> Column:
-        """First member named as 'vereador(a) <alias>' starting before ``start_limit``."""
-        chain = None
-        for m in self.members:
-            pattern = (r"(?iuU)^(?s:.{0," + str(start_limit - 1) + r"})vereadora?\s+"
-                       + self._alias_fragment(m) + r"(?![\p{L}\p{N}_])")
-            cond = window.rlike(pattern)
-            chain = F.when(cond, F.lit(m.name)) if chain is None else chain.when(cond, F.lit(m.name))
-        if chain is None:
-            return F.lit(None).cast("string")
-        return F.when(F.lower(window).contains("vereador"), chain)
-
-
-def compile_roster(roster: DataFrame, rules: ExtractionRules = ExtractionRules()) -> CompiledRoster:
-    """Read the roster (bounded by ``rules.max_roster_aliases``) and compile it.
-
-    Raises when the roster exceeds the bound instead of truncating it; rosters
-    beyond it are matched with joins instead (``roster_join.matcher_for``).
+def quoted(alias: Column) -> Column:
+    """The alias as a quoted Java pattern literal (``\\Q...\\E``)."""
+    return F.concat(F.lit(r"\Q"), F.replace(alias, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+
+
+def member_patterns(roster: DataFrame, rules: ExtractionRules = ExtractionRules()) -> DataFrame:
+    """One row with the array ``members``: (member_rank, member, listed, cue, near) in roster order.
+
+    ``listed`` finds an alias as a whole word. ``cue`` finds an authorship phrase: 'autor' (which 'de autoria' and
+    'autoriza' also contain), later 'vereador', later an alias as a whole word, all on one line. ``near`` finds
+    'vereador(a) <alias>' that starts before ``proximity_start_limit``. Null and empty aliases match nothing.
     """
-    limit = rules.max_roster_aliases
-    rows = (roster.where(F.size("aliases") > 0).select("member", "member_rank", "aliases")
-            .orderBy("member_rank", "member").limit(limit + 1).collect())
-    n_aliases = sum(len(r["aliases"] or []) for r in rows)
-    if len(rows) > limit or n_aliases > limit:
-        raise ValueError(f"roster has more than {limit} aliases; raise ExtractionRules.max_roster_aliases")
-    members = tuple(
-        Member(r["member"], r["member_rank"], tuple(a for a in (r["aliases"] or []) if a))
-        for r in rows
+    spellings = F.array_distinct(F.filter("aliases", lambda a: a.isNotNull() & (a != "")))
+    # Longest first, so that no alias is shadowed by its own beginning.
+    by_length = F.array_sort(F.transform(spellings, lambda a: F.struct((-F.length(a)).alias("order"), a.alias("alias"))))
+    any_alias = F.concat(F.lit("(?:"), F.array_join(F.transform(by_length, lambda s: quoted(s["alias"])), "|"), F.lit(")"))
+    before_limit = r"(?iuU)^(?s:.{0," + str(rules.proximity_start_limit - 1) + r"})vereadora?\s+"
+    after = F.lit(NOT_BEFORE_WORD)
+    member = F.struct(
+        "member_rank", "member",
+        F.concat(F.lit("(?iu)" + NOT_AFTER_WORD), any_alias, after).alias("listed"),
+        F.concat(F.lit("(?iud)autor.*?vereador.*?" + NOT_AFTER_WORD), any_alias, after).alias("cue"),
+        F.concat(F.lit(before_limit), any_alias, after).alias("near"),
     )
-    return CompiledRoster(tuple(m for m in members if m.aliases))
+    return roster.where(F.size(spellings) > 0).agg(F.array_sort(F.collect_list(member)).alias("members"))
+
+
+def with_members(rows: DataFrame, roster: DataFrame, rules: ExtractionRules = ExtractionRules()) -> DataFrame:
+    """Add ``members``, the roster's patterns, to every row."""
+    return rows.withColumn("members", member_patterns(roster, rules).scalar())
+
+
+def present(block: Column) -> Column:
+    """Members with any alias as a whole word in ``block``, once each, in roster order."""
+    hits = F.filter("members", lambda m: F.regexp_like(block, m["listed"]))
+    return F.transform(hits, lambda m: m["member"])
+
+
+def author_by_cue(window: Column) -> Column:
+    """First member whose authorship phrase holds in ``window``; null if none."""
+    low = F.lower(window)
+    hits = F.filter("members", lambda m: F.regexp_like(window, m["cue"]))
+    return F.when(low.contains("autor") & low.contains("vereador"), F.get(hits, 0)["member"])
+
+
+def author_by_proximity(window: Column) -> Column:
+    """First member named as 'vereador(a) <alias>' near the start of ``window``; null if none."""
+    hits = F.filter("members", lambda m: F.regexp_like(window, m["near"]))
+    return F.when(F.lower(window).contains("vereador"), F.get(hits, 0)["member"])

@@ -41,9 +41,21 @@ def load_clean(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_mentions(read_archive(spark, folder))
 
 
-def load_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """The extractor's de-duplicated table: first clean row per (bill, source)."""
-    return dedup.dedup_clean(load_clean(spark, folder))
+def load_dedup(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The extractor's de-duplicated table: first clean row per (bill, source).
+
+    A report names the ``columns`` it uses, so that only these are read and shuffled besides the key and the row id.
+    """
+    clean = load_clean(spark, folder)
+    if not columns:
+        return dedup.dedup_clean(clean)
+    return dedup.dedup_mentions(clean.select(*dict.fromkeys(["row_id", *dedup.DEDUP_KEY, *columns])))
+
+
+def selected(spark: SparkSession, folder: str, view: Filters | None) -> DataFrame:
+    """The clean table, or its part that ``view`` selects."""
+    clean = load_clean(spark, folder)
+    return clean if view is None else filters.dashboard_filters(clean, view)
 
 
 def saved_view(spark: SparkSession, folder: str, view: Filters = SAVED_VIEW) -> tuple[DataFrame, DataFrame]:
@@ -68,12 +80,16 @@ def calendar_columns(spark, folder):
     return load_clean(spark, folder).select("row_id", "session_date", "year", "month", "month_name", "quarter")
 
 
-def clean_mentions(spark, folder):
-    return load_clean(spark, folder)
+def clean_mentions(spark, folder, out_folder: str | None = None):
+    """Store the clean table for reuse, by year, and return it as stored."""
+    out = out_folder or sinks.fresh_folder(spark, "clean")
+    return sinks.store(load_clean(spark, folder), f"{out}/clean", partition_by=["year"])
 
 
-def clean_rejects(spark, folder):
-    return cleaning.clean_rejects(read_archive(spark, folder))
+def clean_rejects(spark, folder, out_folder: str | None = None):
+    """Store the rows that the load drops, apart from the clean table, and return them as stored."""
+    out = out_folder or sinks.fresh_folder(spark, "rejects")
+    return sinks.store(cleaning.clean_rejects(read_archive(spark, folder)), f"{out}/rejects")
 
 
 def save_clean(spark: SparkSession, folder: str, out_folder: str) -> dict[str, str]:
@@ -81,12 +97,10 @@ def save_clean(spark: SparkSession, folder: str, out_folder: str) -> dict[str, s
 
     The clean table is partitioned by year, so later period filters prune files.
     """
-    archive = read_archive(spark, folder)
-    clean_path = f"{out_folder.rstrip('/')}/clean"
-    rejects_path = f"{out_folder.rstrip('/')}/rejects"
-    sinks.write_parquet(cleaning.clean_mentions(archive), clean_path, partition_by=["year"])
-    sinks.write_parquet(cleaning.clean_rejects(archive), rejects_path)
-    return {"clean": clean_path, "rejects": rejects_path}
+    out = out_folder.rstrip("/")
+    clean_mentions(spark, folder, out)
+    clean_rejects(spark, folder, out)
+    return {"clean": f"{out}/clean", "rejects": f"{out}/rejects"}
 
 
 # Filters -------------------------------------------------------------------
@@ -142,16 +156,16 @@ def kpi_approval_rate(spark, folder):
     return reports.kpi_approval_rate(load_clean(spark, folder))
 
 
-def status_distribution(spark, folder):
-    return reports.status_distribution(load_clean(spark, folder))
+def status_distribution(spark, folder, view: Filters | None = None):
+    return reports.status_distribution(selected(spark, folder, view))
 
 
-def monthly_counts(spark, folder):
-    return reports.monthly_counts(load_clean(spark, folder))
+def monthly_counts(spark, folder, view: Filters | None = None):
+    return reports.monthly_counts(selected(spark, folder, view))
 
 
-def author_profile(spark, folder):
-    return reports.author_profile(load_clean(spark, folder))
+def author_profile(spark, folder, view: Filters | None = None):
+    return reports.author_profile(selected(spark, folder, view))
 
 
 def author_status_counts(spark, folder):
@@ -162,21 +176,21 @@ def author_monthly_counts(spark, folder):
     return reports.author_monthly_counts(load_clean(spark, folder))
 
 
-def activity_pivot(spark, folder, years=(2024, 2025, 2026)):
-    return reports.activity_pivot(load_clean(spark, folder), years)
+def activity_pivot(spark, folder, years=(2024, 2025, 2026), view: Filters | None = None):
+    return reports.activity_pivot(selected(spark, folder, view), years)
 
 
-def top_authors(spark, folder):
-    return reports.top_authors(load_clean(spark, folder))
+def top_authors(spark, folder, view: Filters | None = None):
+    return reports.top_authors(selected(spark, folder, view))
 
 
 def most_active_author(spark, folder, view: Filters = SAVED_VIEW):
     return reports.most_active_author(dashboard_filters(spark, folder, view))
 
 
-def approval_ranking(spark, folder):
+def approval_ranking(spark, folder, view: Filters | None = None):
     """The flagship: ten best approval rates among authors with at least three rows."""
-    return reports.approval_ranking(load_clean(spark, folder))
+    return reports.approval_ranking(selected(spark, folder, view))
 
 
 def author_bills(spark, folder, author: str = DRILL_DOWN_AUTHOR):
@@ -239,8 +253,8 @@ def session_author_pairs(spark, folder):
     return pairs.session_author_pairs(load_clean(spark, folder))
 
 
-def top_partnerships(spark, folder):
-    return pairs.top_partnerships(load_clean(spark, folder))
+def top_partnerships(spark, folder, view: Filters | None = None):
+    return pairs.top_partnerships(selected(spark, folder, view))
 
 
 def top_partnerships_oriented(spark, folder):
@@ -258,15 +272,15 @@ def duplicate_report(spark, folder):
 
 
 def mention_status_distribution(spark, folder):
-    return reports.status_distribution(load_dedup(spark, folder))
+    return reports.status_distribution(load_dedup(spark, folder, "status"))
 
 
 def mention_monthly_counts(spark, folder):
-    return reports.monthly_counts(load_dedup(spark, folder))
+    return reports.monthly_counts(load_dedup(spark, folder, "session_date"))
 
 
 def mention_top_authors(spark, folder):
-    return quality.mention_top_authors(load_dedup(spark, folder))
+    return quality.mention_top_authors(load_dedup(spark, folder, "author"))
 
 
 def chronological_preview(spark, folder):
@@ -274,15 +288,15 @@ def chronological_preview(spark, folder):
 
 
 def quality_score(spark, folder):
-    return quality.quality_score(load_dedup(spark, folder))
+    return quality.quality_score(load_dedup(spark, folder, "status", "attendees"))
 
 
 def summary_report(spark, folder):
-    return quality.summary_report(load_dedup(spark, folder))
+    return quality.summary_report(load_dedup(spark, folder, "session_date", "author", "status", "attendees"))
 
 
 def quality_by_source(spark, folder):
-    return quality.quality_by_source(load_dedup(spark, folder))
+    return quality.quality_by_source(load_dedup(spark, folder, "status", "attendees"))
 
 
 # Checks against the roster -----------------------------------------------------
@@ -312,11 +326,18 @@ def export_view(view: DataFrame) -> DataFrame:
 
 def write_export(view: DataFrame, out_folder: str, stamp: dt.date = EXPORT_STAMP) -> str:
     """Write the sorted view as ``mentions_YYYYMMDD.csv`` in ``out_folder``; returns its path."""
-    rows = export_view(view)
+    return write_export_rows(export_view(view), out_folder, stamp)
+
+
+def write_export_rows(rows: DataFrame, out_folder: str, stamp: dt.date) -> str:
     ordered = rows.orderBy("position").select(*EXPORT_COLUMNS)
     return sinks.write_single_csv(ordered, out_folder, f"mentions_{stamp:%Y%m%d}.csv")
 
 
-def filtered_export(spark, folder, stamp: dt.date = EXPORT_STAMP):
-    """The rows that ``write_export`` writes, with their line positions."""
-    return export_view(load_clean(spark, folder))
+def filtered_export(spark, folder, stamp: dt.date = EXPORT_STAMP, out_folder: str | None = None,
+                    view: Filters | None = None):
+    """Write the export CSV named with ``stamp``, and return its rows with their line positions."""
+    out = out_folder or sinks.fresh_folder(spark, "export")
+    rows = sinks.store(export_view(selected(spark, folder, view)), f"{out}/rows")
+    write_export_rows(rows, out, stamp)
+    return rows

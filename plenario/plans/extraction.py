@@ -24,7 +24,6 @@ from plenario.functions.dates import body_date
 from plenario.functions.text import inline_rows
 from plenario.operators import dating, mentions, passages
 from plenario.operators.roster import roster_aliases as flatten_roster
-from plenario.operators.roster_join import matcher_for
 from plenario.sources import sinks
 from plenario.sources.tables import read_roster, read_transcript_files, read_video_pages
 from plenario.sources.transcripts import corpus_inventory as inventory_of
@@ -43,7 +42,7 @@ def file_outcomes(scan: DataFrame, pages: DataFrame, roster: DataFrame,
     Readable and unreadable files go through one pass over the corpus;
     unreadable ones keep null features and no date.
     """
-    features = mentions.transcript_features(scan, matcher_for(roster, rules), rules, include_unreadable=True)
+    features = mentions.transcript_features(scan, roster, rules, include_unreadable=True)
     dated = dating.with_session_date(features, dating.fetch_titles(pages), rules)
     return dated.select("source", "modified_at", "readable", "session_date", "date_origin",
                         "video_id", "attendees", "attendee_text", "mentions")
@@ -250,26 +249,33 @@ def vote_blocks(spark, folder):
 
 
 def author_by_cue(spark, folder):
-    return mentions.author_by_cue(_scan(spark, folder), matcher_for(read_roster(spark, folder)))
+    return mentions.author_by_cue(_scan(spark, folder), read_roster(spark, folder))
 
 
 def author_by_proximity(spark, folder):
-    return mentions.author_by_proximity(_scan(spark, folder), matcher_for(read_roster(spark, folder)))
+    return mentions.author_by_proximity(_scan(spark, folder), read_roster(spark, folder))
 
 
 def attendance(spark, folder):
-    return mentions.attendance(_scan(spark, folder), matcher_for(read_roster(spark, folder)))
+    return mentions.attendance(_scan(spark, folder), read_roster(spark, folder))
 
 
 def mention_authors(spark, folder):
-    return mentions.mention_authors(_scan(spark, folder), matcher_for(read_roster(spark, folder)))
+    return mentions.mention_authors(_scan(spark, folder), read_roster(spark, folder))
 
 
-def extract_mentions(spark, folder):
-    """The whole extraction: one row per dated transcript and bill with an author."""
+def mention_table(spark, folder):
+    """One row per dated transcript and bill with an author, computed without writing anything."""
     return mentions_from_outcomes(_outcomes(spark, folder)).select(MENTION_COLUMNS)
 
 
+def extract_mentions(spark, folder, out_folder: str | None = None):
+    """Run the whole extraction with all its outputs (see ``run_extraction``) and return the stored mention table."""
+    paths = run_extraction(spark, read_transcript_files(spark, folder), read_video_pages(spark, folder),
+                           read_roster(spark, folder), out_folder or sinks.fresh_folder(spark, "extraction"))
+    return spark.read.parquet(paths["mentions"]).select(MENTION_COLUMNS)
+
+
 def extraction_stats(spark, folder):
     return stats_from_outcomes(_outcomes(spark, folder))
 
@@ -287,7 +293,7 @@ def author_summary_from_mentions(table: DataFrame) -> DataFrame:
 
 def extracted_author_summary(spark, folder):
     """Per author of the freshly extracted table: mentions, bills, sessions and approvals."""
-    return author_summary_from_mentions(extract_mentions(spark, folder))
+    return author_summary_from_mentions(mention_table(spark, folder))
 
 
 def member_attendance_rate(spark, folder):

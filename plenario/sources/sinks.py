@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from plenario.operators.ordering import ensure_checkpoint_dir
 
 # Headers of the seven-column mention table as the extractor saves it.
 MENTION_CSV_HEADERS = {
@@ -44,6 +46,17 @@ def write_parquet(df: DataFrame, path: str, mode: str = "error", partition_by=No
     writer.parquet(path)
 
 
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A new output folder's path in the session's shared checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def store(df: DataFrame, path: str, partition_by=None) -> DataFrame:
+    """Write ``df`` as Parquet to the new ``path`` and return the stored rows; an empty table keeps its columns."""
+    write_parquet(df, path, partition_by=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     """Write ``df`` (already in final order) as one CSV file ``folder/file_name`` with a header.
 

@@ -1,17 +1,14 @@
 """The mention archive read as a stream.
 
-New archive rows land as Parquet files in a folder, in ``row_no`` order.
-Two running jobs consume them:
+New archive rows land as Parquet files in a folder. Two running jobs consume them:
 
 * ``run_mention_dedup`` keeps the first row per (bill, source) across all
-  batches. A streaming aggregation holds each key's first row (``min_by`` over
-  ``row_id``) in the query's checkpointed state and reports, per batch, the
-  keys that batch touched. Rows arrive in ``row_no`` order, so a key is new
-  exactly when its first row lies above the high-water mark of the rows
-  already stored; only those rows are appended. Each batch writes its rows and
-  its mark under its batch id, with overwrite, so a batch replayed after a
-  restart rewrites the same files: nothing is emitted twice, and the cost of a
-  batch does not grow with the stored table.
+  batches. A streaming aggregation holds each key's first row and the times of
+  the first and the latest batch that brought the key. A key is new exactly
+  when both times are equal, whatever its row id, so a file that lands late
+  loses no key. Spark keeps a batch's time in the stream's log, and each batch
+  writes under its batch id, with overwrite: a batch replayed after a restart
+  rewrites the same rows. The cost of a batch does not grow with the table.
 * ``run_monthly_counts`` keeps a running count per calendar month in the
   query's checkpointed state. There is no watermark: a row for an old month
   still updates that month. The state holds one row per calendar month.
@@ -28,8 +25,6 @@ from plenario.operators.dedup import DEDUP_KEY
 from plenario.operators.reports import month_start
 from plenario.sources.tables import ARCHIVE_SCHEMA
 
-MARK_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("high_water", T.LongType())])
-
 
 def read_archive_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Archive rows as a stream from Parquet files landing in ``landing``."""
@@ -40,43 +35,24 @@ def read_archive_stream(spark: SparkSession, landing: str, files_per_batch: int
 
 
 def first_rows_stream(stream: DataFrame) -> DataFrame:
-    """Per (bill, source) key: its first clean row so far (a stateful streaming aggregation)."""
-    clean = clean_mentions(stream)
-    first = F.min_by(F.struct(*CLEAN_COLUMNS), "row_id").alias("r")
-    return clean.groupBy(*DEDUP_KEY).agg(first).select("r.*")
-
-
-def _folders(table: str) -> tuple[str, str]:
-    base = table.rstrip("/")
-    return f"{base}/rows", f"{base}/marks"
+    """The first clean row of each (bill, source) key that no earlier batch held (a stateful streaming aggregation)."""
+    clean = clean_mentions(stream).withColumn("batch_time", F.current_timestamp())
+    keys = clean.groupBy(*DEDUP_KEY).agg(
+        F.min_by(F.struct(*CLEAN_COLUMNS), F.struct("batch_time", "row_id")).alias("first_row"),
+        F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
+    return keys.where(F.col("first_seen") == F.col("last_seen")).select("first_row.*")
 
 
 def stored_first_rows(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """The de-duplicated rows stored so far by ``run_mention_dedup``."""
-    rows, _ = _folders(table)
-    return spark.read.schema(schema).parquet(f"{rows}/*")
-
-
-def _high_water(spark: SparkSession, marks: str, batch_id: int):
-    previous = spark.read.schema(MARK_SCHEMA).parquet(f"{marks}/*").where(F.col("batch_id") < batch_id)
-    return previous.agg(F.max("high_water")).first()[0]
+    return spark.read.schema(schema).parquet(f"{table.rstrip('/')}/batch-*")
 
 
 def run_mention_dedup(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Start the running de-duplication of ``stream`` into ``table`` (rows and marks folders)."""
-    spark = stream.sparkSession
-    rows, marks = _folders(table)
-    spark.createDataFrame([], MARK_SCHEMA).write.mode("ignore").parquet(f"{marks}/batch-start")
+    """Start the running de-duplication of ``stream`` into the folder ``table``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        mark = _high_water(spark, marks, batch_id)
-        new = batch if mark is None else batch.where(F.col("row_id") > F.lit(mark))
-        target = f"{rows}/batch-{batch_id:012d}"
-        new.write.mode("overwrite").parquet(target)
-        written = spark.read.schema(batch.schema).parquet(target).agg(F.max("row_id")).first()[0]
-        top = max(v for v in (mark, written, -1) if v is not None)
-        spark.createDataFrame([(batch_id, top)], MARK_SCHEMA).write.mode("overwrite").parquet(
-            f"{marks}/batch-{batch_id:012d}")
+        batch.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch-{batch_id:012d}")
 
     writer = (first_rows_stream(stream).writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))

@@ -2,18 +2,16 @@
 
 State lives in one folder:
 
-* ``outcomes/run=<id>/`` and ``mentions/run=<id>/`` the per-file outcomes and
-  mention rows a run extracted, written first;
-* ``commits/`` one row per file a run finished (``source``, ``run_id``,
-  ``modified_at``, ``cutoff``), appended only after that run's batch is fully
-  written: this is the commit record;
-* ``report/`` the run report of every committed run, appended.
-
-A run reads only files landed up to its cutoff that no commit names yet.
-A run that stops before its commit leaves an uncommitted batch that readers
+* ``outcomes/run=<id>/``, ``mentions/run=<id>/`` and ``report/run=<id>/`` hold
+  what a run extracted, and are written first;
+* ``commits/`` gets one row (``run_id``, ``cutoff``) in one file, once all
+  these are complete: this is the commit record.
+
+A run reads only files that landed after the latest committed cutoff, up to
+its own. A run that stops before its commit leaves folders that readers
 ignore; the next run extracts those files again under a new id. The stored
-table is every committed batch, taking each source from its latest commit,
-which is the upsert by (bill, source).
+table and the run report are those of the committed runs. A source that landed
+again is taken from its latest run, which is the upsert by (bill, source).
 """
 
 from __future__ import annotations
@@ -27,8 +25,10 @@ from pyspark.sql import functions as F
 
 from plenario.config import ExtractionRules
 from plenario.plans.extraction import MENTION_COLUMNS, file_outcomes, mentions_from_outcomes, stats_from_outcomes
+from plenario.sources.sinks import path_exists, store, write_parquet
 from plenario.sources.transcripts import transcript_scan
-from plenario.sources.sinks import path_exists
+
+COMMIT_SCHEMA = "run_id string, cutoff timestamp_ntz"
 
 
 def _paths(state: str) -> dict[str, str]:
@@ -37,18 +37,19 @@ def _paths(state: str) -> dict[str, str]:
             "report": f"{base}/report"}
 
 
-def committed_files(spark: SparkSession, state: str) -> DataFrame | None:
+def committed_runs(spark: SparkSession, state: str) -> DataFrame:
+    """Each committed run's id and cutoff."""
     commits = _paths(state)["commits"]
-    return spark.read.parquet(commits) if path_exists(spark, commits) else None
+    if path_exists(spark, commits):
+        return spark.read.schema(COMMIT_SCHEMA).parquet(commits)
+    return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
 def pending_files(spark: SparkSession, files: DataFrame, state: str, cutoff: dt.datetime) -> DataFrame:
-    """Files landed up to ``cutoff`` that no committed run has processed."""
-    landed = files.where(F.col("modified_at") <= F.lit(cutoff))
-    done = committed_files(spark, state)
-    if done is None:
-        return landed
-    return landed.join(done.select(F.col("source").alias("path")), "path", "left_anti")
+    """Files that landed after the latest committed cutoff, up to ``cutoff``; both bounds reach the scan."""
+    landed = files.where(F.col("modified_at") <= F.lit(cutoff).cast("timestamp_ntz"))
+    last = committed_runs(spark, state).agg(F.max("cutoff")).first()[0]
+    return landed if last is None else landed.where(F.col("modified_at") > F.lit(last).cast("timestamp_ntz"))
 
 
 def run_increment(spark: SparkSession, files: DataFrame, pages: DataFrame, roster: DataFrame, state: str,
@@ -56,38 +57,35 @@ def run_increment(spark: SparkSession, files: DataFrame, pages: DataFrame, roste
                   stop_before_commit: bool = False) -> str:
     """Extract the pending files up to ``cutoff`` and commit them; returns the run id.
 
-    ``stop_before_commit`` ends the run after its batch is written and before
+    ``stop_before_commit`` ends the run after its outputs are written and before
     the commit record, as a crash at that point would.
     """
     paths = _paths(state)
     run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     pending = pending_files(spark, files, state, cutoff)
-    outcomes_path = f"{paths['outcomes']}/run={run_id}"
-    outcomes = file_outcomes(transcript_scan(pending), pages, roster, rules)
-    outcomes.write.mode("error").parquet(outcomes_path)
-    stored = spark.read.parquet(outcomes_path)
-    mentions_from_outcomes(stored).select(MENTION_COLUMNS).write.mode("error").parquet(
-        f"{paths['mentions']}/run={run_id}")
-    if stop_before_commit:
-        return run_id
-    report = stats_from_outcomes(stored).select(
-        F.lit(run_id).alias("run_id"), F.lit(cutoff).cast("timestamp_ntz").alias("cutoff"), "*")
-    report.write.mode("append").parquet(paths["report"])
-    stored.select("source", "modified_at", F.lit(run_id).alias("run_id"),
-                  F.lit(cutoff).cast("timestamp_ntz").alias("cutoff")).write.mode("append").parquet(paths["commits"])
+    outcomes = store(file_outcomes(transcript_scan(pending), pages, roster, rules), f"{paths['outcomes']}/run={run_id}")
+    write_parquet(mentions_from_outcomes(outcomes).select(MENTION_COLUMNS), f"{paths['mentions']}/run={run_id}")
+    write_parquet(stats_from_outcomes(outcomes), f"{paths['report']}/run={run_id}")
+    if not stop_before_commit:
+        commit = spark.createDataFrame([(run_id, cutoff)], COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(paths["commits"])
     return run_id
 
 
+def _of_runs(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that all runs wrote below ``path``, with their run's id."""
+    return spark.read.parquet(path).withColumn("run_id", F.col("run").cast("string")).drop("run")
+
+
+def run_report(spark: SparkSession, state: str) -> DataFrame:
+    """The extraction figures of each committed run, with its cutoff."""
+    return committed_runs(spark, state).join(_of_runs(spark, _paths(state)["report"]), "run_id")
+
+
 def stored_mentions(spark: SparkSession, state: str) -> DataFrame:
-    """The mention table of all committed runs, each source from its latest commit."""
+    """The mention table of all committed runs, each source from its latest run."""
     paths = _paths(state)
-    schema = ", ".join(["session_date date", "bill_id string", "author string", "status string",
-                        "votes string", "attendees string", "source string", "offset bigint"])
-    done = committed_files(spark, state)
-    if done is None:
-        return spark.createDataFrame([], schema)
-    latest = done.groupBy("source").agg(F.max("run_id").alias("run_id"))
-    batches = (spark.read.option("basePath", paths["mentions"]).parquet(paths["mentions"])
-               .select(*MENTION_COLUMNS, F.col("run").cast("string").alias("run")))
-    return batches.join(latest, (batches["source"] == latest["source"]) & (batches["run"] == latest["run_id"]),
-                        "left_semi").select(MENTION_COLUMNS)
+    runs = committed_runs(spark, state).select("run_id")
+    sources = _of_runs(spark, paths["outcomes"]).select("source", "run_id").join(runs, "run_id", "left_semi")
+    latest = sources.groupBy("source").agg(F.max("run_id").alias("run_id"))
+    return _of_runs(spark, paths["mentions"]).join(latest, ["source", "run_id"], "left_semi").select(MENTION_COLUMNS)

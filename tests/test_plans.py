@@ -53,3 +53,14 @@ def test_flagship_reads_only_the_columns_it_needs(spark, data_root):
 def test_inventory_does_not_read_contents(spark, data_root):
     plan = plan_text(extraction.corpus_inventory(spark, os.path.join(data_root, "sf0.001")))
     assert "content" not in plan.split("ReadSchema:")[1].splitlines()[0]
+
+
+@pytest.mark.parametrize("name", ["attendance", "mention_authors", "extraction_stats", "member_attendance_rate"])
+def test_extraction_reads_the_corpus_once(spark, data_root, name):
+    plan = plan_text(JOBS[name](spark, os.path.join(data_root, "sf0.001")))
+    assert sum("ReadSchema:" in line and "content:binary" in line for line in plan.splitlines()) == 1
+
+
+def test_deduplicated_report_reads_only_the_columns_it_needs(spark, data_root):
+    plan = plan_text(dashboard.mention_monthly_counts(spark, os.path.join(data_root, "sf0.001")))
+    assert "ReadSchema: struct<row_no:bigint,session_date:string,bill_id:string,source:string>" in plan

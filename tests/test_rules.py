@@ -27,10 +27,13 @@ def scan_of(spark, texts):
     return transcript_scan(files_df(spark, [(f"doc{i}.txt", t.encode("utf-8")) for i, t in enumerate(texts)]))
 
 
+def roster_of(spark, rows):
+    return spark.createDataFrame(rows, "member string, member_rank int, aliases array<string>")
+
+
 @pytest.fixture(scope="module")
-def compiled(spark):
-    df = spark.createDataFrame(ROSTER_ROWS, "member string, member_rank int, aliases array<string>")
-    return roster.compile_roster(df)
+def members(spark):
+    return roster_of(spark, ROSTER_ROWS)
 
 
 def one(df, col):
@@ -180,30 +183,30 @@ def test_status_rules(spark, phrase, expected):
     assert one(mentions.mention_status(scan_of(spark, [phrase])), "status") == expected
 
 
-def test_author_by_cue_prefers_roster_order(spark, compiled):
+def test_author_by_cue_prefers_roster_order(spark, members):
     text = "PL 7/2025 de autoria do vereador Zé com apoio de Ana"
-    assert one(mentions.author_by_cue(scan_of(spark, [text]), compiled), "author") == "Ana Lira"
+    assert one(mentions.author_by_cue(scan_of(spark, [text]), members), "author") == "Ana Lira"
 
 
-def test_author_cue_gaps_cannot_cross_lines(spark, compiled):
+def test_author_cue_gaps_cannot_cross_lines(spark, members):
     text = "PL 7/2025 de autoria\ndo vereador Zé"
-    assert one(mentions.author_by_cue(scan_of(spark, [text]), compiled), "author") is None
+    assert one(mentions.author_by_cue(scan_of(spark, [text]), members), "author") is None
 
 
-def test_author_by_proximity_start_limit(spark, compiled):
+def test_author_by_proximity_start_limit(spark, members):
     near = "PL 7/2025 " + "x" * 138 + " vereador Zé fala"
     far = "PL 7/2025 " + "x" * 139 + " vereador Zé fala"
     scan = scan_of(spark, [near, far])
-    got = by_source(mentions.author_by_proximity(scan, compiled), "author")
+    got = by_source(mentions.author_by_proximity(scan, members), "author")
     assert near.index("vereador") == 150 - 1 and far.index("vereador") == 150
     assert got == {"doc0.txt": "Zé Brito", "doc1.txt": None}
 
 
-def test_attendance_whole_words_and_sentinel(spark, compiled):
+def test_attendance_whole_words_and_sentinel(spark, members):
     scan = scan_of(spark, ["chamada dos vereadores: Zé, Ana ausente. Peço silêncio",
                            "chamada dos vereadores: Zé, Ana.",
                            "chamada dos vereadores: Anabela. Peço"])
-    rows = {r["source"]: r for r in mentions.attendance(scan, compiled).collect()}
+    rows = {r["source"]: r for r in mentions.attendance(scan, members).collect()}
     assert rows["doc0.txt"]["attendees"] == ["Ana Lira", "Zé Brito"]
     assert rows["doc1.txt"]["attendee_text"] == NO_ROLL_CALL
     assert rows["doc2.txt"]["attendees"] == []
@@ -295,14 +298,8 @@ def test_dedup_is_idempotent_and_keeps_first_row(spark):
     assert sorted(r["row_id"] for r in dedup.dedup_clean(once).collect()) == [1, 2]
 
 
-def test_join_path_keeps_roster_order_and_whole_words(spark):
-    from plenario.config import ExtractionRules
-    from plenario.operators.roster_join import AliasTable, matcher_for
-
-    df = spark.createDataFrame(ROSTER_ROWS + [("Tavares Um", 3, ["Tavares"]), ("Tavares Dois", 4, ["Tavares"])],
-                               "member string, member_rank int, aliases array<string>")
-    table = matcher_for(df, ExtractionRules(max_roster_aliases=1))
-    assert isinstance(table, AliasTable)
+def test_members_are_matched_in_roster_order_and_as_whole_words(spark):
+    table = roster_of(spark, ROSTER_ROWS + [("Tavares Um", 3, ["Tavares"]), ("Tavares Dois", 4, ["Tavares"])])
     scan = scan_of(spark, ["PL 7/2025 de autoria do vereador Zé com apoio de Ana",
                            "PL 7/2025, fala o vereador ZÉ BRITO agora",
                            "chamada dos vereadores: Tavares, Anabela e ZÉ. Peço"])
@@ -313,3 +310,13 @@ def test_join_path_keeps_roster_order_and_whole_words(spark):
     att = by_source(mentions.attendance(scan, table), "attendees")
     assert att["doc2.txt"] == ["Zé Brito", "Tavares Um", "Tavares Dois"]
     assert att["doc0.txt"] == []
+
+
+@pytest.mark.parametrize("extra", [0, 3000])
+def test_roster_size_does_not_change_matches(spark, extra):
+    fillers = [(f"Suplente {i}", 10 + i, [f"Suplente {i}"]) for i in range(extra)]
+    table = roster_of(spark, [("İlker Sá", 1, ["İlker"]), ("Sem Nome", 2, [None, ""]), ("Nulo", 3, None),
+                              (r"A\E.B", 4, [r"A\E.B"])] + fillers)
+    scan = scan_of(spark, [r"chamada dos vereadores: ilker e a\e.b. Peço", "chamada dos vereadores: AxB. Peço"])
+    att = by_source(mentions.attendance(scan, table), "attendees")
+    assert att == {"doc0.txt": ["İlker Sá", r"A\E.B"], "doc1.txt": []}

@@ -21,7 +21,7 @@ def test_export_writes_one_stamped_csv_in_order(spark, data_root, scratch):
     with open(os.path.join(scratch, "mentions_20260701.csv"), encoding="utf-8", newline="") as fh:
         lines = list(csv.reader(fh))
     assert lines[0] == dashboard.EXPORT_COLUMNS
-    expected = dashboard.filtered_export(spark, folder).orderBy("position").collect()
+    expected = dashboard.export_view(clean).orderBy("position").collect()
     assert len(lines) - 1 == len(expected)
     for line, row in zip(lines[1:], expected):
         assert line[0] == row["session_date"].isoformat() and line[1] == row["bill_id"]
@@ -42,7 +42,7 @@ def test_run_extraction_writes_every_output(spark, data_root, scratch):
     paths = extraction.run_extraction(spark, read_transcript_files(spark, folder), read_video_pages(spark, folder),
                                       read_roster(spark, folder), scratch)
     written = spark.read.parquet(paths["mentions"])
-    expected = extraction.extract_mentions(spark, folder)
+    expected = extraction.mention_table(spark, folder)
     assert sorted(map(tuple, written.collect())) == sorted(map(tuple, expected.collect()))
     with open(paths["mentions_csv"].replace("file:", ""), encoding="utf-8", newline="") as fh:
         lines = list(csv.reader(fh))
@@ -56,6 +56,17 @@ def test_run_extraction_writes_every_output(spark, data_root, scratch):
     assert quarantine == stats["n_unreadable"]
 
 
+def test_registered_jobs_write_their_outputs(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    rows = dashboard.filtered_export(spark, folder, out_folder=f"{scratch}/export")
+    with open(f"{scratch}/export/mentions_{dashboard.EXPORT_STAMP:%Y%m%d}.csv", encoding="utf-8", newline="") as fh:
+        assert len(list(csv.reader(fh))) == rows.count() + 1
+    mentions = extraction.extract_mentions(spark, folder, f"{scratch}/extraction")
+    assert mentions.columns == extraction.MENTION_COLUMNS
+    written = {"file_outcomes", "unreadable", "mentions", "extraction_stats", "files_per_date", "mentions.csv"}
+    assert written <= set(os.listdir(f"{scratch}/extraction"))
+
+
 def test_corpus_folder_scan(spark, scratch):
     # Made-up corpus files for the test.
     os.makedirs(os.path.join(scratch, "antigos"))
@@ -80,7 +91,7 @@ def test_mentions_csv_round_trip(spark, data_root, scratch):
     from plenario.sources.sinks import write_mentions_csv
 
     folder = os.path.join(data_root, "sf0.01")
-    table = extraction.extract_mentions(spark, folder)
+    table = extraction.mention_table(spark, folder)
     write_mentions_csv(table, scratch, "mentions.csv")
     assert read_mentions_csv(spark, [os.path.join(scratch, "missing.csv")]) is None
     back = read_mentions_csv(spark, [os.path.join(scratch, "missing.csv"), os.path.join(scratch, "mentions.csv")])
@@ -107,6 +118,6 @@ def test_extraction_from_a_corpus_folder_equals_the_stored_listing(spark, data_r
     assert sorted(r["path"] for r in files.select("path").collect()) == sorted(r["path"] for r in listing)
     pages, roster = read_video_pages(spark, folder), read_roster(spark, folder)
     from_folder = extraction.mentions_from_outcomes(extraction.file_outcomes(transcript_scan(files), pages, roster))
-    from_table = extraction.extract_mentions(spark, folder)
+    from_table = extraction.mention_table(spark, folder)
     assert sorted(map(tuple, from_folder.select(from_table.columns).collect())) == \
         sorted(map(tuple, from_table.collect()))

@@ -3,12 +3,13 @@
 The rows below are made up for the test.
 """
 
+import datetime as dt
 import glob
 import os
 import time
 
 from plenario.operators import cleaning, dedup, reports
-from plenario.streaming import archive_stream
+from plenario.streaming import archive_stream, incremental
 from tests.compare import assert_same_rows
 
 SCHEMA = ("row_no long, session_date string, bill_id string, author string, status string, votes string, "
@@ -28,8 +29,8 @@ CHUNKS = [
 ]
 
 
-def land(spark, landing, staging, i):
-    df = spark.createDataFrame(CHUNKS[i], SCHEMA).coalesce(1)
+def land(spark, landing, staging, i, chunks=CHUNKS):
+    df = spark.createDataFrame(chunks[i], SCHEMA).coalesce(1)
     df.write.mode("error").parquet(f"{staging}/chunk-{i}")
     os.makedirs(landing, exist_ok=True)
     for path in glob.glob(f"{staging}/chunk-{i}/part-*.parquet"):
@@ -85,3 +86,49 @@ def test_dedup_and_monthly_counts_survive_restart_and_replay(spark, scratch):
     months = archive_stream.latest_snapshot(spark, f"{scratch}/months", month_schema)
     assert_same_rows([tuple(r) for r in months.collect()],
                      [tuple(r) for r in reports.monthly_counts(expected_rows(spark, 4)).collect()], "monthly")
+
+
+def test_dedup_keeps_new_keys_of_a_late_file(spark, scratch):
+    def row(row_no, bill):
+        return (row_no, "2025-03-01", bill, "Ana", "x", None, None, "a.txt")
+
+    chunks = [[row(1, "1/2025"), row(9, "9/2025")], [row(5, "5/2025"), row(4, "9/2025")]]
+    landing = f"{scratch}/landing"
+    for i in (0, 1):
+        land(spark, landing, f"{scratch}/staging", i, chunks)
+        stream = archive_stream.read_archive_stream(spark, landing, files_per_batch=1)
+        finish(spark, archive_stream.run_mention_dedup(stream, f"{scratch}/dedup", f"{scratch}/ckpt"))
+    schema = archive_stream.first_rows_stream(archive_stream.read_archive_stream(spark, landing)).schema
+    stored = archive_stream.stored_first_rows(spark, f"{scratch}/dedup", schema)
+    assert sorted(r["row_id"] for r in stored.collect()) == [1, 5, 9]
+
+
+def test_increments_read_new_files_only_and_report_committed_runs(spark, scratch):
+    def landed(day):
+        return dt.datetime(2025, 6, day)
+
+    # Made-up transcripts for the test.
+    texts = [(f"s{day}.txt", landed(day), f"Sessão de {day} de maio de 2025. PL {day}/2025 de autoria do vereador Zé")
+             for day in (1, 2, 3)]
+    stored = f"{scratch}/files"
+    spark.createDataFrame([(p, len(t), at, bytearray(t.encode())) for p, at, t in texts],
+                          "path string, n_bytes long, modified_at timestamp_ntz, content binary").write.parquet(stored)
+    files = spark.read.parquet(stored)
+    pages = spark.createDataFrame([], "video_id string, status_code int, fetched_at timestamp_ntz, html string")
+    roster = spark.createDataFrame([("Zé Brito", 1, ["Zé"])], "member string, member_rank int, aliases array<string>")
+    state = f"{scratch}/state"
+
+    def run(day, **options):
+        return incremental.run_increment(spark, files, pages, roster, state, landed(day), **options)
+
+    first = run(1)
+    run(2, stop_before_commit=True)
+    assert sorted(r["path"] for r in incremental.pending_files(spark, files, state, landed(3)).collect()) == \
+        ["s2.txt", "s3.txt"]
+    plan = incremental.pending_files(spark, files, state, landed(3))._jdf.queryExecution().toString()
+    assert "GreaterThan(modified_at," in plan
+    second, third, empty = run(2), run(3), run(3)
+    report = {r["run_id"]: r["n_files"] for r in incremental.run_report(spark, state).collect()}
+    assert report == {first: 1, second: 1, third: 1, empty: 0}
+    assert sorted(r["bill_id"] for r in incremental.stored_mentions(spark, state).collect()) == \
+        ["1/2025", "2/2025", "3/2025"]
