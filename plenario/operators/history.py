@@ -2,9 +2,9 @@
 
 First and last rows of a group are taken with ``min_by``/``max_by`` over a
 total order key, which aggregates partially on the map side, so a bill with a
-huge history costs no more than any other. Step numbers inside a bill come from
-range-partitioned global positions (see ``ordering``), not from a window
-partitioned by bill.
+huge history costs no more than any other. Step numbers and neighbouring rows
+inside a bill come from buckets of its history (see ``ordering``), not from a
+window partitioned by bill.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plenario.config import DEFAULT_MARKER, STATUS_MARKERS
-from plenario.operators.ordering import global_position, position_within
+from plenario.operators.ordering import position_within, with_previous
 from plenario.operators.reports import is_approved
 
 
@@ -42,8 +42,8 @@ def status_marker() -> F.Column:
 def bill_timeline(clean: DataFrame, view: DataFrame) -> DataFrame:
     """Each chosen bill's clean history in date order with a status marker."""
     history = chosen_history(clean, view).select("bill_id", "row_id", "session_date", "status", "source")
-    stepped = position_within(history, ["bill_id"], ["session_date", "row_id"])
-    return stepped.select("bill_id", "step", "session_date", "status", status_marker().alias("marker"), "source")
+    stepped = position_within(history, ["bill_id"], ["session_date", "row_id"], "step")
+    return stepped.select("bill_id", F.col("step").cast("int").alias("step"), "session_date", "status", status_marker().alias("marker"), "source")
 
 
 def search_summary(hits: DataFrame) -> DataFrame:
@@ -59,27 +59,31 @@ def search_summary(hits: DataFrame) -> DataFrame:
 def search_history(hits: DataFrame) -> DataFrame:
     """Each hit bill's matching rows in date order, numbered per bill."""
     rows = hits.select("bill_id", "row_id", "session_date", "status", "source")
-    stepped = position_within(rows, ["bill_id"], ["session_date", "row_id"])
-    return stepped.select("bill_id", "step", "session_date", "status", "source")
+    stepped = position_within(rows, ["bill_id"], ["session_date", "row_id"], "step")
+    return stepped.select("bill_id", F.col("step").cast("int").alias("step"), "session_date", "status", "source")
 
 
 def status_reversals(clean: DataFrame) -> DataFrame:
-    """Bills whose history has an approved row directly followed by a non-approved one.
+    """Bills whose history has an approved row directly followed by a non-approved one."""
+    rows = clean.select("bill_id", "row_id", "session_date", is_approved().alias("approved"))
+    linked = with_previous(rows, ["bill_id"], ["session_date", "row_id"], ["approved"])
+    return linked.where(F.col("previous.approved") & ~F.col("approved")).groupBy("bill_id").agg(
+        F.count(F.lit(1)).alias("n_reversals"), F.min("session_date").alias("first_reversal_date"))
+
+
+def status_transitions(clean: DataFrame) -> DataFrame:
+    """For each change from one status to another between neighbouring rows of a bill: how often, in how many bills,
+    and the mean number of days it took.
 
-    Consecutive rows are found by joining global position ``p`` to ``p + 1``
-    (a unique key on both sides), then kept only inside the same bill.
+    Changes are counted per bill first, so the few pairs of statuses never gather all rows.
     """
-    rows = clean.select("bill_id", "row_id", "session_date", is_approved().alias("approved"))
-    ranked = global_position(rows, ["bill_id", "session_date", "row_id"], "pos")
-    earlier = ranked.select(
-        F.col("bill_id").alias("bill_a"), (F.col("pos") + 1).alias("next_pos"), F.col("approved").alias("approved_a"))
-    later = ranked.select("bill_id", "pos", "session_date", "approved")
-    pairs = earlier.join(later, earlier["next_pos"] == later["pos"]).where(
-        (F.col("bill_a") == F.col("bill_id")) & F.col("approved_a") & ~F.col("approved"))
-    return pairs.groupBy("bill_id").agg(
-        F.count(F.lit(1)).alias("n_reversals"),
-        F.min_by("session_date", "pos").alias("first_reversal_date"),
-    )
+    rows = clean.select("bill_id", "row_id", "session_date", "status")
+    linked = with_previous(rows, ["bill_id"], ["session_date", "row_id"], ["session_date", "status"])
+    changes = linked.where(F.col("previous.status") != F.col("status"))
+    per_bill = changes.groupBy(F.col("previous.status").alias("from_status"), F.col("status").alias("to_status"), "bill_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.datediff("session_date", "previous.session_date")).alias("days"))
+    return per_bill.groupBy("from_status", "to_status").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_bills"), (F.sum("days") / F.sum("n")).alias("mean_days"))
 
 
 def bill_outcome_latency(clean: DataFrame) -> DataFrame:

@@ -1,38 +1,23 @@
-"""Positions in a total order without a single-partition window.
-
-``row_number()`` over an unpartitioned window sends every row to one task, and
-a window partitioned by a hot key (one bill or one author holding a large share
-of the rows) does the same for that key. Here the rows are range-partitioned
-on the sort keys instead, so a hot key spreads over many partitions:
-
-1. ``repartitionByRange`` + ``sortWithinPartitions`` on the full order;
-2. each row is tagged with its partition id and index inside the partition,
-   and the tagged rows are checkpointed so both uses below see the same
-   partitions (the checkpoint folder is the session's ``spark.checkpoint.dir``);
-3. partition sizes (one row per partition) give exclusive prefix offsets,
-   which are broadcast: their size is bounded by the partition count.
-
-Positions inside a group are the global position minus the group's first
-global position, found by a grouped ``min``; that join is on the group key and
-is skew-safe with AQE because its build side has one row per key.
+"""Positions and neighbours in a total order, without sending a hot group to one task.
+
+Rows fall into buckets that follow each other in the order: equal values of every key but the last, and a block of the
+last one (a range of row numbers, or the first characters of a text). Each bucket is numbered on its own, and a running
+sum over the bucket sizes gives the rows before it. A group that holds most rows thus spreads over many buckets, the
+rows are shuffled once, and nothing is stored in between.
 """
 
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_PART = "__part"
-_MONO = "__mono"
-_OFFSET = "__offset"
-_START = "__start"
-
-
-def _as_sort(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+BLOCK_BITS = 22
+BLOCK_CHARS = 6
+_BUCKET = "__bucket"
 
 
 def ensure_checkpoint_dir(spark) -> str:
@@ -54,67 +39,65 @@ def ensure_checkpoint_dir(spark) -> str:
     return sc.getCheckpointDir()
 
 
-def checkpoint_frame(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint in the session's checkpoint folder; cuts the lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _directed(column: str, name: str, descending: Collection[str]) -> Column:
+    return F.desc(column) if name in descending else F.asc(column)
+
 
+def _bucketed(df: DataFrame, group: Sequence[str], order: Sequence[str],
+              descending: Collection[str]) -> tuple[DataFrame, WindowSpec, WindowSpec]:
+    """``df`` with its bucket, the window inside a bucket, and the window over a group's buckets."""
+    *leading, last = order
+    whole = isinstance(df.schema[last].dataType, (T.IntegerType, T.LongType))
+    block = F.shiftright(last, BLOCK_BITS) if whole else F.substring(last, 1, BLOCK_CHARS)
+    bucket = F.struct(F.struct(F.lit(0).alias("all"), *group).alias("group"), *leading, block.alias(last))
+    inside = Window.partitionBy(_BUCKET).orderBy(_directed(last, last, descending))
+    across = Window.partitionBy(f"{_BUCKET}.group").orderBy(*[_directed(f"{_BUCKET}.{c}", c, descending) for c in order])
+    return df.withColumn(_BUCKET, bucket), inside, across
 
-def global_position(df: DataFrame, order: Sequence, name: str = "position",
-                    num_partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the 1-based position of each row in ``order``.
 
-    ``order`` must be a total order (end it with a unique key) for positions
-    to be deterministic.
+def position_within(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "position",
+                    descending: Collection[str] = ()) -> DataFrame:
+    """Add ``name``: the 1-based position of each row inside its ``group``, sorted by the columns ``order``.
+
+    ``order`` must end with a column that is unique inside the group; those in ``descending`` sort from high to low.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [_as_sort(c) for c in order]
-    tagged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_MONO, F.monotonically_increasing_id())
-    )
-    tagged = checkpoint_frame(tagged)
-    sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(
-        _PART,
-        (F.sum("__n").over(Window.orderBy(_PART)) - F.col("__n")).alias(_OFFSET),
-    )
-    index_in_part = F.col(_MONO) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    return (
-        tagged.join(F.broadcast(offsets), _PART)
-        .withColumn(name, F.col(_OFFSET) + index_in_part + F.lit(1))
-        .drop(_PART, _MONO, _OFFSET)
-    )
-
-
-def position_within(df: DataFrame, group: Sequence[str], order: Sequence, name: str = "step",
-                    num_partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the 1-based position of each row inside its ``group`` in ``order``."""
-    ranked = global_position(df, [*group, *order], "__global", num_partitions)
-    starts = ranked.groupBy(*group).agg(F.min("__global").alias(_START))
-    return (
-        ranked.join(starts, list(group))
-        .withColumn(name, (F.col("__global") - F.col(_START) + F.lit(1)).cast("int"))
-        .drop("__global", _START)
-    )
-
-
-def top_k(df: DataFrame, k: int, order: Sequence, name: str = "rank") -> DataFrame:
+    rows, inside, across = _bucketed(df, group, order, descending)
+    sizes = rows.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__size"))
+    before = F.sum("__size").over(across.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("__size")
+    numbered = rows.withColumn("__inside", F.row_number().over(inside))
+    return numbered.join(sizes.select(_BUCKET, before.alias("__before")), _BUCKET).withColumn(
+        name, F.col("__before") + F.col("__inside")).drop(_BUCKET, "__before", "__inside")
+
+
+def global_position(df: DataFrame, order: Sequence[str], name: str = "position",
+                    descending: Collection[str] = ()) -> DataFrame:
+    """Add ``name``: the 1-based position of each row in the whole table; see ``position_within``."""
+    return position_within(df, [], order, name, descending)
+
+
+def with_previous(df: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str],
+                  name: str = "previous") -> DataFrame:
+    """Add the struct ``name``: ``columns`` of the row before in the group's ``order``; null for a group's first row.
+
+    A bucket's first row takes them from the last row of the bucket before.
+    """
+    rows, inside, across = _bucketed(df, group, order, ())
+    lasts = rows.groupBy(_BUCKET).agg(F.max_by(F.struct(*columns), order[-1]).alias("__last"))
+    carried = lasts.select(_BUCKET, F.lag("__last").over(across).alias("__carried"))
+    linked = rows.withColumn("__near", F.lag(F.struct(*columns)).over(inside))
+    return linked.join(carried, _BUCKET).withColumn(name, F.coalesce("__near", "__carried")).drop(
+        _BUCKET, "__near", "__carried")
+
+
+def top_k(df: DataFrame, k: int, order: Sequence[Column | str], name: str = "rank") -> DataFrame:
     """The first ``k`` rows of ``order`` with a 1-based rank.
 
     The limit runs first (a take-ordered over partial top-k lists), so the
     ranking window only ever sees ``k`` rows.
     """
-    keys = [_as_sort(c) for c in order]
-    head = df.orderBy(*keys).limit(k)
-    return head.withColumn(name, F.row_number().over(Window.orderBy(*keys)).cast("int"))
+    return rank_small(df.orderBy(*order).limit(k), order, name)
 
 
-def rank_small(df: DataFrame, order: Sequence, name: str = "rank", partition: Sequence[str] = ()) -> DataFrame:
+def rank_small(df: DataFrame, order: Sequence[Column | str], name: str = "rank") -> DataFrame:
     """1-based rank over an aggregated result whose size is bounded by its key domain."""
-    keys = [_as_sort(c) for c in order]
-    w = Window.partitionBy(*partition).orderBy(*keys) if partition else Window.orderBy(*keys)
-    return df.withColumn(name, F.row_number().over(w).cast("int"))
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))

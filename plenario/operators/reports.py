@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plenario.config import PERIOD_PRESETS
+from plenario.config import PERIOD_PRESETS, Filters
 from plenario.functions.text import first_word
-from plenario.operators.filters import latest_date
+from plenario.operators.filters import filters_condition, latest_date
 from plenario.operators.ordering import global_position, position_within, rank_small, top_k
 
 
@@ -29,6 +29,12 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double")) * F.lit(100.0)
 
 
+def in_view(clean: DataFrame, filters: Filters) -> Column:
+    """Whether a row of ``clean`` is in the view that ``filters`` selects."""
+    condition = filters_condition(clean, filters)
+    return F.lit(True) if condition is None else condition
+
+
 def month_start() -> Column:
     return F.trunc(F.col("session_date"), "month").alias("month_start")
 
@@ -41,25 +47,22 @@ def date_bounds(view: DataFrame) -> DataFrame:
 def facet_values(view: DataFrame) -> DataFrame:
     """Sorted distinct authors, statuses and bills, ranked within each facet by code point.
 
-    Only distinct values are ranked. The ranks come from range-partitioned
-    positions, so a facet with a very large vocabulary (dirty bill ids) is
-    spread over many tasks instead of one window partition.
+    Only distinct values are ranked, in buckets of values that begin alike, so
+    a facet with a very large vocabulary (dirty bill ids) is spread over many
+    tasks instead of one window partition.
     """
     facets = None
     for facet, column in (("author", "author"), ("status", "status"), ("bill", "bill_id")):
         part = view.select(F.lit(facet).alias("facet"), F.col(column).alias("value")).distinct()
         facets = part if facets is None else facets.unionByName(part)
-    return position_within(facets, ["facet"], ["value"], "rank").select("facet", "value", "rank")
+    ranked = position_within(facets, ["facet"], ["value"], "rank")
+    return ranked.select("facet", "value", F.col("rank").cast("int").alias("rank"))
 
 
-def kpi_event_count(view: DataFrame, clean: DataFrame) -> DataFrame:
-    """Rows in ``view`` and that count minus the rows of ``clean`` (null when equal)."""
-    n_events = view.select(F.count(F.lit(1))).scalar()
-    n_clean = clean.select(F.count(F.lit(1))).scalar()
-    return clean.sparkSession.range(1).select(
-        n_events.alias("n_events"),
-        F.nullif(n_events - n_clean, F.lit(0)).alias("delta"),
-    )
+def kpi_event_count(clean: DataFrame, filters: Filters) -> DataFrame:
+    """Rows of ``clean`` that ``filters`` selects, and that count minus all rows (null when equal)."""
+    n_events = F.count_if(in_view(clean, filters))
+    return clean.agg(n_events.alias("n_events"), F.nullif(n_events - F.count(F.lit(1)), F.lit(0)).alias("delta"))
 
 
 def kpi_distinct_counts(view: DataFrame) -> DataFrame:
@@ -171,7 +174,7 @@ def approval_ranking(view: DataFrame, k: int = 10, min_rows: int = 3) -> DataFra
 def author_bills(view: DataFrame, author: str) -> DataFrame:
     """One author's rows newest first: date, bill and status with a 1-based position."""
     rows = view.where(F.col("author") == author).select("row_id", "session_date", "bill_id", "status")
-    ranked = global_position(rows, [F.desc("session_date"), F.col("row_id")])
+    ranked = global_position(rows, ["session_date", "row_id"], descending=["session_date"])
     return ranked.select("position", "session_date", "bill_id", "status")
 
 
@@ -182,9 +185,8 @@ def sorted_detail(view: DataFrame, key: str = "session_date", ascending: bool =
     """The detail table: rows sorted by ``key`` (then row id), without the votes column."""
     if key not in SORT_KEYS:
         raise ValueError(f"cannot sort by {key!r}")
-    k = F.col(key).asc() if ascending else F.col(key).desc()
     rows = view.select("row_id", "session_date", "bill_id", "author", "status", "attendees", "source")
-    ranked = global_position(rows, [k, F.col("row_id")])
+    ranked = global_position(rows, [key, "row_id"], descending=[] if ascending else [key])
     return ranked.select("position", "session_date", "bill_id", "author", "status", "attendees", "source")
 
 
@@ -231,16 +233,36 @@ def preset_period_kpis(clean: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_kpis(view: DataFrame, clean: DataFrame) -> DataFrame:
-    """All headline figures of the filtered view in one row."""
-    figures = view.agg(*headline_counts(view))
-    top = most_active_author(view).select(F.struct("first_word", "n")).scalar()
-    n_clean = clean.select(F.count(F.lit(1))).scalar()
-    return figures.select(
-        "n_events",
-        F.nullif(F.col("n_events") - n_clean, F.lit(0)).alias("delta"),
-        "n_bills", "n_sessions", "n_approved", "approval_pct",
-        top["first_word"].alias("top_author_word"),
-        top["n"].alias("top_author_n"),
-        latest_date(clean).alias("max_date"),
+def dashboard_kpis(clean: DataFrame, filters: Filters) -> DataFrame:
+    """All headline figures of the view that ``filters`` selects, in one row.
+
+    Every row counts once for its author, its bill and its date, so one pass over the table gives the rows, the distinct
+    bills and dates, and the most active author.
+    """
+    facets = {"author": F.col("author"), "bill": F.col("bill_id"), "date": F.col("session_date").cast("string")}
+    tagged = clean.select(
+        in_view(clean, filters).alias("chosen"), is_approved().alias("approved"), "session_date",
+        F.explode(F.array(*[F.struct(F.lit(k).alias("facet"), v.alias("value")) for k, v in facets.items()])).alias("of"))
+    values = tagged.groupBy("of.facet", "of.value").agg(
+        F.count_if("chosen").alias("n"), F.count_if(F.col("chosen") & F.col("approved")).alias("n_approved"),
+        F.count(F.lit(1)).alias("n_all"), F.max("session_date").alias("last_date"))
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("facet") == "author", F.col(column))), F.lit(0))
+
+    def distinct(facet: str) -> Column:
+        return F.count_if((F.col("facet") == facet) & (F.col("n") > 0))
+
+    rank = F.when((F.col("facet") == "author") & (F.col("n") > 0), F.struct(-F.col("n"), "value"))
+    top = F.min_by(F.struct("value", "n"), rank)
+    return values.agg(
+        total("n").alias("n_events"), total("n_all").alias("n_clean"), distinct("bill").alias("n_bills"),
+        distinct("date").alias("n_sessions"), total("n_approved").alias("n_approved"), top.alias("top"),
+        F.max("last_date").alias("max_date"),
+    ).select(
+        "n_events", F.nullif(F.col("n_events") - F.col("n_clean"), F.lit(0)).alias("delta"),
+        "n_bills", "n_sessions", "n_approved",
+        F.coalesce(percent(F.col("n_approved"), F.col("n_events")), F.lit(0.0)).alias("approval_pct"),
+        F.coalesce(first_word(F.col("top.value")), F.lit("N/A")).alias("top_author_word"),
+        F.col("top.n").alias("top_author_n"), "max_date",
     )

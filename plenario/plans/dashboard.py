@@ -144,8 +144,7 @@ def facet_values(spark, folder):
 
 
 def kpi_event_count(spark, folder, view: Filters = SAVED_VIEW):
-    clean, filtered = saved_view(spark, folder, view)
-    return reports.kpi_event_count(filtered, clean)
+    return reports.kpi_event_count(load_clean(spark, folder), view)
 
 
 def kpi_distinct_counts(spark, folder):
@@ -202,8 +201,7 @@ def sorted_detail(spark, folder, key: str = "session_date", ascending: bool = Fa
 
 
 def dashboard_kpis(spark, folder, view: Filters = SAVED_VIEW):
-    clean, filtered = saved_view(spark, folder, view)
-    return reports.dashboard_kpis(filtered, clean)
+    return reports.dashboard_kpis(load_clean(spark, folder), view)
 
 
 def preset_period_kpis(spark, folder):
@@ -243,6 +241,10 @@ def bill_outcome_latency(spark, folder):
     return history.bill_outcome_latency(load_clean(spark, folder))
 
 
+def status_transitions(spark, folder):
+    return history.status_transitions(load_clean(spark, folder))
+
+
 def status_reversals(spark, folder):
     return history.status_reversals(load_clean(spark, folder))
 
@@ -320,7 +322,7 @@ EXPORT_COLUMNS = [c for c in cleaning.CLEAN_COLUMNS if c != "row_id"]
 
 def export_view(view: DataFrame) -> DataFrame:
     """The export rows: all clean columns but row id, newest first, with their line position."""
-    ranked = global_position(view, [F.desc("session_date"), F.col("row_id")])
+    ranked = global_position(view, ["session_date", "row_id"], descending=["session_date"])
     return ranked.select("position", *EXPORT_COLUMNS)
 
 

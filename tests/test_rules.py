@@ -275,16 +275,16 @@ def test_positions_are_stable_under_repartition(spark):
     df = spark.range(0, 500).select(
         (F.col("id") % 7).cast("string").alias("bill_id"), (F.col("id") % 13).alias("session_date"),
         F.col("id").alias("row_id"))
-    expected = sorted((r["row_id"], r["step"]) for r in position_within(df, ["bill_id"], ["session_date", "row_id"]).collect())
+    expected = sorted((r["row_id"], r["step"]) for r in position_within(df, ["bill_id"], ["session_date", "row_id"], "step").collect())
     again = sorted((r["row_id"], r["step"]) for r in
-                   position_within(df.repartition(5), ["bill_id"], ["session_date", "row_id"], num_partitions=3).collect())
+                   position_within(df.repartition(5), ["bill_id"], ["session_date", "row_id"], "step").collect())
     assert expected == again
     brute = {}
     for row_id in range(500):
         brute.setdefault(str(row_id % 7), []).append((row_id % 13, row_id))
     steps = {rid: i + 1 for rows in brute.values() for i, (_, rid) in enumerate(sorted(rows))}
     assert dict(expected) == steps
-    pos = sorted((r["row_id"], r["position"]) for r in global_position(df, [F.desc("row_id")]).collect())
+    pos = sorted((r["row_id"], r["position"]) for r in global_position(df, ["row_id"], descending=["row_id"]).collect())
     assert pos == [(i, 500 - i) for i in range(500)]
 
 
