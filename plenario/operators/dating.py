@@ -43,11 +43,15 @@ def unescape_json_string(raw: Column) -> Column:
     return F.get_json_object(F.concat(F.lit('{"t":"'), raw, F.lit('"}')), "$.t")
 
 
+def html_title() -> Column:
+    """The video title in a page's ``html``."""
+    return unescape_json_string(first_match(F.col("html"), patterns.PAGE_TITLE, 1))
+
+
 def fetch_titles(pages: DataFrame) -> DataFrame:
     """Title of every successful fetch row, repeated fetches included (narrow, no shuffle)."""
     ok = pages.where((F.col("status_code") == 200) & F.col("html").isNotNull())
-    raw = first_match(F.col("html"), patterns.PAGE_TITLE, 1)
-    return ok.select("video_id", "fetched_at", unescape_json_string(raw).alias("title"))
+    return ok.select("video_id", "fetched_at", html_title().alias("title"))
 
 
 def page_titles(pages: DataFrame) -> DataFrame:
@@ -94,6 +98,22 @@ def title_lookup(features: DataFrame, titles: DataFrame) -> DataFrame:
     return attach_titles(undated, titles).select("source", "video_id", "title")
 
 
+def title_fetch_list(features: DataFrame, pages: DataFrame) -> DataFrame:
+    """Videos that undated transcripts need and that have no stored title, with what earlier fetches returned.
+
+    Transcripts and fetches are both reduced to one row per video before the join.
+    """
+    undated = features.where(F.col("body_date").isNull() & F.col("video_id").isNotNull())
+    needed = undated.groupBy("video_id").agg(F.count(F.lit(1)).alias("n_files"))
+    fetches = pages.groupBy("video_id", "fetched_at").agg(
+        F.max("status_code").alias("status"), F.max(F.when(F.col("status_code") == 200, html_title())).alias("title"))
+    videos = fetches.groupBy("video_id").agg(
+        F.count(F.lit(1)).alias("fetches"), F.max("fetched_at").alias("last_fetched_at"),
+        F.max_by("status", "fetched_at").alias("last_status"), F.max("title").alias("title"))
+    return needed.join(videos, "video_id", "left").where(F.col("title").isNull()).select(
+        "video_id", "n_files", F.coalesce("fetches", F.lit(0)).cast("long").alias("n_fetches"), "last_fetched_at", "last_status")
+
+
 def with_session_date(docs: DataFrame, titles: DataFrame, rules: ExtractionRules = ExtractionRules()) -> DataFrame:
     """Add ``session_date`` and ``date_origin`` ('body' or 'title') to per-transcript rows."""
     titled = attach_titles(docs, titles)

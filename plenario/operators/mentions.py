@@ -29,33 +29,38 @@ def _first_mentions_of(mentions: Column, ids: Column) -> Column:
     return F.filter(mentions, lambda x, i: F.array_position(ids, x["bill_id"]) == i + 1)
 
 
-def with_all_mentions(docs: DataFrame, rules: ExtractionRules = ExtractionRules(), text: str = "text",
-                      name: str = "all_mentions") -> DataFrame:
-    """Add ``name``: every bill reference in ``text``, left to right, as (bill_id, offset).
+def with_matches(docs: DataFrame, pattern: str, text: str = "text", name: str = "matches") -> DataFrame:
+    """Add ``name``: every match of ``pattern`` in ``text``, left to right, as (hit, offset).
 
     Each step is its own projection over columns, so every whole-text scan
     runs once per row (expressions inside array lambdas are not shared).
     """
-    p = patterns.bill_mention(rules)
     staged = docs.withColumns({
-        "__hits": F.regexp_extract_all(F.col(text), F.lit(p), 0),
-        "__gaps": F.split(F.col(text), p, -1),
+        "__hits": F.regexp_extract_all(F.col(text), F.lit(pattern), 0),
+        "__gaps": F.split(F.col(text), pattern, -1),
     })
     pairs = F.slice(F.arrays_zip(F.col("__gaps").alias("gap"), F.col("__hits").alias("hit")),
                     1, F.size("__hits"))
-    found = F.array().cast("array<struct<bill_id:string,offset:bigint>>")
+    found = F.array().cast("array<struct<hit:string,offset:bigint>>")
     start = F.struct(F.lit(0).cast("long").alias("end"), found.alias("found"))
 
     def step(acc, x):
         begin = acc["end"] + F.length(x["gap"])
-        hit = F.struct(F.regexp_extract(x["hit"], p, 1).alias("bill_id"), begin.alias("offset"))
         return F.struct((begin + F.length(x["hit"])).alias("end"),
-                        F.concat(acc["found"], F.array(hit)).alias("found"))
+                        F.concat(acc["found"], F.array(F.struct(x["hit"].alias("hit"), begin.alias("offset")))).alias("found"))
 
     return staged.withColumn(name, F.aggregate(pairs, start, step, lambda acc: acc["found"])).drop(
         "__hits", "__gaps")
 
 
+def with_all_mentions(docs: DataFrame, rules: ExtractionRules = ExtractionRules(), text: str = "text",
+                      name: str = "all_mentions") -> DataFrame:
+    """Add ``name``: every bill reference in ``text``, left to right, as (bill_id, offset)."""
+    p = patterns.bill_mention(rules)
+    return with_matches(docs, p, text, "__matches").withColumn(name, F.transform("__matches", lambda m: F.struct(
+        F.regexp_extract(m["hit"], p, 1).alias("bill_id"), m["offset"].alias("offset")))).drop("__matches")
+
+
 def with_first_mentions(docs: DataFrame, rules: ExtractionRules = ExtractionRules(), text: str = "text",
                         name: str = "first_mentions") -> DataFrame:
     """Add ``name``: the first reference of each bill (exact text), in text order."""

@@ -9,6 +9,7 @@ on the raw rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from plenario.config import PERIOD_PRESETS, Filters
 from plenario.functions.text import first_word
 from plenario.operators.filters import filters_condition, latest_date
 from plenario.operators.ordering import global_position, position_within, rank_small, top_k
+from plenario.operators.pairs import top_partnerships
 
 
 def is_approved() -> Column:
@@ -190,6 +192,38 @@ def sorted_detail(view: DataFrame, key: str = "session_date", ascending: bool =
     return ranked.select("position", "session_date", "bill_id", "author", "status", "attendees", "source")
 
 
+REPORT_COLUMNS = {"rank": "int", "label": "string", "n": "long", "pct": "double", "first_date": "date", "last_date": "date"}
+
+
+def selection_report(view: DataFrame) -> DataFrame:
+    """Every chart and ranking of the dashboard over ``view``, as one table of (report, rank, label, figures).
+
+    Reports without a rank of their own are numbered by label. ``view`` is read once per report, so a costly one should be
+    stored first.
+    """
+    month = F.date_format("month_start", "yyyy-MM")
+    months = monthly_counts(view).select(month.alias("label"), "n")
+    pivot = activity_pivot(view)
+    cells = pivot.select(F.explode(F.array(*[
+        F.struct(F.concat(F.lit(f"{c[1:]}-"), F.lpad(F.col("month").cast("string"), 2, "0")).alias("label"), F.col(c).alias("n"))
+        for c in pivot.columns if c != "month"])).alias("cell")).select("cell.*")
+    profile = author_profile(view).select(F.col("author").alias("label"), "n", F.col("approval_pct").alias("pct"), "first_date", "last_date")
+    parts = {
+        "status_distribution": status_distribution(view).withColumnRenamed("status", "label"),
+        "monthly_counts": rank_small(months, ["label"]),
+        "top_authors": top_authors(view).withColumnRenamed("author", "label"),
+        "author_profile": global_position(profile, ["label"], "rank"),
+        "approval_ranking": approval_ranking(view).withColumnsRenamed({"author": "label", "approval_pct": "pct"}),
+        "activity_pivot": rank_small(cells, ["label"]),
+        "top_partnerships": top_partnerships(view).withColumnRenamed("n_sessions", "n"),
+    }
+    tables = [
+        part.select(F.lit(name).alias("report"), *[
+            (F.col(c) if c in part.columns else F.lit(None)).cast(kind).alias(c) for c, kind in REPORT_COLUMNS.items()])
+        for name, part in parts.items()]
+    return reduce(DataFrame.unionByName, tables)
+
+
 def headline_counts(view: DataFrame) -> list[Column]:
     """The shared headline aggregates: rows, distinct bills and dates, approvals."""
     n = F.count(F.lit(1))

@@ -208,6 +208,12 @@ def preset_period_kpis(spark, folder):
     return reports.preset_period_kpis(load_clean(spark, folder))
 
 
+def selection_report(spark, folder, view: Filters = SAVED_VIEW, out_folder: str | None = None):
+    """Store the columns of the view that the charts use, and return all charts and rankings over them."""
+    used = dashboard_filters(spark, folder, view).select("row_id", "session_date", "year", "month", "author", "status")
+    return reports.selection_report(sinks.store(used, f"{out_folder or sinks.fresh_folder(spark, 'selection')}/view"))
+
+
 def approx_monthly_distinct_bills(spark, folder):
     return approx.approx_monthly_distinct_bills(load_clean(spark, folder))
 

@@ -249,6 +249,15 @@ ordered AS (
 SELECT bill_id, count(*) AS n_reversals, arg_min(session_date, pos) AS first_reversal_date
 FROM ordered WHERE prev_approved AND NOT approved GROUP BY bill_id"""
 
+STATUS_TRANSITIONS = "WITH " + CLEAN + """,
+ordered AS (
+  SELECT *, lag(status) OVER bill AS from_status, lag(session_date) OVER bill AS from_date FROM clean
+  WINDOW bill AS (PARTITION BY bill_id ORDER BY session_date, row_id)
+)
+SELECT from_status, status AS to_status, count(*) AS n, count(DISTINCT bill_id) AS n_bills,
+       avg(session_date - from_date) AS mean_days
+FROM ordered WHERE from_status <> status GROUP BY from_status, status"""
+
 BILL_OUTCOME_LATENCY = "WITH " + CLEAN + f"""
 SELECT bill_id, min(session_date) AS first_date, min(session_date) FILTER (WHERE {APPROVED}) AS first_approved_date,
        CAST(min(session_date) FILTER (WHERE {APPROVED}) - min(session_date) AS INTEGER) AS days_to_approval
@@ -364,3 +373,33 @@ FILTERED_EXPORT = "WITH " + CLEAN + """
 SELECT row_number() OVER (ORDER BY session_date DESC, row_id) AS position,
        session_date, bill_id, author, status, votes, attendees, source, year, month, month_name, quarter
 FROM clean"""
+
+# Repair and whole selection ----------------------------------------------------------
+
+CANONICAL_MENTIONS = "WITH " + CLEAN + """,
+spellings AS (SELECT member, member_rank, lower(unnest(aliases)) AS alias FROM council_members),
+aliases AS (SELECT alias, arg_min(member, member_rank) AS member FROM spellings GROUP BY alias)
+SELECT row_id, session_date,
+       CASE WHEN regexp_full_match(bill_id, '[0-9]+/[0-9]+') THEN regexp_replace(bill_id, '^0+([0-9])', '\\1') ELSE bill_id END AS bill_id,
+       coalesce(m.member, a.member, author) AS author, coalesce(m.member, a.member) IS NOT NULL AS is_member,
+       status, votes, attendees, source, year, month, month_name, quarter
+FROM clean LEFT JOIN council_members m ON author = m.member LEFT JOIN aliases a ON lower(author) = a.alias"""
+
+SELECTION_REPORT = "WITH " + SAVED_VIEW + f""",
+statuses AS ({_status_distribution("filtered")}),
+profile AS ({AUTHOR_PROFILE_BODY.replace("FROM clean", "FROM filtered")}),
+cells AS (SELECT y || '-' || lpad(CAST(month AS VARCHAR), 2, '0') AS label, count(*) FILTER (WHERE year = y) AS n
+          FROM filtered, (VALUES (2024), (2025), (2026)) years(y) WHERE year BETWEEN 2024 AND 2026 GROUP BY y, month),
+sessions AS (SELECT DISTINCT session_date, author FROM filtered),
+pairs AS (SELECT a.author AS author_1, b.author AS author_2, count(*) AS n
+          FROM sessions a JOIN sessions b ON a.session_date = b.session_date AND a.author < b.author GROUP BY ALL)
+SELECT 'status_distribution' AS report, rank, status AS label, n, pct, NULL AS first_date, NULL AS last_date FROM statuses
+UNION ALL SELECT 'monthly_counts', row_number() OVER (ORDER BY label), label, count(*), NULL, NULL, NULL
+          FROM (SELECT strftime(session_date, '%Y-%m') AS label FROM filtered) GROUP BY label
+UNION ALL SELECT 'author_profile', row_number() OVER (ORDER BY author), author, n, approval_pct, first_date, last_date FROM profile
+UNION ALL SELECT 'activity_pivot', row_number() OVER (ORDER BY label), label, n, NULL, NULL, NULL FROM cells
+UNION ALL (SELECT 'top_authors', row_number() OVER (ORDER BY n DESC, author) AS r, author, n, NULL, NULL, NULL FROM profile ORDER BY r LIMIT 10)
+UNION ALL (SELECT 'approval_ranking', row_number() OVER (ORDER BY approval_pct DESC, author) AS r, author, n, approval_pct, NULL, NULL
+           FROM profile WHERE n >= 3 ORDER BY r LIMIT 10)
+UNION ALL (SELECT 'top_partnerships', row_number() OVER (ORDER BY n DESC, author_1, author_2) AS r, author_1 || ' & ' || author_2, n, NULL, NULL, NULL
+           FROM pairs ORDER BY r LIMIT 10)"""

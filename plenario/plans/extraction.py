@@ -162,7 +162,7 @@ def _scan(spark, folder):
     return scan_files(read_transcript_files(spark, folder))
 
 
-def _outcomes(spark, folder, rules: ExtractionRules = ExtractionRules()):
+def corpus_outcomes(spark, folder, rules: ExtractionRules = ExtractionRules()):
     return file_outcomes(_scan(spark, folder), read_video_pages(spark, folder), read_roster(spark, folder), rules)
 
 
@@ -198,7 +198,7 @@ def title_dates(spark, folder):
     return dating.title_dates(dating.page_titles(read_video_pages(spark, folder)))
 
 
-def _dating_features(spark, folder, rules: ExtractionRules = ExtractionRules()):
+def dating_features(spark, folder, rules: ExtractionRules = ExtractionRules()):
     scan = _scan(spark, folder).where(F.col("readable"))
     return scan.select(
         "source",
@@ -208,12 +208,12 @@ def _dating_features(spark, folder, rules: ExtractionRules = ExtractionRules()):
 
 
 def title_lookup(spark, folder):
-    return dating.title_lookup(_dating_features(spark, folder),
+    return dating.title_lookup(dating_features(spark, folder),
                                dating.fetch_titles(read_video_pages(spark, folder)))
 
 
 def session_dates(spark, folder):
-    return session_dates_from_features(_dating_features(spark, folder), read_video_pages(spark, folder))
+    return session_dates_from_features(dating_features(spark, folder), read_video_pages(spark, folder))
 
 
 def bill_mentions(spark, folder):
@@ -266,7 +266,7 @@ def mention_authors(spark, folder):
 
 def mention_table(spark, folder):
     """One row per dated transcript and bill with an author, computed without writing anything."""
-    return mentions_from_outcomes(_outcomes(spark, folder)).select(MENTION_COLUMNS)
+    return mentions_from_outcomes(corpus_outcomes(spark, folder)).select(MENTION_COLUMNS)
 
 
 def extract_mentions(spark, folder, out_folder: str | None = None):
@@ -277,7 +277,7 @@ def extract_mentions(spark, folder, out_folder: str | None = None):
 
 
 def extraction_stats(spark, folder):
-    return stats_from_outcomes(_outcomes(spark, folder))
+    return stats_from_outcomes(corpus_outcomes(spark, folder))
 
 
 def author_summary_from_mentions(table: DataFrame) -> DataFrame:
@@ -298,10 +298,10 @@ def extracted_author_summary(spark, folder):
 
 def member_attendance_rate(spark, folder):
     """Share of identified roll-call sessions each roster member attended, from the extraction."""
-    return attendance_rate_from_outcomes(_outcomes(spark, folder), read_roster(spark, folder))
+    return attendance_rate_from_outcomes(corpus_outcomes(spark, folder), read_roster(spark, folder))
 
 
 def files_per_date(spark, folder):
-    features = _dating_features(spark, folder)
+    features = dating_features(spark, folder)
     dated = session_dates_from_features(features, read_video_pages(spark, folder))
     return files_per_date_from_outcomes(dated)

@@ -1,19 +1,26 @@
 """Writers for mention tables: Parquet for reuse, CSV at the edges.
 
-Paths are arguments. A CSV that must be a single named file is written by
-Spark into a staging folder created for this run inside the target folder,
-then its one part file is renamed to the final name with the Hadoop
-FileSystem API, and the staging folder (created here) is removed.
+Paths are arguments. A CSV that must be a single named file is first written
+as sorted parts, into a staging folder created for this run inside the target
+folder. The parts are joined in order with the Hadoop FileSystem API, and the
+staging folder (created here) is removed.
 """
 
 from __future__ import annotations
 
+import csv
+import io
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plenario.config import VOTES_NOT_AVAILABLE
 from plenario.operators.ordering import ensure_checkpoint_dir
 
+COPY_BUFFER = 1 << 20
+
 # Headers of the seven-column mention table as the extractor saves it.
 MENTION_CSV_HEADERS = {
     "session_date": "Data Sessão",
@@ -60,31 +67,41 @@ def store(df: DataFrame, path: str, partition_by=None) -> DataFrame:
 def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     """Write ``df`` (already in final order) as one CSV file ``folder/file_name`` with a header.
 
-    The rows are sorted by the caller in parallel; only the final write runs
-    as one task, which a single output file requires.
+    Spark writes the sorted partitions as separate files in parallel. Their bytes are then appended in partition order,
+    a small buffer at a time, and the finished file gets its name last.
     """
     spark = df.sparkSession
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    (df.coalesce(1).write.mode("error")
-     .option("header", True).option("escape", '"').option("encoding", "UTF-8")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(staging))
+    (df.write.mode("error").option("header", False).option("escape", '"').option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{staging}/parts"))
     fs, staging_path, jvm = _fs(spark, staging)
-    parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
     target = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_name}")
     if fs.exists(target):
         raise FileExistsError(f"{target} already exists")
-    if not fs.rename(parts[0], target):
+    names = [s.getPath().getName() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/parts"))]
+    parts = sorted((int(name.split("-")[1]), name) for name in names if name.startswith("part-"))
+    joined = jvm.org.apache.hadoop.fs.Path(f"{staging}/joined")
+    out = fs.create(joined, False)
+    try:
+        header = io.StringIO()
+        csv.writer(header, lineterminator="\n").writerow(df.columns)
+        out.write(bytearray(header.getvalue().encode()))
+        for _, name in parts:
+            part = fs.open(jvm.org.apache.hadoop.fs.Path(f"{staging}/parts/{name}"))
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(part, out, COPY_BUFFER, False)
+            finally:
+                part.close()
+    finally:
+        out.close()
+    if not fs.rename(joined, target):
         raise RuntimeError(f"could not move the CSV to {target}")
     fs.delete(staging_path, True)
     return target.toString()
 
 
-def write_mentions_csv(mentions: DataFrame, folder: str, file_name: str = "mentions.csv") -> str:
-    """The seven-column mention table under its original headers, in date order."""
-    ordered = mentions.orderBy("session_date", "source", "offset") if "offset" in mentions.columns \
-        else mentions.orderBy("session_date", "source")
-    cols = [ordered[c].alias(h) for c, h in MENTION_CSV_HEADERS.items()]
-    return write_single_csv(ordered.select(cols), folder, file_name)
+def write_mentions_csv(mentions: DataFrame, folder: str, file_name: str = "mentions.csv",
+                       order: Sequence[str] = ("session_date", "source", "offset")) -> str:
+    """The seven-column mention table under its original headers, sorted by ``order``; missing votes are written 'N/A'."""
+    ordered = mentions.orderBy(*order).withColumn("votes", F.coalesce("votes", F.lit(VOTES_NOT_AVAILABLE)))
+    return write_single_csv(ordered.select([ordered[c].alias(h) for c, h in MENTION_CSV_HEADERS.items()]), folder, file_name)

@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from plenario.plans import dashboard, dashboard_sql
+from plenario.plans import archive_upkeep, dashboard, dashboard_sql
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -44,6 +44,9 @@ CASES = {
     "search_summary": (dashboard.search_summary, dashboard_sql.SEARCH_SUMMARY),
     "search_history": (dashboard.search_history, dashboard_sql.SEARCH_HISTORY),
     "status_reversals": (dashboard.status_reversals, dashboard_sql.STATUS_REVERSALS),
+    "status_transitions": (dashboard.status_transitions, dashboard_sql.STATUS_TRANSITIONS),
+    "canonical_mentions": (archive_upkeep.canonical_mentions, dashboard_sql.CANONICAL_MENTIONS),
+    "selection_report": (dashboard.selection_report, dashboard_sql.SELECTION_REPORT),
     "bill_outcome_latency": (dashboard.bill_outcome_latency, dashboard_sql.BILL_OUTCOME_LATENCY),
     "session_author_pairs": (dashboard.session_author_pairs, dashboard_sql.SESSION_AUTHOR_PAIRS),
     "top_partnerships": (dashboard.top_partnerships, dashboard_sql.TOP_PARTNERSHIPS),
