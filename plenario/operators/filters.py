@@ -26,7 +26,8 @@ def period_condition(clean: DataFrame, period: str, start: dt.date | None = None
                      end: dt.date | None = None) -> Column | None:
     """Predicate for a preset (``last_30``, ``last_90``, ``last_180``, ``all``) or ``custom``.
 
-    Both ends are inclusive, so "last 30 days" spans 31 calendar days.
+    Both ends are inclusive, so "last 30 days" spans 31 calendar days. A preset ends at the latest date of ``clean``, which no
+    row exceeds.
     """
     d = F.col("session_date")
     if period == "custom":
@@ -38,8 +39,7 @@ def period_condition(clean: DataFrame, period: str, start: dt.date | None = None
     days = PERIOD_PRESETS[period]
     if days is None:
         return None
-    top = latest_date(clean)
-    return d.between(F.date_sub(top, days), top)
+    return d >= F.date_sub(latest_date(clean), days)
 
 
 def period_filter(clean: DataFrame, period: str, start: dt.date | None = None,

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from plenario.plans import dashboard, extraction
+from plenario.plans import archive_upkeep, corpus_reports, dashboard, extraction
 
 JOBS = {
     **{name: getattr(dashboard, name) for name in [
@@ -17,7 +17,10 @@ JOBS = {
         "search_history", "status_reversals", "bill_outcome_latency", "session_author_pairs", "top_partnerships",
         "top_partnerships_oriented", "dedup_mentions", "duplicate_report", "quality_score", "summary_report",
         "quality_by_source", "unknown_authors", "attendee_roster_check", "member_attendance", "filtered_export",
-        "approx_monthly_distinct_bills", "approx_author_distinct_bills"]},
+        "approx_monthly_distinct_bills", "approx_author_distinct_bills", "status_transitions", "selection_report"]},
+    **{name: getattr(archive_upkeep, name) for name in ["canonical_mentions", "archive_drift"]},
+    **{name: getattr(corpus_reports, name) for name in [
+        "corpus_listing", "duplicate_transcripts", "extraction_log", "session_digest", "title_fetch_list", "transcript_search"]},
     **{name: getattr(extraction, name) for name in [
         "transcript_scan", "corpus_inventory", "video_ids", "page_titles", "title_dates", "body_dates",
         "session_dates", "title_lookup", "bill_mentions", "first_mentions", "mention_contexts", "mention_status",
@@ -55,7 +58,8 @@ def test_inventory_does_not_read_contents(spark, data_root):
     assert "content" not in plan.split("ReadSchema:")[1].splitlines()[0]
 
 
-@pytest.mark.parametrize("name", ["attendance", "mention_authors", "extraction_stats", "member_attendance_rate"])
+@pytest.mark.parametrize("name", ["attendance", "mention_authors", "extraction_stats", "member_attendance_rate",
+                                  "extraction_log", "session_digest", "transcript_search"])
 def test_extraction_reads_the_corpus_once(spark, data_root, name):
     plan = plan_text(JOBS[name](spark, os.path.join(data_root, "sf0.001")))
     assert sum("ReadSchema:" in line and "content:binary" in line for line in plan.splitlines()) == 1
@@ -64,3 +68,15 @@ def test_extraction_reads_the_corpus_once(spark, data_root, name):
 def test_deduplicated_report_reads_only_the_columns_it_needs(spark, data_root):
     plan = plan_text(dashboard.mention_monthly_counts(spark, os.path.join(data_root, "sf0.001")))
     assert "ReadSchema: struct<row_no:bigint,session_date:string,bill_id:string,source:string>" in plan
+
+
+@pytest.mark.parametrize("name", ["kpi_event_count", "dashboard_kpis"])
+def test_headline_figures_read_the_archive_at_most_twice(spark, data_root, name):
+    plan = plan_text(JOBS[name](spark, os.path.join(data_root, "sf0.001")))
+    assert 1 <= sum("ReadSchema:" in line for line in plan.splitlines()) <= 2
+
+
+@pytest.mark.parametrize("name", ["facet_values", "sorted_detail", "author_bills", "bill_timeline", "search_history",
+                                  "status_reversals", "status_transitions"])
+def test_ordered_jobs_store_nothing_in_between(spark, data_root, name):
+    assert "ExistingRDD" not in plan_text(JOBS[name](spark, os.path.join(data_root, "sf0.001")))
