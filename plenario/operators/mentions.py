@@ -25,6 +25,10 @@ from plenario.operators.dating import video_id
 from plenario.operators import roster as members
 
 
+#: Matches of a text are collected in blocks of two to this power.
+BLOCK_BITS = 7
+
+
 def _first_mentions_of(mentions: Column, ids: Column) -> Column:
     return F.filter(mentions, lambda x, i: F.array_position(ids, x["bill_id"]) == i + 1)
 
@@ -34,23 +38,32 @@ def with_matches(docs: DataFrame, pattern: str, text: str = "text", name: str =
 
     Each step is its own projection over columns, so every whole-text scan
     runs once per row (expressions inside array lambdas are not shared).
+    Matches are collected block by block, because each addition to an array
+    copies it.
     """
     staged = docs.withColumns({
         "__hits": F.regexp_extract_all(F.col(text), F.lit(pattern), 0),
         "__gaps": F.split(F.col(text), pattern, -1),
     })
-    pairs = F.slice(F.arrays_zip(F.col("__gaps").alias("gap"), F.col("__hits").alias("hit")),
-                    1, F.size("__hits"))
-    found = F.array().cast("array<struct<hit:string,offset:bigint>>")
-    start = F.struct(F.lit(0).cast("long").alias("end"), found.alias("found"))
-
-    def step(acc, x):
+    staged = staged.withColumn("__pairs", F.slice(
+        F.arrays_zip(F.col("__gaps").alias("gap"), F.col("__hits").alias("hit")), 1, F.size("__hits")))
+    last = F.shiftright(F.greatest(F.size("__pairs"), F.lit(1)) - 1, BLOCK_BITS)
+    staged = staged.withColumn("__blocks", F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(
+        F.col("__pairs"), F.shiftleft(b, BLOCK_BITS) + 1, 1 << BLOCK_BITS)))
+    none = F.array().cast("array<struct<hit:string,offset:bigint>>")
+
+    def add_match(acc, x):
         begin = acc["end"] + F.length(x["gap"])
         return F.struct((begin + F.length(x["hit"])).alias("end"),
                         F.concat(acc["found"], F.array(F.struct(x["hit"].alias("hit"), begin.alias("offset")))).alias("found"))
 
-    return staged.withColumn(name, F.aggregate(pairs, start, step, lambda acc: acc["found"])).drop(
-        "__hits", "__gaps")
+    def add_block(acc, block):
+        found = F.aggregate(block, F.struct(acc["end"].alias("end"), none.alias("found")), add_match)
+        return F.struct(found["end"].alias("end"), F.concat(acc["found"], found["found"]).alias("found"))
+
+    start = F.struct(F.lit(0).cast("long").alias("end"), none.alias("found"))
+    return staged.withColumn(name, F.aggregate("__blocks", start, add_block, lambda acc: acc["found"])).drop(
+        "__hits", "__gaps", "__pairs", "__blocks")
 
 
 def with_all_mentions(docs: DataFrame, rules: ExtractionRules = ExtractionRules(), text: str = "text",
