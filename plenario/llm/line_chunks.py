@@ -1,82 +1,72 @@
-"""Line de-duplication over content-defined chunks, with Spark's own functions alone.
+"""Line de-duplication over pairs of neighbouring lines, with Spark's own functions alone.
 
-A line ends a chunk when a hash over it and the line before it says so. Boundaries therefore depend on nearby lines only and
-fall alike in every copy of a passage, wherever it stands. A chunk of several lines that an earlier document holds is removed.
+Every line with a word forms a pair with the next one, so a repeated passage of two lines or more is covered by pairs that lie
+wholly inside it, wherever it stands. The lines of a pair that an earlier place holds are removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plenario.llm.shared import shared_folder
 
-#: One line in so many ends a chunk.
-MEAN_LINES = 3
-
-
-def _chunks(docs: DataFrame, mean_lines: int) -> DataFrame:
-    """Each chunk of at least two lines with a word: its document, first line, number of lines and text."""
-    lines = docs.where("key is not null").select("key", "version", F.split("text", "\n").alias("lines"))
-    lines = lines.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-    last = F.size("lines") - 1
-
-    def closes(at: Column) -> Column:
-        before = F.when(at > 0, F.get("hashes", at - 1)).otherwise(0)
-        return (at == last) | (F.pmod(F.xxhash64(before, F.get("hashes", at)), F.lit(mean_lines)) == 0)
-
-    ends = lines.withColumn("ends", F.filter(F.sequence(F.lit(0), last), closes))
-    begins = F.transform("ends", lambda end, k: F.struct(F.when(k > 0, F.get("ends", k - 1) + 1).otherwise(0).alias("start"), end.alias("end")))
-    ends = ends.withColumn("bounds", F.filter(begins, lambda b: b["end"] > b["start"]))
-    cut = F.transform("bounds", lambda b: F.struct(b["start"].alias("start"), (b["end"] - b["start"] + 1).alias("size"), F.slice("lines", b["start"] + 1, b["end"] - b["start"] + 1).alias("lines")))
+def _pairs(docs: DataFrame) -> DataFrame:
+    """Each two neighbouring lines with a word: their document, the `start` and `end` line and the SHA-256 of their text."""
+    numbered = F.transform(F.split("text", "\n"), lambda line, at: F.struct(at.alias("at"), line.alias("line")))
+    lines = docs.where("key is not null").select("key", "version", F.filter(numbered, lambda x: x["line"].rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
+    later = F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(0)))
+    pairs = F.zip_with("lines", later, lambda a, b: F.struct(a["at"].alias("start"), b["at"].alias("end"), F.concat(a["line"], F.lit("\n"), b["line"]).alias("pair")))
     # The outer generator keeps the optimizer from repeating all this in a filter before it.
-    chunks = ends.select("key", "version", F.inline_outer(F.filter(cut, lambda c: F.size(F.filter(c["lines"], lambda line: line.rlike(r"[^\x20\x09-\x0D]"))) > 1)))
-    return chunks.where("start is not null").select("key", "version", "start", "size", F.array_join("lines", "\n").alias("chunk"))
+    pairs = lines.select("key", "version", F.inline_outer(pairs)).where("end is not null")
+    return pairs.select("key", "version", "start", "end", F.unhex(F.sha2("pair", 256)).alias("digest"))
 
 
-def _cleaned(docs: DataFrame, mean_lines: int) -> DataFrame:
+def _cleaned(docs: DataFrame) -> DataFrame:
     """`docs` (key, text, row) with the text cleaned, `n_lines` and `n_removed`."""
     docs = docs.withColumn("version", F.xxhash64("text"))
-    chunks = _chunks(docs, mean_lines).withColumn("hash", F.xxhash64("chunk"))
-    place = F.struct("key", "version", "start")
-    first = chunks.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
-    shared_folder(docs.sparkSession)
-    repeated = chunks.join(first, "hash").withColumn("place", place).checkpoint()
-    original = repeated.where("place = first").select("hash", F.col("chunk").alias("original")).dropDuplicates(["hash"])
-    repeats = repeated.where("place != first").join(original, "hash").where("chunk = original")
-    spans = repeats.groupBy("key", "version").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
+    pairs = _pairs(docs)
+    place = F.struct("key", "version", "start", "end")
+    first = pairs.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
+    repeats = pairs.join(first, "digest").where(place != F.col("first"))
+
+    # Where a pair overlaps its own first occurrence, as in a line that stands three times in a row, that occurrence stays whole.
+    same = (F.col("key") == F.col("first.key")) & (F.col("version") == F.col("first.version"))
+    start = F.when(same, F.greatest("start", F.col("first.end") + 1)).otherwise(F.col("start"))
+    removed = F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.sequence(start, F.col("end"))))))
+    gaps = F.zip_with(removed, F.concat(F.array(F.lit(-1)), removed), lambda at, before: F.concat(F.array_repeat(F.lit(False), at - before - 1), F.array(F.lit(True))))
+    flags = F.flatten(F.filter(gaps, lambda gap: gap.isNotNull()))
+    repeats = repeats.groupBy("key", "version").agg(flags.alias("flags"), F.size(removed).alias("n_removed"))
 
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda _, at: ~F.exists("spans", lambda s: (at >= s["start"]) & (at < s["start"] + s["size"])))
-    removed = F.coalesce(F.aggregate("spans", F.lit(0), lambda total, s: total + s["size"]), F.lit(0))
-    return docs.join(spans, ["key", "version"], "left").select(
-        "key", F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), removed.alias("n_removed"), "row",
+    kept = F.filter(lines, lambda _, at: ~F.coalesce(F.get("flags", at), F.lit(False)))
+    return docs.join(repeats, ["key", "version"], "left").select(
+        "key", F.when(F.col("n_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
+        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce("n_removed", F.lit(0)).alias("n_removed"), "row",
     )
 
 
-def remove_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: its key, its text without repeated chunks, `n_lines` and `n_removed`.
+def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: its key, its text without repeated passages of two lines or more, `n_lines` and `n_removed`.
 
-    The chunk's first occurrence, by key and then line, stays. Chunks with equal hashes are compared byte by byte before one is
-    removed. A null text stays null and has no lines. Rows with a null key keep their text and do not make others repeats.
+    The first occurrence of each line, by key and then line, stays. Lines without a word do not count, but go with the passage
+    around them. A null text stays null and has no lines. Rows with a null key keep their text and do not make others repeats.
     Rows that repeat both key and text are one document; of rows that repeat only the key, each is a document of its own. Other
     columns are left out, whatever their names.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.lit(None).alias("row"))
-    return _cleaned(docs, mean_lines).drop("row").withColumnsRenamed({"key": key, "text": text})
+    return _cleaned(docs).drop("row").withColumnsRenamed({"key": key, "text": text})
 
 
-def drop_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES, key: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with all their columns and the text cleaned; those that lose every word are dropped.
 
     Other cases are as in `remove_repeated_chunks`.
     """
-    cleaned = _cleaned(docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.struct("*").alias("row")), mean_lines)
+    cleaned = _cleaned(docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.struct("*").alias("row")))
     left = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return left.select(*(F.col("text").alias(text) if name == text else F.col("row")[name].alias(name) for name in docs.columns))
 
 
 def documents_without_chunks(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored documents without multi-line chunks that an earlier document holds."""
+    """The stored documents without passages of several lines that an earlier document holds."""
     return remove_repeated_chunks(spark.read.parquet(f"{folder}/documents.parquet"))

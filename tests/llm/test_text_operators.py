@@ -127,6 +127,17 @@ def test_repeated_lines_go_after_their_first_document(spark):
     assert line_chunks.drop_repeated_chunks(docs).columns == docs.columns
 
 
+def test_short_passages_go_from_the_middle_of_other_documents(spark):
+    passages = {size: [sentence(100 * size + i, 6) for i in range(size)] for size in range(2, 11)}
+    texts = [(size, "\n".join([f"start {size}", *lines, f"end {size}"])) for size, lines in passages.items()]
+    copies = [(100 + size, "\n".join([f"other start {size}", "", *lines, "", f"other end {size}"])) for size, lines in passages.items()]
+    rows = {r.doc_id: r for r in line_chunks.remove_repeated_chunks(table(spark, [*texts, *copies, (200, "a\na\na\na\nb")])).collect()}
+    for size, text in texts:
+        assert (rows[size].text, rows[size].n_removed) == (text, 0)
+        assert (rows[100 + size].text, rows[100 + size].n_removed) == (f"other start {size}\n\n\nother end {size}", size)
+    assert (rows[200].text, rows[200].n_removed) == ("a\na\nb", 2)
+
+
 def test_templates_find_items_with_other_values(spark):
     item = "If Anna has 12 apples and walks 15 km to Bob then how many apples does Anna eat"
     other = "x If Carla has 3 apples and walks 7 miles to Dan then how many apples does Carla eat y"
