@@ -2,7 +2,9 @@
 
 Numbers, names and units of benchmark items and documents become typed placeholders, so an item that was re-used with other
 values still matches. Windows of consecutive words are joined by hash; an item counts as found where enough of its windows
-lie in a row and every slot holds one value throughout.
+lie in a row, but for a few words put in or left out, and each of its values has become one value throughout.
+
+Every text is read in two forms: word by word, and with neighbouring names or numbers as one, so that a longer name fits too.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 UNITS = "km|m|cm|mm|kg|g|mg|l|ml|h|min|s|miles|feet|inches|pounds|hours|minutes|seconds|days|years|dollars|euros"
 #: Words in a window, a power of two.
 WINDOW = 8
+#: Parts of an item count together if at most so many words were put in or left out between them.
+DRIFT = 8
 SPACES = r"[\x20\x09-\x0D]+"
 
 
@@ -41,20 +45,29 @@ def _words(text: Column) -> Column:
 
 
 def _windows(rows: DataFrame, key: str) -> DataFrame:
-    """Each run of WINDOW words: its key, first word `at`, hash and all words of the text. Shorter texts have no window.
+    """Each run of WINDOW words in either form: its key, `form`, first word `at`, hash and all words of the text in that form.
 
-    Windows double: two hashes make the hash of two words, two of these that of four, and so on. The generator is the outer
-    form because the optimizer would repeat all this work in a filter before the other.
+    In form 1 the last of several neighbouring names or numbers stands for all. Shorter texts have no window. Windows double:
+    two hashes make the hash of two words, two of these that of four, and so on. The generators are outer ones because the
+    optimizer would repeat all this work in a filter before the others.
     """
-    hashes = F.transform(_words(canonical(F.col("text"))), lambda word: F.xxhash64(word))
-    rows = rows.select(key, _words(F.col("text")).alias("words"), hashes.alias("hashes"))
+    marked = F.zip_with(_words(F.col("text")), _words(canonical(F.col("text"))), lambda word, mark: F.struct(word.alias("word"), mark.alias("mark")))
+    rows = rows.select(key, marked.alias("marked"))
+
+    def runs_on(a: Column, b: Column) -> Column:
+        return F.coalesce(a["mark"].isin("<name>", "<number>") & b["mark"].startswith(a["mark"]), F.lit(False))
+
+    later = F.slice("marked", 2, F.greatest(F.size("marked"), F.lit(0)))
+    joined = F.filter(F.zip_with("marked", later, lambda a, b: F.when(~runs_on(a, b), a)), lambda word: word.isNotNull())
+    rows = rows.select(key, F.posexplode_outer(F.array("marked", joined)).alias("form", "marked"))
+    rows = rows.select(key, "form", F.transform("marked", lambda x: x["word"]).alias("words"), F.transform("marked", lambda x: F.xxhash64(x["mark"])).alias("hashes"))
     step = 1
     while step < WINDOW:
         later = F.slice("hashes", step + 1, F.greatest(F.size("hashes"), F.lit(0)))
-        rows = rows.select(key, "words", F.zip_with("hashes", later, lambda a, b: F.xxhash64(a, b)).alias("hashes"))
+        rows = rows.select(key, "form", "words", F.zip_with("hashes", later, lambda a, b: F.xxhash64(a, b)).alias("hashes"))
         step *= 2
     whole = F.slice("hashes", 1, F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(0)))
-    return rows.select(key, "words", F.posexplode_outer(whole).alias("at", "window"))
+    return rows.select(key, "form", "words", F.posexplode_outer(whole).alias("at", "window"))
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, templates: Templates = Templates(), key: str = "doc_id", text: str = "text", item: str = "item_id") -> DataFrame:
@@ -66,24 +79,35 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, templates: Templates =
     """
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).where("doc is not null")
     items = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")).where("item is not null").distinct()
-    items = _windows(items, "item").where("window is not null").select("item", "window", F.col("at").alias("item_at"), F.slice("words", F.col("at") + 1, WINDOW).alias("item_words"), (F.size("words") - WINDOW + 1).alias("windows"))
+    # In form 1 an item's last name may run on into the text after it, so its value there proves nothing.
+    last = F.when(F.col("form") == 1, F.size("words") - 1).otherwise(-1)
+    item_words = F.transform(F.slice("words", F.col("at") + 1, WINDOW), lambda word, k: F.struct(word.alias("word"), (F.col("at") + k == last).alias("open")))
+    items = _windows(items, "item").where("window is not null").select("item", "form", "window", F.col("at").alias("item_at"), item_words.alias("item_words"), (F.size("words") - WINDOW + 1).alias("windows"))
     if items.count() <= templates.broadcast_windows:
         items = F.broadcast(items)
 
-    found = _windows(docs, "doc").join(items, "window")
+    found = _windows(docs, "doc").join(items, ["form", "window"])
 
     def bare(word: Column) -> Column:
         """A slot's value without the punctuation around it."""
         return F.lower(F.regexp_replace(word, r"[^\p{L}\p{M}\d]", ""))
 
-    slots = F.zip_with("item_words", F.slice("words", F.col("at") + 1, WINDOW), lambda a, b: F.when(canonical(a) != a, F.struct(bare(a).alias("was"), bare(b).alias("now"))))
-    found = found.select("doc", "item", "windows", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), F.filter(slots, lambda slot: slot.isNotNull()).alias("slots"))
-    found = found.groupBy("doc", "item", "shift").agg(
-        F.countDistinct("item_at").alias("matched"), F.max("windows").alias("windows"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")
+    slots = F.zip_with("item_words", F.slice("words", F.col("at") + 1, WINDOW), lambda a, b: F.when(canonical(a["word"]) != a["word"], F.struct(a["open"].alias("open"), bare(a["word"]).alias("was"), bare(b).alias("now"))))
+    shift = F.col("at") - F.col("item_at")
+    found = found.select("doc", "item", "form", "windows", "item_at", shift.alias("shift"), F.filter(slots, lambda slot: slot.isNotNull()).alias("slots"))
+    found = found.groupBy("doc", "item", "form", "shift").agg(F.max("windows").alias("windows"), F.collect_set(F.struct("item_at", "slots")).alias("hits"))
+
+    # A place is one shift, or a stretch of shifts; stretches overlap by half, so that shifts up to DRIFT apart share one.
+    stretch = [F.floor((F.col("shift") + start) / (2 * DRIFT)) for start in (0, DRIFT)]
+    places = F.array(*(F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at")) for kind, at in enumerate((F.col("shift"), *stretch))))
+    found = found.select("doc", "item", "form", "windows", F.struct(F.size("hits"), "shift").alias("weight"), "hits", F.explode(places).alias("place"))
+    found = found.select("doc", "item", "form", "windows", "weight", "place", F.inline("hits"))
+    found = found.groupBy("doc", "item", "form", "place", "item_at").agg(F.max("windows").alias("windows"), F.max_by("slots", "weight").alias("slots"))
+    found = found.groupBy("doc", "item", "form", "place").agg(
+        F.count("*").alias("matched"), F.max("windows").alias("windows"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")
     ).where(F.col("matched") >= templates.share * F.col("windows"))
-    before, after = F.transform("slots", lambda slot: slot["was"]), F.transform("slots", lambda slot: slot["now"])
-    consistent = (F.size(F.array_distinct(before)) == F.size("slots")) & (F.size(F.array_distinct(after)) == F.size("slots"))
-    found = found.where(consistent).groupBy("doc", "item").agg(
+    before = F.transform(F.filter("slots", lambda slot: ~slot["open"]), lambda slot: slot["was"])
+    found = found.where(F.size(F.array_distinct(before)) == F.size(before)).groupBy("doc", "item").agg(
         F.max(F.col("matched") / F.col("windows")).alias("matched"), F.min(F.exists("slots", lambda slot: slot["was"] != slot["now"])).alias("changed")
     )
     return found.withColumnsRenamed({"doc": key, "item": item})

@@ -150,6 +150,24 @@ def test_templates_find_items_with_other_values(spark):
     assert {r.doc_id for r in decontamination.find_benchmark(docs, benchmark, few).collect()} == {1, 2}
 
 
+def test_templates_find_items_with_equal_or_longer_values_and_new_words(spark):
+    item = (
+        "Every morning Anna packs 3 apples and 5 pears into a small wooden box and walks slowly along the river to the old market "
+        "where Anna sells them to a friendly baker who pays her with fresh bread and some butter before noon"
+    )
+    texts = {
+        1: item.replace("3", "4").replace("5", "4"),
+        2: item.replace("Anna", "Anna Maria"),
+        3: item.replace("old market", "old covered market"),
+        4: item.replace("Anna packs", "Eve packs").replace("Anna sells", "Dan sells"),
+        5: f"Read This {item} Then Rest",
+    }
+    benchmark = spark.createDataFrame([(7, item), (8, "Paris Rome Berlin Madrid Lisbon Vienna Prague Warsaw Oslo")], "item_id int, text string")
+    docs = table(spark, [*texts.items(), (6, "We saw Paris Rome Berlin Madrid Lisbon Vienna Prague Warsaw Oslo")])
+    rows = decontamination.find_benchmark(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.changed) for r in rows} == {(1, 7, True), (2, 7, True), (3, 7, False), (5, 7, False), (6, 8, False)}
+
+
 def test_language_model_beats_single_words(spark):
     pick = random.Random(2)
     after = {a: pick.sample("abcdefghij", 2) for a in "abcdefghij"}
