@@ -21,10 +21,14 @@ ENDS = np.isin(np.arange(256), np.frombuffer(b".!?", np.uint8))
 
 @dataclass(frozen=True)
 class Runs:
-    """A run is the shortest stretch from a sentence on that has at least so many sentences and words."""
+    """A run is the shortest stretch from a sentence on that has at least so many sentences and words.
+
+    The shortest stretch of whole sentences with `long_words` is a run too, however few sentences it has.
+    """
 
     sentences: int = 3
     words: int = 15
+    long_words: int = 25
 
 
 def sentence_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,7 +49,7 @@ def sentence_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def run_hashes(texts: Texts, runs: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of the run from each sentence that has one, the sentence, its number of sentences, and each text's sentences.
+    """Hash of each run, the sentence it starts from, its number of sentences, and each text's sentences.
 
     Only words count, so runs that differ in white space alone are equal.
     """
@@ -56,10 +60,12 @@ def run_hashes(texts: Texts, runs: Runs) -> tuple[np.ndarray, np.ndarray, np.nda
     bounds = np.append(first, len(word_starts))
     place = (np.arange(len(words)) - first[np.searchsorted(first, np.arange(len(words)), "right") - 1]).astype(np.uint64)
     sentences = mix(row_sums(mix(words + place * np.uint64(0x9E3779B97F4A7C15)), bounds))
-    enough = np.searchsorted(bounds, bounds[:-1] + runs.words)
-    until = np.maximum(np.arange(len(starts)) + runs.sentences, enough)
-    whole = np.flatnonzero(until <= np.repeat(offsets[1:], np.diff(offsets)))
-    size = until[whole] - whole
+    several = np.maximum(np.arange(len(starts)) + runs.sentences, np.searchsorted(bounds, bounds[:-1] + runs.words))
+    wordy = np.searchsorted(bounds, bounds[:-1] + runs.long_words)
+    last = np.repeat(offsets[1:], np.diff(offsets))
+    kinds = [np.flatnonzero(several <= last), np.flatnonzero((wordy <= last) & (wordy != several))]
+    whole = np.concatenate(kinds)
+    size = np.concatenate([several[kinds[0]], wordy[kinds[1]]]) - whole
     total = np.zeros(len(whole), np.uint64)
     for k in range(int(size.max(initial=0))):
         live = size > k

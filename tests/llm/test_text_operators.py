@@ -117,6 +117,13 @@ def test_repeated_sentences_go_after_their_first_document(spark):
     assert rows[3] == (None, 0) and rows[None] == (passage, 0) and rows[4] == ("Clean.", 0)
 
 
+def test_long_passages_of_two_sentences_go(spark):
+    passage = f"{sentence(50, 30)}. {sentence(51, 30)}."
+    docs = table(spark, [(1, f"Own start. {passage} Own end."), (2, f"Other start. {passage} Other end.")])
+    rows = {r.doc_id: (r.text, r.n_removed) for r in sentence_spans.remove_repeated_spans(docs).collect()}
+    assert rows == {1: (f"Own start. {passage} Own end.", 0), 2: ("Other start. Other end.", 2)}
+
+
 def test_repeated_lines_go_after_their_first_document(spark):
     shared = "\n".join(sentence(i, 6) for i in range(40))
     docs = table(spark, [(1, shared), (2, f"own line\n{shared}\nlast line"), (3, None), (4, ""), (None, shared), (5, shared)])
