@@ -7,6 +7,7 @@ a bucket from which batches are drawn.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -31,13 +32,17 @@ WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa
 class WordEncoder:
     """Byte-level BPE of a rank file that remembers the words it has met, up to `remembered` of them.
 
-    Strings of special tokens count as ordinary text.
+    The tokenizer's JSON file, of the same name beside the rank file, lists added tokens. Their strings are tokens of their own.
     """
 
     def __init__(self, path: str, remembered: int = 1_000_000):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        with open(f"{os.path.splitext(path)[0]}.json", encoding="utf-8") as file:
+            self.added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        longest_first = sorted((token.encode() for token in self.added), key=len, reverse=True)
+        self.pattern = re.compile(b"|".join(map(re.escape, longest_first)) or rb"(?!)")
         self.remembered = remembered
         self.forget()
 
@@ -45,6 +50,16 @@ class WordEncoder:
         self.keys, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def find_added(self, texts: Texts) -> Iterator[tuple[int, int]]:
+        """Byte start and end of each added token within a text."""
+        at = 0
+        while match := self.pattern.search(texts.data, at):
+            start, end = match.span()
+            inside = end <= texts.offsets[np.searchsorted(texts.offsets, start, "right")]
+            at = end if inside else start + 1
+            if inside:
+                yield start, end
+
     def lookup(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each word's ids start in `self.ids`, and how many there are. The keys are sorted and distinct."""
         if len(self.keys) > self.remembered:
@@ -53,7 +68,8 @@ class WordEncoder:
         new = np.ones(len(keys), bool)
         new[at < len(self.keys)] = self.keys[at[at < len(self.keys)]] != keys[at < len(self.keys)]
         raw, encode = data.tobytes(), self.encoding.encode_ordinary
-        found = [encode(raw[a:b].decode("utf-8", "replace")) for a, b in zip(starts[new].tolist(), ends[new].tolist())]
+        words = (raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[new].tolist(), ends[new].tolist()))
+        found = [[self.added[word]] if word in self.added else encode(word) for word in words]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.keys = np.insert(self.keys, at[new], keys[new])
         self.starts = np.insert(self.starts, at[new], len(self.ids) + np.cumsum(sizes) - sizes)
@@ -78,6 +94,9 @@ def encode(texts: Texts, encoder: WordEncoder) -> tuple[np.ndarray, np.ndarray]:
     cut = np.zeros(len(space) + 1, bool)
     cut[1:-1] = space[1:] & ~space[:-1]
     cut[[match.end() for match in WIDE_SPACE.finditer(texts.data)]] = False
+    for start, end in encoder.find_added(texts):
+        cut[start + 1 : end] = False
+        cut[[start, end]] = True
     cut[texts.offsets] = True
     bounds = np.flatnonzero(cut)
     starts, ends = bounds[:-1], bounds[1:]
@@ -116,7 +135,7 @@ def pack(docs: DataFrame, ranks: str, longest: int = MAX_LENGTH, key: str = "doc
     """One row per sequence: its document's key, `start` in the document's tokens, `length` (a power of two up to
     `longest`, itself one), `ids` as little-endian unsigned 32-bit integers, and the document's token count.
 
-    `ranks` is a byte-level BPE rank file that every executor can read. A document ends with an id 0; a null or empty text
+    `ranks` is a byte-level BPE rank file that every executor can read, with the tokenizer's JSON file beside it. A document ends with an id 0; a null or empty text
     is that id alone. Repeated rows are packed once each, and other columns are left out, whatever their names.
     """
 

@@ -72,6 +72,16 @@ def test_packing_round_trip(spark, odd):
     assert len(found[5]) == 4 and len(found[None]) == 2
 
 
+def test_packing_keeps_added_tokens_whole(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    texts = ["a  <|endoftext|> b", "<|endoftext|><|endoftext|>", "x<|endoftext|", ">y\u00a0<|endoftext|>\n\nz", "<|endoftext|>"]
+    rows = packing.pack(table(spark, enumerate(texts)).coalesce(1), os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for i, text in enumerate(texts):
+        ids = b"".join(bytes(r.ids) for r in sorted(rows, key=lambda r: r.start) if r.doc_id == i)
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_token_counts_match_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     exact = Tokenizer(models.Unigram(token_counts.zipf_vocabulary(path), 0, True))
