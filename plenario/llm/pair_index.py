@@ -24,6 +24,8 @@ from plenario.llm.words import Texts, span_hashes, text_slices, word_spans
 
 #: Words are remembered with their ids until there are so many; then all are forgotten.
 REMEMBERED = 1_500_000
+#: Bytes of text that are encoded at once, if not a single text is longer.
+SLICE = 1 << 20
 #: Words with such characters are split on their own.
 SPLIT_ALONE = re.compile(r"\s")
 
@@ -64,16 +66,11 @@ class PairEncoder:
         for token, i in single.items():
             (self.last if token.endswith(end) else self.inner)[ord(token[0])] = i
 
-        names = {i: token for token, i in (vocabulary | self.added).items()}
-        shown = [f"{names.get(i, '')} ".encode() for i in range(self.size)]
-        self.shown = np.frombuffer(b"".join(shown), np.uint8)
-        self.shown_sizes = np.array([len(name) for name in shown])
-        self.shown_starts = np.cumsum(self.shown_sizes) - self.shown_sizes
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.starts, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.known, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def merge(self, symbols: np.ndarray) -> np.ndarray:
         """Apply all merges to `symbols`, in which words are set apart by `self.size`. Merged ones leave -1 behind them."""
@@ -143,8 +140,8 @@ class PairEncoder:
             parts = [piece for _, others, own in joint for piece in others + own] + parts[before:]
         return parts, counts
 
-    def learn(self, words: list[str], keys: list[int]) -> None:
-        """Encode new words and remember their ids. Equal parts are merged once."""
+    def learn(self, words: list[str], keys: np.ndarray) -> None:
+        """Encode new words and remember their ids by their sorted keys. Equal parts are merged once."""
         flat, parts = self._split_words(words)
         distinct: dict[str | int, int] = {}
         which = np.array([distinct.setdefault(piece, len(distinct)) for piece in flat], np.int64)
@@ -165,9 +162,10 @@ class PairEncoder:
         starts = np.cumsum(sizes) - sizes
         ids = take_spans(merged[kept], starts[which], sizes[which]).astype(np.uint32)
         bounds = np.concatenate(([0], np.cumsum(sizes[which])))[np.concatenate(([0], np.cumsum(parts)))]
-        self.known.update(zip(keys, range(len(self.known), len(self.known) + len(keys))))
-        self.starts = np.concatenate((self.starts, bounds[:-1] + len(self.ids)))
-        self.sizes = np.concatenate((self.sizes, np.diff(bounds)))
+        at = np.searchsorted(self.known, keys)
+        self.known = np.insert(self.known, at, keys)
+        self.starts = np.insert(self.starts, at, bounds[:-1] + len(self.ids))
+        self.sizes = np.insert(self.sizes, at, np.diff(bounds))
         self.ids = np.concatenate((self.ids, ids))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -176,15 +174,29 @@ class PairEncoder:
         keys, first, which = np.unique(span_hashes(texts.data, starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self.forget()
-        new = [k for k, key in enumerate(keys.tolist()) if key not in self.known]
-        if new:
+        new = np.flatnonzero(~np.isin(keys, self.known, assume_unique=True))
+        if len(new):
             raw = texts.data.tobytes()
             spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
-            self.learn([raw[a:b].decode("utf-8", "replace") for a, b in spans], keys[new].tolist())
-        word = np.fromiter(map(self.known.__getitem__, keys.tolist()), np.int64, len(keys))[which]
+            self.learn([raw[a:b].decode("utf-8", "replace") for a, b in spans], keys[new])
+        word = np.searchsorted(self.known, keys)[which]
         sizes = self.sizes[word]
         return take_spans(self.ids, self.starts[word], sizes), np.concatenate(([0], np.cumsum(sizes)))[offsets]
 
+
+class TokenNames:
+    """The tokens of a tokenizer file as it writes them, each with a space after it."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        names = {i: token for token, i in content["model"]["vocab"].items()} | {token["id"]: token["content"] for token in content["added_tokens"]}
+        self.size = max(names) + 1
+        shown = [f"{names.get(i, '')} ".encode() for i in range(self.size)]
+        self.shown = np.frombuffer(b"".join(shown), np.uint8)
+        self.shown_sizes = np.array([len(name) for name in shown])
+        self.shown_starts = np.cumsum(self.shown_sizes) - self.shown_sizes
+
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """UTF-8 text of each row of ids, and where each row starts in it: the tokens as the file writes them, a space between."""
         if len(ids) and ids.max() >= self.size:
@@ -201,6 +213,11 @@ def load_encoder(path: str) -> PairEncoder:
     return PairEncoder(path)
 
 
+@lru_cache(1)
+def load_names(path: str) -> TokenNames:
+    return TokenNames(path)
+
+
 def _blobs(values: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(values))])
 
@@ -217,7 +234,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(tokenizer)
         for batch in batches:
-            for texts in text_slices(batch.column(1)):
+            for texts in text_slices(batch.column(1), SLICE):
                 ids, offsets = encoder.encode(texts)
                 blobs = _blobs(ids.astype("<u4"), offsets * 4, pa.large_binary()).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, len(texts)), pa.array(np.diff(offsets)), blobs], ["key", "n_tokens", "ids"])
@@ -233,10 +250,10 @@ def decode_texts(encoded: DataFrame, tokenizer: str, key: str = "doc_id", ids: s
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(tokenizer)
+        names = load_names(tokenizer)
         for batch in batches:
-            for rows in text_slices(batch.column(1)):
-                text, offsets = encoder.decode(np.ascontiguousarray(rows.data).view("<u4"), rows.offsets // 4)
+            for rows in text_slices(batch.column(1), SLICE):
+                text, offsets = names.decode(np.ascontiguousarray(rows.data).view("<u4"), rows.offsets // 4)
                 part = batch.slice(rows.first, len(rows))
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), _blobs(text, offsets, pa.large_string()).cast(pa.string())], ["key", "ids", "text"])
 
