@@ -42,11 +42,16 @@ def canonical_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mentions_sink(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
-    """Save the de-duplicated mention table as the CSV that the dashboard loads, and return the file's rows in order."""
-    path = sinks.write_mentions_csv(load_dedup(spark, folder), out_folder or sinks.fresh_folder(spark, "mentions"),
-                                    order=("session_date", "row_id"))
-    rows = read_mentions_csv(spark, [path])
-    return rows.select((F.col("row_no") + 1).alias("position"), *sinks.MENTION_CSV_HEADERS)
+    """Save the de-duplicated mention table as the CSV that the dashboard loads, and return its rows in order.
+
+    The sorted table is stored as parts first. Both the single file and the returned rows come from them, so no task reads
+    the whole table.
+    """
+    out = out_folder or sinks.fresh_folder(spark, "mentions")
+    rows = sinks.mentions_csv_rows(load_dedup(spark, folder), ("session_date", "row_id"))
+    saved = read_mentions_csv(spark, [sinks.write_csv_parts(rows, f"{out}/parts")])
+    sinks.write_single_csv(saved.orderBy("row_no").select([saved[c].alias(h) for c, h in sinks.MENTION_CSV_HEADERS.items()]), out, "mentions.csv")
+    return saved.select((F.col("row_no") + 1).alias("position"), *sinks.MENTION_CSV_HEADERS)
 
 
 def compare_archives(stored: DataFrame, fresh: DataFrame) -> DataFrame:

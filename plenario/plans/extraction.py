@@ -29,6 +29,7 @@ from plenario.sources.tables import read_roster, read_transcript_files, read_vid
 from plenario.sources.transcripts import corpus_inventory as inventory_of
 from plenario.sources.transcripts import corpus_read_check as read_check_of
 from plenario.sources.transcripts import transcript_scan as scan_files
+from plenario.sources.transcripts import unreadable_files
 
 MENTION_COLUMNS = ["session_date", "bill_id", "author", "status", "votes", "attendees", "source", "offset"]
 
@@ -146,7 +147,7 @@ def run_extraction(spark: SparkSession, files: DataFrame, pages: DataFrame, rost
     }
     sinks.write_parquet(file_outcomes(scan, pages, roster, rules), paths["outcomes"])
     outcomes = spark.read.parquet(paths["outcomes"])
-    sinks.write_parquet(outcomes.where(~F.col("readable")).select("source", "modified_at"), paths["quarantine"])
+    sinks.write_parquet(unreadable_files(outcomes), paths["quarantine"])
     table = mentions_from_outcomes(outcomes)
     sinks.write_parquet(table, paths["mentions"])
     paths["mentions_csv"] = sinks.write_mentions_csv(spark.read.parquet(paths["mentions"]), base,
@@ -166,8 +167,11 @@ def corpus_outcomes(spark, folder, rules: ExtractionRules = ExtractionRules()):
     return file_outcomes(_scan(spark, folder), read_video_pages(spark, folder), read_roster(spark, folder), rules)
 
 
-def transcript_scan(spark, folder):
-    return _scan(spark, folder)
+def transcript_scan(spark, folder, out_folder: str | None = None):
+    """Decoded transcripts; the paths of unreadable ones are also stored as ``unreadable`` below ``out_folder``."""
+    scan = _scan(spark, folder)
+    sinks.write_parquet(unreadable_files(scan), f"{out_folder or sinks.fresh_folder(spark, 'scan')}/unreadable")
+    return scan
 
 
 def corpus_inventory(spark, folder):

@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from plenario.plans import dashboard, extraction
@@ -121,3 +122,69 @@ def test_extraction_from_a_corpus_folder_equals_the_stored_listing(spark, data_r
     from_table = extraction.mention_table(spark, folder)
     assert sorted(map(tuple, from_folder.select(from_table.columns).collect())) == \
         sorted(map(tuple, from_table.collect()))
+
+
+def test_ordered_parts_are_numbered_like_one_file(spark, scratch):
+    from plenario.sources import sinks
+    from plenario.sources.archive import read_mentions_csv
+
+    # Made-up values with line breaks, quotes and edge spaces, over parts of very different sizes.
+    values = [(i, f'a "{i}",\nb', " x ", None, "é", "", f"{i}\r\n") for i in range(300)]
+    rows = spark.createDataFrame(values, "session_date int, bill_id string, author string, status string, votes string, attendees string, source string")
+    ordered = sinks.mentions_csv_rows(rows.withColumn("row", F.pow("session_date", F.lit(2))).repartitionByRange(7, "row"), ["session_date"])
+    parts = sinks.write_csv_parts(ordered.repartitionByRange(9, F.pow("Data Sessão", F.lit(3))).sortWithinPartitions(F.col("Data Sessão")), f"{scratch}/parts")
+    assert len([name for name in os.listdir(parts) if name.startswith("part-")]) > 3
+    single = read_mentions_csv(spark, [sinks.write_single_csv(ordered, f"{scratch}/one", "mentions.csv")])
+    found = read_mentions_csv(spark, [f"{scratch}/missing", parts]).orderBy("row_no").collect()
+    assert [r.row_no for r in found] == list(range(300)) and found == single.orderBy("row_no").collect()
+
+
+def test_storage_that_joins_files_gets_no_copy(spark, scratch):
+    from plenario.sources import sinks
+
+    class Storage:
+        """Stands in for storage that joins files itself."""
+
+        def __init__(self, scheme):
+            self.scheme, self.joined, self.opened, self.head = scheme, [], [], b""
+
+        def getUri(self):
+            return self
+
+        def getScheme(self):
+            return self.scheme
+
+        def hasPathCapability(self, path, name):
+            return name == "fs.capability.paths.concat"
+
+        def create(self, path, overwrite):
+            return self
+
+        def write(self, data):
+            self.head += bytes(data)
+
+        def close(self):
+            pass
+
+        def open(self, path):
+            self.opened.append(path.getName())
+            raise InterruptedError
+
+        def concat(self, target, paths):
+            self.joined = [path.getName() for path in paths]
+
+    jvm = spark.sparkContext._jvm
+    parts = [jvm.org.apache.hadoop.fs.Path(f"/x/part-{i}") for i in range(3)]
+    storage = Storage("hdfs")
+    sinks.join_files(spark, storage, jvm, b"head", parts, "joined")
+    assert (storage.head, storage.joined, storage.opened) == (b"head", ["part-0", "part-1", "part-2"], [])
+    local = Storage("file")
+    with pytest.raises(InterruptedError):
+        sinks.join_files(spark, local, jvm, b"head", parts, "joined")
+    assert local.opened == ["part-0"] and not local.joined
+
+
+def test_scan_sets_unreadable_paths_apart(spark, data_root, scratch):
+    scan = extraction.transcript_scan(spark, os.path.join(data_root, "sf0.01"), scratch)
+    stored = {r.source for r in spark.read.parquet(f"{scratch}/unreadable").collect()}
+    assert stored and stored == {r.source for r in scan.where("not readable").collect()}
