@@ -48,7 +48,8 @@ class ExtractionRules:
     Defaults reproduce the extractor: bills and dates from 2024-2026, a
     5,000-character body-date search, a 1,000/2,000-character context, a
     500-character authorship window and a 200-character proximity window whose
-    match must start before position 150.
+    match must start before position 150. A bill's subject is looked for in the
+    500 characters from its reference on.
     """
 
     first_year: int = 2024
@@ -61,6 +62,7 @@ class ExtractionRules:
     cue_window: int = 500
     proximity_window: int = 200
     proximity_start_limit: int = 150
+    subject_window: int = 500
 
     def year_alternation(self) -> str:
         return "|".join(str(y) for y in range(self.first_year, self.last_year + 1))

@@ -69,3 +69,18 @@ def watch_url(rules: ExtractionRules) -> str:
 
 
 FILE_NAME_VIDEO_ID = r"video-([a-zA-Z0-9_-]{11})"
+
+# What a bill is about, up to the end of the clause; group 1 is the subject.
+BILL_SUBJECT = r"(?iuU)dispõe\s+sobre\s+([^.;]*)"
+
+# The chair gives someone the floor.
+FLOOR_GIVEN = r"(?iuU:com\s+a\s+palavra)"
+
+WEB_ADDRESS = r"(?iuU)https?://\S*"
+WORD = r"[\p{L}\p{M}]+"
+
+
+def loose_bill_reference(rules: ExtractionRules) -> str:
+    """From the nearest words for a bill to a bill number that begins at most 20 characters after them."""
+    words = f"(?<!{WORD_CHAR_CLASS})(?:projeto\\s+de\\s+lei|pl)(?!{WORD_CHAR_CLASS})"
+    return f"(?iuU){words}(?:(?!{words})[^0-9]){{0,20}}[0-9]+/{years(rules)}(?![0-9])"

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plenario.config import ExtractionRules
+from plenario.functions.patterns import FLOOR_GIVEN
 from plenario.functions.text import WORD_CHAR_CLASS
 
 NOT_AFTER_WORD = f"(?<!{WORD_CHAR_CLASS})"
@@ -31,11 +32,12 @@ def quoted(alias: Column) -> Column:
 
 
 def member_patterns(roster: DataFrame, rules: ExtractionRules = ExtractionRules()) -> DataFrame:
-    """One row with the array ``members``: (member_rank, member, listed, cue, near) in roster order.
+    """One row with the array ``members``: (member_rank, member, listed, cue, near, floor) in roster order.
 
     ``listed`` finds an alias as a whole word. ``cue`` finds an authorship phrase: 'autor' (which 'de autoria' and
     'autoriza' also contain), later 'vereador', later an alias as a whole word, all on one line. ``near`` finds
-    'vereador(a) <alias>' that starts before ``proximity_start_limit``. Null and empty aliases match nothing.
+    'vereador(a) <alias>' that starts before ``proximity_start_limit``. ``floor`` finds a text that begins by giving the member
+    the floor. Null and empty aliases match nothing.
     """
     spellings = F.array_distinct(F.filter("aliases", lambda a: a.isNotNull() & (a != "")))
     # Longest first, so that no alias is shadowed by its own beginning.
@@ -48,6 +50,7 @@ def member_patterns(roster: DataFrame, rules: ExtractionRules = ExtractionRules(
         F.concat(F.lit("(?iu)" + NOT_AFTER_WORD), any_alias, after).alias("listed"),
         F.concat(F.lit("(?iud)autor.*?vereador.*?" + NOT_AFTER_WORD), any_alias, after).alias("cue"),
         F.concat(F.lit(before_limit), any_alias, after).alias("near"),
+        F.concat(F.lit(rf"(?iuU)^{FLOOR_GIVEN},?\s+(?:[oa]\s+)?vereadora?\s+"), any_alias, after).alias("floor"),
     )
     return roster.where(F.size(spellings) > 0).agg(F.array_sort(F.collect_list(member)).alias("members"))
 
@@ -74,3 +77,8 @@ def author_by_proximity(window: Column) -> Column:
     """First member named as 'vereador(a) <alias>' near the start of ``window``; null if none."""
     hits = F.filter("members", lambda m: F.regexp_like(window, m["near"]))
     return F.when(F.lower(window).contains("vereador"), F.get(hits, 0)["member"])
+
+
+def given_floor(speech: Column) -> Column:
+    """First member who is given the floor at the start of ``speech``; null if none."""
+    return F.get(F.filter("members", lambda m: F.regexp_like(speech, m["floor"])), 0)["member"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenario.config import VOTES_NOT_AVAILABLE
+from plenario.operators.bills import canonical_bill
 from plenario.operators.cleaning import CLEAN_COLUMNS
 from plenario.operators.roster import roster_aliases
 from plenario.plans.dashboard import load_clean, load_dedup
@@ -15,26 +16,29 @@ from plenario.sources.archive import read_mentions_csv
 from plenario.sources.tables import read_roster, read_transcript_files
 from plenario.sources.transcripts import is_top_level_txt
 
-LEADING_ZEROS = r"^0+(?=[0-9]+/[0-9]+\z)"
 COMPARED = ["session_date", "author", "status", "attendees"]
 ARCHIVE_COLUMNS = ["source", "bill_id", "session_date", "author", "status", "votes", "attendees"]
 
 
-def canonical_spelling(clean: DataFrame, roster: DataFrame) -> DataFrame:
+def repaired_names(mentions: DataFrame, roster: DataFrame) -> DataFrame:
     """One spelling per member and bill: an author that equals an alias in any case becomes its member, and bill numbers
-    lose leading zeros. Members keep their names, so a second repair changes nothing.
+    lose leading zeros. Members keep their names, so a second repair changes nothing. ``is_member`` tells members from others.
     """
     members = roster.select(F.col("member").alias("author"), F.lit(True).alias("__exact"))
     aliases = roster_aliases(roster).groupBy(F.lower("alias").alias("__alias")).agg(
         F.min_by("member", F.struct("member_rank", "member")).alias("__member"))
-    named = clean.join(members, "author", "left").join(aliases, F.lower("author") == F.col("__alias"), "left")
-    named = named.withColumns({
+    named = mentions.join(members, "author", "left").join(aliases, F.lower("author") == F.col("__alias"), "left")
+    return named.withColumns({
         "is_member": F.col("__exact").isNotNull() | F.col("__member").isNotNull(),
         "author": F.when(F.col("__exact").isNotNull(), F.col("author")).otherwise(F.coalesce("__member", "author")),
-        "bill_id": F.regexp_replace("bill_id", LEADING_ZEROS, ""),
-    })
+        "bill_id": canonical_bill(),
+    }).drop("__exact", "__alias", "__member")
+
+
+def canonical_spelling(clean: DataFrame, roster: DataFrame) -> DataFrame:
+    """The clean table after ``repaired_names``."""
     at = CLEAN_COLUMNS.index("author") + 1
-    return named.select(*CLEAN_COLUMNS[:at], "is_member", *CLEAN_COLUMNS[at:])
+    return repaired_names(clean, roster).select(*CLEAN_COLUMNS[:at], "is_member", *CLEAN_COLUMNS[at:])
 
 
 def canonical_mentions(spark: SparkSession, folder: str) -> DataFrame:
