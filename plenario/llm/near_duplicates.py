@@ -66,6 +66,11 @@ def extremes(hashes: np.ndarray, offsets: np.ndarray, permutations: int) -> np.n
     return values.reshape(len(values), -1)
 
 
+def print_of(hashes: np.ndarray, offsets: np.ndarray, number: int) -> np.ndarray:
+    """A fingerprint of each text's set."""
+    return row_sums(mix(hashes + np.uint64(number)), offsets).view(np.int64)
+
+
 def signatures(docs: DataFrame, size: int) -> DataFrame:
     """Per document: its number of shingles, two fingerprints of the set and a hash per band."""
 
@@ -77,7 +82,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                 keys = np.zeros(len(banded), np.uint64)
                 for k in range(BAND_SIZE):
                     keys = mix(keys + banded[:, k])
-                prints = [row_sums(mix(hashes + np.uint64(k)), offsets).view(np.int64) for k in (1, 2)]
+                prints = [print_of(hashes, offsets, k) for k in (1, 2)]
                 bands = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * BANDS, keys.view(np.int64))
                 ids = batch.column(0).slice(texts.first, len(texts))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(offsets)), *map(pa.array, prints), bands], names)
@@ -88,7 +93,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Per document: its whole set as sorted 32-bit codes, and a sketch of one byte for each extreme."""
+    """Per document: its whole set as sorted hashes, and a sketch of one byte for each extreme."""
 
     def blobs(values: np.ndarray, ends: np.ndarray) -> pa.Array:
         return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values)])
@@ -97,14 +102,16 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             for texts in text_slices(batch.column(1)):
                 hashes, offsets = shingles(texts, size)
-                row = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(offsets))
-                codes = np.sort(row << np.uint64(32) | hashes >> np.uint64(32)).astype(np.uint32)
+                codes = hashes[np.lexsort((hashes, np.repeat(np.arange(len(texts)), np.diff(offsets))))]
                 sketch = np.ascontiguousarray(extremes(hashes, offsets, PERMUTATIONS) >> np.uint32(13)).astype(np.uint8)
                 ids = batch.column(0).slice(texts.first, len(texts))
-                columns = [ids, blobs(codes, offsets * 4), blobs(sketch, np.arange(len(texts) + 1) * sketch.shape[1])]
-                yield pa.RecordBatch.from_arrays(columns, ["class", "codes", "sketch"])
+                prints = [pa.array(print_of(hashes, offsets, k)) for k in (1, 2)]
+                columns = [ids, *prints, blobs(codes, offsets * 8), blobs(sketch, np.arange(len(texts) + 1) * sketch.shape[1])]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "print1", "print2", "codes", "sketch"])
 
-    return docs.select("key", "text").mapInArrow(run, f"class {docs.schema['key'].dataType.simpleString()}, codes binary, sketch binary")
+    kind = docs.schema["key"].dataType.simpleString()
+    sets = docs.select("key", "text").mapInArrow(run, f"key {kind}, print1 long, print2 long, codes binary, sketch binary")
+    return sets.select(F.struct(F.col("key").alias("smallest"), "print1", "print2").alias("class"), "codes", "sketch")
 
 
 def _linked(percent: int):
@@ -118,7 +125,7 @@ def _linked(percent: int):
 
     def compare(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(rows), -1)
-        codes = [np.frombuffer(x, np.uint32) for x in rows["codes"].to_pylist()]
+        codes = [np.frombuffer(x, np.uint64) for x in rows["codes"].to_pylist()]
         sizes = np.array([len(x) for x in codes])
         bands = np.array(rows["bands"].to_pylist(), np.int64)
         band, part, group = (rows[name].to_numpy() for name in ("band", "part", "group"))
@@ -166,14 +173,14 @@ def _linked(percent: int):
 
 
 def links(docs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of classes that are similar enough, found among those that share a band.
+    """Pairs of classes (smallest key, fingerprints) that are similar enough, found among those that share a band.
 
     A bucket of any size is cut into blocks that meet two by two, so no task holds a large bucket, and only links become rows.
     """
     members = classes.select("class", F.posexplode("bands").alias("band", "bucket"))
     buckets = members.groupBy("band", "bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = members.join(buckets, ["band", "bucket"]).checkpoint()
-    sets = shingle_sets(docs.join(members.select(F.col("class").alias("key")).distinct(), "key", "left_semi"), similarity.words)
+    sets = shingle_sets(docs.join(members.select(F.col("class.smallest").alias("key")).distinct(), "key", "left_semi"), similarity.words)
 
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     met = members.join(sets.dropDuplicates(["class"]).join(classes, "class"), "class")
@@ -197,18 +204,37 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), key:
     signed = signatures(docs, similarity.words).checkpoint()
     prints = ["print1", "print2", "n_shingles"]
     filled = signed.where("n_shingles > 0 and key is not null")
-    classes = filled.groupBy(*prints).agg(F.min("key").alias("class"))
-    signed_classes = filled.join(classes.select(F.col("class").alias("key")).distinct(), "key", "left_semi")
-    signed_classes = signed_classes.select(F.col("key").alias("class"), "bands").dropDuplicates(["class"])
-    components = connected_components(links(docs, signed_classes, similarity))
+    # A class is named by its smallest key, and by its fingerprint, as a key may stand in several classes.
+    smallest = filled.groupBy(*prints).agg(F.min("key").alias("smallest"))
+    classes = smallest.select(*prints, F.struct("smallest", "print1", "print2").alias("class"))
+    rows = filled.join(classes, prints)
+    members = rows.where("key = class.smallest").select("class", "bands").dropDuplicates(["class"])
+    own = rows.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("last")).where("a != last").select("key", "a")
+    joined = rows.join(own, "key").select("a", F.col("class").alias("b")).distinct()
+    components = connected_components(links(docs, members, similarity).unionByName(joined))
     named = classes.join(components, classes["class"] == components["node"], "left")
-    named = named.select(*prints, F.coalesce("component", "class").alias("component_id"))
+    named = named.select(*prints, F.coalesce("component.smallest", "class.smallest").alias("component_id"))
     found = signed.select("key", *prints).join(named, prints, "left")
-    component = F.when(F.col("key").isNull(), None).otherwise(F.coalesce("component_id", "key"))
+    found = found.select("key", "n_shingles", "component_id").checkpoint()
+    # A row without words shares the component of other rows with its key.
+    repeated = found.groupBy("key").agg(F.count("*").alias("rows"), F.min("component_id").alias("shared")).where("rows > 1")
+    found = found.join(repeated, "key", "left")
+    component = F.when(F.col("key").isNull(), None).otherwise(F.coalesce("component_id", "shared", "key"))
     found = found.select(F.col("key"), "n_shingles", component.alias("component_id"))
     return found.withColumn("kept", F.col("key").eqNullSafe(F.col("component_id"))).withColumnRenamed("key", key)
 
 
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents with all their columns, one of each component; of rows that repeat its key, one stays. Null keys stay."""
+    found = near_duplicates(docs, similarity, key, text).where(F.col(key).isNotNull())
+    found = found.groupBy(key).agg(F.count("*").alias("rows"), F.first("kept").alias("kept")).where("rows > 1 or not kept").checkpoint()
+    once = docs.join(found.select(key), key, "left_anti").select(*docs.columns)
+    repeated = found.where("kept").select(key)
+    if repeated.isEmpty():
+        return once
+    return once.unionByName(docs.join(repeated, key, "left_semi").select(*docs.columns).dropDuplicates([key]))
+
+
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Components of the stored documents that share at least 85 % of their shingles."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), Similarity(percent=85))

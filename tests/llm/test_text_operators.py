@@ -234,3 +234,12 @@ def test_odd_rows_keep_their_number(spark, odd):
 def test_checksums_of_packed_documents(spark, data_root):
     row = packing.packed_documents(spark, f"{data_root}/sf0.001").where("length = 1").first()
     assert row.ids_crc32 == zlib.crc32(bytes(4))
+
+
+def test_rows_that_repeat_a_key_pass_their_links_on(spark):
+    a, b = sentence(1, 200), sentence(2, 200)
+    docs = table(spark, [(1, a), (5, a), (5, b), (6, f"{b} more"), (7, ""), (8, None), (8, b), (9, sentence(3)), (9, sentence(3)), (None, a), (None, a)])
+    rows = near_duplicates.near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in rows) == [(0, 0), (0, 0), (1, 1), (5, 1), (5, 1), (6, 1), (7, 7), (8, 1), (8, 1), (9, 9), (9, 9)]
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 0, 1, 7, 9]
