@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plenario.llm.decontamination import find_benchmark
 from plenario.llm.line_chunks import drop_repeated_chunks
-from plenario.llm.near_duplicates import near_duplicates
+from plenario.llm.near_duplicates import drop_near_duplicates
 from plenario.llm.packing import pack
 from plenario.llm.repetition import keep_unrepetitive
 from plenario.llm.shared import shared_folder
@@ -32,7 +32,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
