@@ -1,7 +1,8 @@
 """A hierarchical Pitman-Yor language model over whole corpora.
 
 Every word is seated in the restaurant of its context, a hash class of the word before it. All context restaurants share one
-parent, whose customers are their tables; words that the parent has never seen share its probability of a new table. Tokens are
+parent, whose customers are their tables. A new table of the parent serves any known word or the unknown one alike, so the
+probabilities after a context add up to one, and texts of invented words score low. Tokens are
 dealt to partitions by word, so a partition holds all cells (context, word) of its words. Gibbs sweeps draw the number of
 tables of each cell given the rest; between passes only each context's totals are exchanged.
 """
@@ -162,8 +163,8 @@ class Cells:
 
     def _parent(self, tables: np.ndarray, shared: Restaurants, total: float) -> np.ndarray:
         customers = np.bincount(self.word, tables, len(self.word_counts))
-        new = shared.parent_strength + shared.parent_discount * shared.words
-        return np.where(customers > 0, customers - shared.parent_discount, new) / total
+        new = (shared.parent_strength + shared.parent_discount * shared.words) / (shared.words + 1)
+        return (np.maximum(customers - shared.parent_discount, 0) + new) / total
 
 
 def _cells(batches: Iterator[pa.RecordBatch]) -> Cells | None:
@@ -239,7 +240,7 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: s
             doc, cell = cells.doc[tokens], cells.cell[tokens]
             found = np.flatnonzero(np.bincount(doc))
             sums = [np.bincount(doc, values[cell])[found] for values in (count > 0, base, score)]
-            columns = zip((found, *sums), (np.int32, np.int32, np.float32, np.float32))
+            columns = zip((found, *sums), (np.int32, np.int32, np.float64, np.float64))
             lists = [pa.ListArray.from_arrays([0, len(found)], column.astype(kind)) for column, kind in columns]
             yield pa.RecordBatch.from_arrays([pa.array([number]), *lists], ["slice", "doc", "known", "base", "score"])
 
@@ -252,7 +253,7 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: s
         columns = [keys, lengths, pa.array(known_words.astype(np.int64)), pa.array(np.full(len(keys), known)), pa.array(base), pa.array(total)]
         return pa.Table.from_arrays(columns, ["key", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    parts = dealt.select("slice", "words", "tokens", "packed").mapInArrow(score, "slice long, doc array<int>, known array<int>, base array<float>, score array<float>")
+    parts = dealt.select("slice", "words", "tokens", "packed").mapInArrow(score, "slice long, doc array<int>, known array<int>, base array<double>, score array<double>")
     heads = dealt.where("packed is null").select("slice", "keys", "lengths")
     kind = docs.schema["key"].dataType.simpleString()
     scored = parts.unionByName(heads, allowMissingColumns=True).groupBy("slice").applyInArrow(
