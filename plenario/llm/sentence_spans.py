@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plenario.llm.shared import join_counted, shared_folder
 from plenario.llm.words import SPACE, Texts, mix, row_sums, span_hashes, spans, text_slices, word_spans
 
 ENDS = np.isin(np.arange(256), np.frombuffer(b".!?", np.uint8))
@@ -95,7 +96,8 @@ def remove_repeated_spans(docs: DataFrame, runs: Runs = Runs(), key: str = "doc_
 
     A removed sentence goes with the white space after it; a text that loses none stays byte for byte. A null text stays null.
     Rows with a null key keep their text and do not make others repeats. Rows that repeat both key and text are one document;
-    of rows that repeat only the key, each is a document of its own. Other columns are left out, whatever their names.
+    of rows that repeat only the key, each is a document of its own. A run that very many documents hold is dealt to several
+    tasks. An empty table gives no rows. Other columns are left out, whatever their names.
     """
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,11 +119,12 @@ def remove_repeated_spans(docs: DataFrame, runs: Runs = Runs(), key: str = "doc_
                     cleaned[row] = b"".join(kept).decode("utf-8", "replace")
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(cleaned, pa.string()), pa.array(np.diff(offsets)), pa.array(removed)], ["key", "text", "n_sentences", "n_removed"])
 
+    shared_folder(docs.sparkSession)
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     docs = docs.withColumn("version", F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")) % (1 << 31))
     found = _occurrences(docs, runs)
-    first = found.groupBy("run").agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("times")).where("times > 1")
-    repeats = found.join(first.drop("times"), "run").where("struct(key, place) != first")
+    first = found.groupBy("run").agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("times")).where("times > 1").checkpoint()
+    repeats = join_counted(found, first, "run").where("struct(key, place) != first")
     spans_of = F.collect_set(F.struct((F.col("place") % (1 << 32)).cast("int").alias("start"), "size"))
     repeats = repeats.groupBy("key", F.shiftright("place", 32).alias("version")).agg(spans_of.alias("spans"))
     kind = docs.schema["key"].dataType.simpleString()

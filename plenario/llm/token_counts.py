@@ -23,6 +23,8 @@ from plenario.llm.words import Texts, row_sums, span_hashes, text_slices
 MARK = "▁".encode()
 #: How far below the worst score an unknown character scores.
 UNKNOWN_PENALTY = 10.0
+#: Words of more bytes are counted one by one, in blocks of so many bytes.
+LONG, BLOCK = 1024, 1024
 
 
 def zipf_vocabulary(path: str) -> list[tuple[str, float]]:
@@ -76,9 +78,54 @@ class PieceCounter:
                 else:
                     self.size[state], self.score[state], self.link[state] = self.size[below], self.score[below], self.link[below]
 
+    def states(self, text: np.ndarray) -> np.ndarray:
+        """The automaton's state after each byte, found for all blocks of a text side by side.
+
+        A state depends on no more bytes than the longest entry has, so each block begins so many bytes early.
+        """
+        early = int(self.size.max())
+        at = np.arange(0, len(text), BLOCK)
+        state, begin = np.zeros(len(at), np.int64), np.maximum(at - early, 0)
+        found = np.zeros(len(text), np.int64)
+        for step in range(BLOCK + early):
+            here = np.flatnonzero(begin + step < len(text))
+            place = begin[here] + step
+            state[here] = self.follow[state[here], text[place]]
+            own = place >= at[here]
+            found[place[own]] = state[here[own]]
+        return found
+
+    def long_count(self, text: np.ndarray) -> int:
+        """As `counts`, for one long span: all entries in it are found first, then the best scores are added up in order."""
+        first = (text & 0xC0) != 0x80
+        width = np.arange(len(text)) + 1 - np.maximum.accumulate(np.where(first, np.arange(len(text)), 0))
+        alone, to, node = np.zeros(len(text), bool), np.arange(len(text)), self.states(text)
+        found = []
+        while len(to):
+            to, node = to[self.size[node] > 0], node[self.size[node] > 0]
+            alone[to[self.size[node] == width[to]]] = True
+            found.append((to, self.size[node], self.score[node], np.ones(len(to), np.int64)))
+            node = self.link[node]
+        to = np.flatnonzero(np.append(first[1:], True) & ~alone)
+        found.append((to, width[to], np.full(len(to), self.unknown), width[to]))
+        to, size, score, more = map(np.concatenate, zip(*found))
+        order = np.argsort(to, kind="stable")
+        best, pieces = [0.0] + [-np.inf] * len(text), [0] * (len(text) + 1)
+        for end, length, value, number in zip((to[order] + 1).tolist(), size[order].tolist(), score[order].tolist(), more[order].tolist()):
+            value += best[end - length]
+            if value > best[end]:
+                best[end], pieces[end] = value, pieces[end - length] + number
+        return pieces[-1]
+
     def counts(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Pieces in the best segmentation of each byte span. Of equal scores, the piece that starts first wins."""
         lengths = ends - starts
+        long = lengths > LONG
+        if long.any():
+            result = np.empty(len(starts), np.int64)
+            result[long] = [self.long_count(data[a:b]) for a, b in zip(starts[long], ends[long])]
+            result[~long] = self.counts(data, starts[~long], ends[~long])
+            return result
         order = np.argsort(-lengths, kind="stable")
         starts, lengths = starts[order], lengths[order]
         base = np.cumsum(lengths + 1) - lengths - 1
@@ -146,8 +193,8 @@ def load_counter(path: str) -> PieceCounter:
 def count_tokens(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its key and its number of tokens, 0 for a null or empty text.
 
-    `model` is a sentencepiece file that every executor can read. Repeated rows are counted once each, and other columns are
-    left out, whatever their names.
+    `model` is a sentencepiece file that every executor can read. Texts are counted whole, also long ones without spaces.
+    Repeated rows are counted once each, an empty table gives no rows, and other columns are left out, whatever their names.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
