@@ -23,9 +23,10 @@ KEEP_FROM = 0.3
 
 @dataclass(frozen=True)
 class Training:
-    """How the network is fitted. `documents` bounds the labelled texts of each class that the fit reads."""
+    """How the network is fitted. `documents` bounds the labelled texts of each class that the fit reads, `longest` their bytes."""
 
     documents: int = 1000
+    longest: int = 1_000_000
     filters: int = 16
     hidden: int = 16
     epochs: int = 5
@@ -156,21 +157,27 @@ def training_rows(labels: DataFrame, label: str, key: str, bound: int) -> DataFr
 def train_quality(docs: DataFrame, labels: DataFrame, training: Training = Training(), key: str = "doc_id", text: str = "text", label: str = "quality") -> ByteNetwork:
     """Fit the network on labelled documents; only their texts are inputs. Rows with a null key or label are left out.
 
-    The fit runs on the driver and reads at most `training.documents` whole texts of each class.
+    The fit runs on the driver and reads at most `training.documents` whole texts of each class, none of them longer than
+    `training.longest` bytes. Without labels of both classes there is nothing to tell apart: every text then gets the same score,
+    the share of label 1 with one text added to each class. Repeated rows weigh as often as they occur.
     """
     sample = training_rows(labels, label, key, training.documents)
-    rows = docs.select(key, F.col(text).cast("binary").alias("text")).join(F.broadcast(sample), key).select("text", "label", "weight").collect()
+    texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text")).where(F.octet_length("text") <= training.longest)
+    rows = texts.join(F.broadcast(sample.withColumnRenamed(key, "key")), "key").select("text", "label", "weight").collect()
     if len({row.label for row in rows}) < 2:
-        raise ValueError("the labelled documents must hold both classes")
+        network, ones = ByteNetwork(training), sum(row.label for row in rows)
+        network.weights["w2"][:] = 0
+        network.weights["b2"][:] = np.log((ones + 1) / (len(rows) - ones + 1))
+        return network
     weight = np.array([row.weight for row in rows])
-    return fit([bytes(row.text or b"") for row in rows], np.array([row.label for row in rows]), weight / weight.mean(), training)
+    return fit([bytes(row.text) for row in rows], np.array([row.label for row in rows]), weight / weight.mean(), training)
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its key and the probability that its quality label is 1.
 
-    A null text counts as empty and gets a score too. Repeated rows get equal scores, and other columns are left out,
-    whatever their names.
+    A null text counts as empty and gets a score too. Texts are scored whole, however long. Repeated rows get equal scores, an
+    empty table gives no rows, and other columns are left out, whatever their names.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -48,20 +48,21 @@ def write_captures(pages: DataFrame, path: str, captured_at: str, least_revisit_
     Of pages with equal payloads of at least `least_revisit_bytes`, the one with the largest key is a response and the others
     are revisits without payload that refer to it; rows that tie for the largest key are all responses. Shorter payloads are
     always written out. A null payload is empty; a null key or URL leaves its header or field out. Line ends within a URL
-    are percent-encoded.
+    are percent-encoded. Each row is a capture of its own, also where rows repeat each other: rows are told apart by their place
+    in `pages`, which should be a stored table. An empty table gives empty archives. Other columns are left out.
     """
     body = F.coalesce(F.col(payload).cast("string"), F.lit(""))
     link = F.replace(F.replace(F.col(url).cast("string"), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
-    rows = pages.select(F.col(key).alias("key"), link.alias("uri"), body.alias("body"), F.sha1(body.cast("binary")).alias("sha1"))
+    rows = pages.select(F.col(key).alias("key"), link.alias("uri"), body.alias("body"), F.sha1(body.cast("binary")).alias("sha1"), F.monotonically_increasing_id().alias("place"))
     rows = rows.withColumn("digest", base32_digest(F.col("sha1"))).drop("sha1")
     repeated = rows.where(F.octet_length("body") >= least_revisit_bytes).groupBy("digest")
-    repeated = repeated.agg(F.count("*").alias("copies"), F.max(F.struct("key", "uri")).alias("original")).where("copies > 1")
+    repeated = repeated.agg(F.count("*").alias("copies"), F.max(F.struct("key", "uri", "place")).alias("original")).where("copies > 1")
     rows = rows.join(repeated.drop("copies"), "digest", "left")
 
     revisit = (F.col("original.key") > F.col("key")) | (F.col("original.key").isNotNull() & F.col("key").isNull())
     revisit = F.coalesce(revisit, F.lit(False)) & (F.octet_length("body") >= least_revisit_bytes)
-    own = _record_id(F.col("key"), F.col("uri"), F.col("digest"))
-    rows = rows.withColumns({"revisit": revisit, "id": own, "original_id": _record_id(F.col("original.key").alias("key"), F.col("original.uri").alias("uri"), F.col("digest"))})
+    own = _record_id(F.col("key"), F.col("uri"), F.col("place"), F.col("digest"))
+    rows = rows.withColumns({"revisit": revisit, "id": own, "original_id": _record_id(*(F.col(f"original.{name}").alias(name) for name in ("key", "uri", "place")), F.col("digest"))})
     common = {"WARC_Date": captured_at, "WARC_Target_URI": F.col("uri")}
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "), F.octet_length("body").cast("string"), F.lit("\r\n\r\n"))
     response = _record(
