@@ -103,7 +103,9 @@ def drop_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text
     Other cases are as in `remove_repeated_chunks`.
     """
     cleaned = _cleaned(docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.struct("*").alias("row")))
-    left = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    # The row number keeps the optimizer from cleaning every text again, once per use, in a filter below.
+    left = cleaned.withColumn("place", F.monotonically_increasing_id())
+    left = left.where((F.col("place") >= 0) & ((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")))
     return left.select(*(F.col("text").alias(text) if name == text else F.col("row")[name].alias(name) for name in docs.columns))
 
 
