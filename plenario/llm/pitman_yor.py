@@ -1,48 +1,53 @@
 """A hierarchical Pitman-Yor language model over whole corpora.
 
-Every word is seated in the restaurant of its context, a hash class of the word before it. All context restaurants share one
-parent, whose customers are their tables. A new table of the parent serves any known word or the unknown one alike, so the
-probabilities after a context add up to one, and texts of invented words score low. Tokens are
-dealt to partitions by word, so a partition holds all cells (context, word) of its words. Gibbs sweeps draw the number of
-tables of each cell given the rest; between passes only each context's totals are exchanged.
+Every word is seated in the restaurant of the two words before it. Restaurants with the same last word share a parent, whose
+customers are their tables, and all parents share the root, whose customers are the parents' tables. A new table of the root
+serves any known word or the unknown one alike, so the probabilities after a context add up to one, and texts of invented
+words score low.
+
+Tokens are dealt to tasks by the word before them, so both kinds of context are whole in one task. Contexts of a very frequent
+word are dealt to several tasks, each with a parent of its own. Only the root is exchanged: one row per word and task that
+has it. No text, context or vocabulary is held in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from plenario.llm.shared import shared_folder
-from plenario.llm.words import Texts, row_sums, span_hashes, text_slices, word_spans
+from plenario.llm.words import Texts, mix, span_hashes, text_slices, word_spans
 
-CONTEXTS = 1 << 14
-END, START = np.uint64(1), 0
+START, END = np.uint64(0), np.uint64(1)
 #: Customers of a cell that are seated by the exact distribution; later ones arrive in growing groups.
 EXACT = 64
 SLICE = 4 << 20
+STRENGTH = 1.0
+#: Contexts of a word with fewer tokens stay together, as parents of little text would predict worse.
+WHOLE = 1 << 16
 
 
 @dataclass
-class Restaurants:
-    """What partitions share: customers and tables per context, and the parent's words, discounts and strengths."""
+class Root:
+    """Totals of the root restaurant: its words, its customers, and the learned tokens."""
 
-    customers: np.ndarray
-    tables: np.ndarray
     words: int
+    customers: int
+    tokens: int
     discount: float
-    parent_discount: float
-    strength: float = 1.0
-    parent_strength: float = 1.0
-    parent_customers: int = field(init=False)
 
-    def __post_init__(self) -> None:
-        self.parent_customers = int(self.tables.sum())
+    def chance(self, customers: np.ndarray) -> np.ndarray:
+        """Probability of words with so many customers; 0 stands for every unknown word together."""
+        new = (STRENGTH + self.discount * self.words) / (self.words + 1)
+        return (np.maximum(customers - self.discount, 0) + new) / (STRENGTH + self.customers)
 
 
 def log_arrangements(discount: float) -> np.ndarray:
@@ -77,131 +82,192 @@ def draw_tables(counts: np.ndarray, weight: np.ndarray, ways: np.ndarray, discou
     return tables
 
 
-def _deal(docs: DataFrame, partitions: int) -> DataFrame:
-    """Tokens of each slice of texts, packed by the partition of their words, and one row with the slice's documents."""
+def frequent_words(docs: DataFrame, partitions: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words with over an eighth of a task's even share of all tokens, and to how many tasks each is dealt.
 
-    def pack(texts: Texts, learn: np.ndarray, number: int) -> Iterator[tuple]:
+    Each slice of texts names the words that are frequent in it, so there are always fewer than 8 for each partition.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch.column(0), SLICE):
+                starts, ends, _ = word_spans(texts)
+                words, times = np.unique(span_hashes(texts.data, starts, ends, lower=True), return_counts=True)
+                total = len(starts) + len(texts)
+                words, times = np.append(words, START), np.append(times, len(texts))
+                often = times * 8 * partitions > total
+                sums = (np.append(words[often].view(np.int64), 0), np.append(times[often], 0), np.append(np.zeros(often.sum(), np.int64), total))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in sums], ["word", "times", "total"])
+
+    counts = docs.select("text").mapInArrow(run, "word long, times long, total long").groupBy("word").agg(F.sum("times").alias("times"), F.sum("total").alias("total"))
+    total = F.sum("total").over(Window.partitionBy())
+    counts = counts.select("word", F.ceil(F.col("times") / F.greatest(total / (8 * partitions), F.lit(WHOLE))).alias("shares"))
+    rows = counts.where("shares > 1").collect()
+    words, shares = np.array([r.word for r in rows], np.int64).view(np.uint64), np.array([r.shares for r in rows], np.uint64)
+    order = np.argsort(words)
+    return words[order], shares[order]
+
+
+def deal(docs: DataFrame, partitions: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """Tokens of each slice of texts, packed by the task of their contexts, and one row with the slice's documents."""
+
+    def tasks(names: np.ndarray, last: np.ndarray, before: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        shares = np.ones(len(names), np.uint64)
+        found = np.isin(names, frequent[0])
+        shares[found] = frequent[1][np.searchsorted(frequent[0], names[found])]
+        # First words have no other context, so their text chooses.
+        salt = np.where(last == 0, mix(doc.astype(np.uint64)), mix(names)[before]) % shares[last]
+        return (mix(names[last] + salt) % np.uint64(partitions)).astype(np.int32)
+
+    def pack(texts: Texts, learn: np.ndarray, number: int) -> tuple[list[tuple], np.ndarray]:
         starts, ends, offsets = word_spans(texts)
         hashes = np.insert(span_hashes(texts.data, starts, ends, lower=True), offsets[1:], END)
         offsets = offsets + np.arange(len(texts) + 1)
-        context = np.zeros(len(hashes), np.uint16)
-        context[1:] = hashes[:-1] >> np.uint64(50)
-        context[offsets[:-1]] = START
-        doc = np.repeat(np.arange(len(texts), dtype=np.uint32) * 2 + learn.astype(np.uint32), np.diff(offsets))
-        target = (hashes % np.uint64(partitions)).astype(np.int32)
-        order = np.lexsort((hashes, target))
-        hashes, context, doc = hashes[order], context[order], doc[order]
-        bounds = np.searchsorted(target[order], np.arange(partitions + 1))
+        names, word = np.unique(hashes, return_inverse=True)
+        names, word = np.insert(names, 0, START), (word + 1).astype(np.int32)
+        last = np.insert(word[:-1], 0, 0)
+        last[offsets[:-1]] = 0
+        before = np.insert(last[:-1], 0, 0)
+        before[offsets[:-1]] = 0
+        doc = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(offsets))
+        target = tasks(names, last, before, doc)
+        order = np.lexsort((word, before, last, target))
+        target, last, before, word, doc = (x[order] for x in (target, last, before, word, doc))
+        # A token that a text repeats after the same words is one entry.
+        new = np.concatenate(([True], np.logical_or.reduce([x[1:] != x[:-1] for x in (last, before, word, doc)])))
+        first = np.flatnonzero(new)
+        times = np.diff(np.append(first, len(new)))
+        target, last, before, word, doc = (x[first] for x in (target, last, before, word, doc))
+        doc = doc * 2 + learn[doc]
+        bounds = np.searchsorted(target, np.arange(partitions + 1))
+        rows = []
         for part in np.flatnonzero(np.diff(bounds)):
-            tokens = slice(bounds[part], bounds[part + 1])
-            first = np.flatnonzero(np.concatenate(([True], hashes[tokens][1:] != hashes[tokens][:-1])))
-            arrays = (hashes[tokens][first], np.diff(np.append(first, bounds[part + 1] - bounds[part])).astype(np.uint32), context[tokens], doc[tokens])
-            planes = b"".join(np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1).T).tobytes() for x in arrays)
-            yield int(part), number, len(first), len(doc[tokens]), pa.compress(planes, "zstd", asbytes=True)
+            own = slice(bounds[part], bounds[part + 1])
+            used, local = np.unique(np.concatenate((last[own], before[own], word[own])), return_inverse=True)
+            columns = np.concatenate((local, doc[own], times[own])).astype(np.uint32).view(np.uint8).reshape(5, -1, 4)
+            planes = np.ascontiguousarray(columns.transpose(0, 2, 1)).tobytes()
+            rows.append((int(part), number, len(used), len(doc[own]), pa.compress(names[used].tobytes() + planes, "zstd", asbytes=True)))
+        return rows, np.diff(offsets)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for texts in text_slices(batch.column(1), SLICE):
                 part = batch.slice(texts.first, len(texts))
-                rows = list(pack(texts, part.column(2).to_numpy(zero_copy_only=False), number))
+                rows, lengths = pack(texts, part.column(2).to_numpy(zero_copy_only=False), number)
                 rows.append((number % partitions, number, 0, 0, None))
-                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
-                _, _, offsets = word_spans(texts)
-                ends = np.zeros(len(rows) + 1, np.int32)
-                ends[-1] = len(texts)
-                lists = [pa.ListArray.from_arrays(ends, x) for x in (part.column(0), part.column(2), pa.array(np.diff(offsets) + 1))]
-                yield pa.RecordBatch.from_arrays(columns + lists, names)
+                columns = [pa.array(column, type_) for column, type_ in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
+                ends = pa.array([None] * (len(rows) - 1) + [0, len(texts)], pa.int32())
+                lists = [pa.ListArray.from_arrays(ends, x) for x in (part.column(0), pa.array(lengths))]
+                yield pa.RecordBatch.from_arrays(columns + lists, ["part", "slice", "words", "tokens", "packed", "keys", "lengths"])
                 number += 1
 
-    names = ["part", "slice", "words", "tokens", "packed", "keys", "learn", "lengths"]
     kind = docs.schema["key"].dataType.simpleString()
-    dealt = docs.mapInArrow(run, f"part int, slice long, words long, tokens long, packed binary, keys array<{kind}>, learn array<boolean>, lengths array<long>")
-    return dealt.repartitionById(partitions, "part")
+    return docs.select("key", "text", "learn").mapInArrow(run, f"part int, slice long, words long, tokens long, packed binary, keys array<{kind}>, lengths array<long>")
 
 
-class Cells:
-    """A partition's tokens: their word, context and document, and the cells of those to learn from."""
+class Seating:
+    """A task's tokens and its two levels of restaurants, as cells of a context and a word."""
 
     def __init__(self, rows: list[tuple[int, int, int, bytes]]):
-        parts = [self._unpack(*row[1:]) for row in rows]
+        names, parts = [], []
+        for _, words, tokens, packed in rows:
+            data = np.frombuffer(pa.decompress(packed, 8 * words + 20 * tokens, "zstd"), np.uint8)
+            names.append(data[: 8 * words].view(np.uint64))
+            parts.append(np.ascontiguousarray(data[8 * words :].reshape(5, 4, tokens).transpose(0, 2, 1)).view(np.uint32)[:, :, 0])
         self.slices = [row[0] for row in rows]
-        self.bounds = np.concatenate(([0], np.cumsum([len(p[2]) for p in parts], dtype=np.int64)))
-        names, which = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-        word = np.repeat(which.astype(np.int64), np.concatenate([p[1] for p in parts]))
-        context = np.concatenate([p[2] for p in parts])
-        doc = np.concatenate([p[3] for p in parts])
+        self.bounds = np.concatenate(([0], np.cumsum([row[2] for row in rows])))
+        starts = np.concatenate(([0], np.cumsum([row[1] for row in rows])))
+        self.names, which = np.unique(np.concatenate(names), return_inverse=True)
+        size = len(self.names)
+        last, before, word = (np.concatenate([which[part[k] + start] for part, start in zip(parts, starts)]) for k in range(3))
+        doc, self.times = (np.concatenate([part[k] for part in parts]) for k in (3, 4))
         self.doc, learn = doc >> 1, (doc & 1).astype(bool)
-        self.keys, self.cell = np.unique(word * CONTEXTS + context, return_inverse=True)
-        self.counts = np.bincount(self.cell[learn], minlength=len(self.keys))
-        self.word, self.context = self.keys // CONTEXTS, self.keys % CONTEXTS
-        self.word_counts = np.bincount(self.word, self.counts, len(names)).astype(np.int64)
-
-    @staticmethod
-    def _unpack(words: int, tokens: int, packed: bytes) -> list[np.ndarray]:
-        sizes = ((words, np.uint64), (words, np.uint32), (tokens, np.uint16), (tokens, np.uint32))
-        planes = np.frombuffer(pa.decompress(packed, sum(n * np.dtype(kind).itemsize for n, kind in sizes), "zstd"), np.uint8)
-        arrays, at = [], 0
-        for n, kind in sizes:
-            width = np.dtype(kind).itemsize
-            arrays.append(np.ascontiguousarray(planes[at : at + n * width].reshape(width, n).T).view(kind)[:, 0])
-            at += n * width
-        return arrays
-
-    def sweeps(self, shared: Restaurants, number: int, seed: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """After each Gibbs sweep: the tables of each cell, and each word's probability in the parent restaurant."""
-        random, ways = np.random.default_rng(seed), log_arrangements(shared.discount)
-        tables = np.minimum(self.counts, 1)
+        pairs, context = np.unique(last * size + before, return_inverse=True)
+        cells, self.cell = np.unique(context * size + word, return_inverse=True)
+        self.counts = np.bincount(self.cell[learn], self.times[learn], len(cells)).astype(np.int64)
+        self.context, self.word = cells // size, cells % size
+        upper, self.up = np.unique(pairs[self.context] // size * size + self.word, return_inverse=True)
+        self.upper_context, self.upper_word = upper // size, upper % size
+        self.tables = np.minimum(self.counts, 1)
+        self.customers = self._rise()
+        self.upper_tables = np.minimum(self.customers, 1)
+
+    def _rise(self) -> np.ndarray:
+        return np.bincount(self.up, self.tables, len(self.upper_word)).astype(np.int64)
+
+    def word_sums(self, values: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return np.bincount(word, values, len(self.names)).astype(np.int64)
+
+    def sweeps(self, number: int, root: Callable[[], np.ndarray], seed: tuple[int, ...]) -> Iterator[np.ndarray]:
+        """After each Gibbs sweep over both levels: the probability of each cell's word. `root` gives that of each word."""
+        random = np.random.default_rng(seed)
+        discount, upper_discount = _discount(self.counts), _discount(self.customers)
+        ways, upper_ways = log_arrangements(discount), log_arrangements(upper_discount)
         several = np.flatnonzero(self.counts > 1)
-        opening = shared.strength + shared.discount * shared.tables
-        total = shared.parent_strength + shared.parent_customers
         for _ in range(number):
-            parent = self._parent(tables, shared, total)
-            weight = opening[self.context[several]] * parent[self.word[several]]
-            tables[several] = draw_tables(self.counts[several], weight, ways, shared.discount, random)
-            yield tables, self._parent(tables, shared, total)
+            parent = self._chance(self.customers, self.upper_tables, self.upper_context, upper_discount, root()[self.upper_word])
+            opening = STRENGTH + discount * np.bincount(self.context, self.tables)
+            weight = opening[self.context[several]] * parent[self.up[several]]
+            self.tables[several] = draw_tables(self.counts[several], weight, ways, discount, random)
+            self.customers = self._rise()
+            self.upper_tables = np.minimum(self.upper_tables, self.customers)
+            opening = STRENGTH + upper_discount * np.bincount(self.upper_context, self.upper_tables)
+            shared = np.flatnonzero(self.customers > 1)
+            weight = opening[self.upper_context[shared]] * root()[self.upper_word[shared]]
+            self.upper_tables = np.minimum(self.customers, 1)
+            self.upper_tables[shared] = draw_tables(self.customers[shared], weight, upper_ways, upper_discount, random)
+            parent = self._chance(self.customers, self.upper_tables, self.upper_context, upper_discount, root()[self.upper_word])
+            yield self._chance(self.counts, self.tables, self.context, discount, parent[self.up])
 
-    def _parent(self, tables: np.ndarray, shared: Restaurants, total: float) -> np.ndarray:
-        customers = np.bincount(self.word, tables, len(self.word_counts))
-        new = (shared.parent_strength + shared.parent_discount * shared.words) / (shared.words + 1)
-        return (np.maximum(customers - shared.parent_discount, 0) + new) / total
+    @staticmethod
+    def _chance(customers: np.ndarray, tables: np.ndarray, context: np.ndarray, discount: float, parent: np.ndarray) -> np.ndarray:
+        total = STRENGTH + np.bincount(context, customers)
+        opening = (STRENGTH + discount * np.bincount(context, tables)) / total
+        return (customers - discount * tables) / total[context] + opening[context] * parent
 
 
-def _cells(batches: Iterator[pa.RecordBatch]) -> Cells | None:
-    rows = [row for batch in batches for row in zip(*(batch.column(k).to_pylist() for k in range(4))) if row[3] is not None]
-    return Cells(rows) if rows else None
+def _discount(counts: np.ndarray) -> float:
+    """The usual estimate from how many cells have one customer and how many have two."""
+    return discount_of(int((counts == 1).sum()), int((counts == 2).sum()))
 
 
-def _discount(once: int, twice: int) -> float:
-    """The usual estimate from how many kinds occur once and twice."""
+def discount_of(once: int, twice: int) -> float:
     return min(0.95, max(0.05, once / max(1, once + 2 * twice)))
 
 
-def _totals(dealt: DataFrame, shared: Restaurants | None, sweeps: int, seed: int) -> Restaurants:
-    """One pass over all cells. The first has no shared totals yet and seats each cell at one table."""
+def _packed(batch: pa.RecordBatch) -> list[tuple]:
+    rows = batch.filter(pc.is_valid(batch["packed"]))
+    return list(zip(*(rows[name].to_pylist() for name in ("slice", "words", "tokens", "packed"))))
+
+
+def root_words(dealt: DataFrame, sweeps: int, seed: int) -> DataFrame:
+    """Per word: its customers in the root after some sweeps, how often it was learned, and the tasks that have it.
+
+    Until these are known, each task takes its own parents' tables for the root's customers.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = _cells(batches)
-        if cells is None:
+        rows = [row for batch in batches for row in _packed(batch)]
+        if not rows:
             return
-        tables = np.minimum(cells.counts, 1)
-        if shared is not None:
-            for tables, _ in cells.sweeps(shared, sweeps, (seed, 0, TaskContext.get().partitionId())):
-                pass
-        customers = np.bincount(cells.context, cells.counts, CONTEXTS).astype(np.int64)
-        seated = np.bincount(cells.context, tables, CONTEXTS).astype(np.int64)
-        spread = np.bincount(cells.word, tables, len(cells.word_counts))
-        extra = [(cells.counts == 1).sum(), (cells.counts == 2).sum(), (spread == 1).sum(), (spread == 2).sum(), (cells.word_counts > 0).sum()]
-        index = np.arange(CONTEXTS + len(extra))
-        yield pa.RecordBatch.from_arrays([pa.array(index), pa.array(np.append(customers, extra)), pa.array(np.append(seated, np.zeros(len(extra), np.int64)))], ["at", "customers", "tables"])
-
-    sums = dealt.select("slice", "words", "tokens", "packed").mapInArrow(run, "at long, customers long, tables long")
-    rows = sums.groupBy("at").agg(F.sum("customers"), F.sum("tables")).collect()
-    totals = np.zeros((CONTEXTS + 5, 2), np.int64)
-    for at, customers, tables in rows:
-        totals[at] = customers, tables
-    one, two, alone, twice, words = totals[CONTEXTS:, 0].tolist()
-    return Restaurants(totals[:CONTEXTS, 0], totals[:CONTEXTS, 1], words, _discount(one, two), _discount(alone, twice))
+        part, seating = TaskContext.get().partitionId(), Seating(rows)
+
+        def local() -> np.ndarray:
+            customers = seating.word_sums(seating.upper_tables, seating.upper_word)
+            once, twice = int((customers == 1).sum()), int((customers == 2).sum())
+            return Root(int((customers > 0).sum()), int(customers.sum()), 0, discount_of(once, twice)).chance(customers)
+
+        for _ in seating.sweeps(sweeps, local, (seed, 0, part)):
+            pass
+        used = np.unique(seating.word)
+        columns = (np.full(len(used), part, np.int32), seating.names[used].view(np.int64), seating.word_sums(seating.upper_tables, seating.upper_word)[used],
+                   seating.word_sums(seating.counts, seating.word)[used])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["part", "word", "customers", "learned"])
+
+    found = dealt.select("slice", "words", "tokens", "packed").mapInArrow(run, "part int, word long, customers long, learned long")
+    words = found.groupBy("word").agg(F.sum("customers").alias("customers"), F.sum("learned").alias("learned"), F.collect_list("part").alias("parts"))
+    return words.where("learned > 0")
 
 
 def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", samples: int = 3, seed: int = 5) -> DataFrame:
@@ -210,55 +276,64 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: s
     The model learns from the rows where `learn` is true, a null counting as false, and scores every row. A token is a word,
     A-Z lower-cased, or the end of a text, so a null or empty text has one token. `score` is the log10 probability of the text,
     each token's probability averaged over `samples` Gibbs sweeps. `base_score` is that of single words with 0.1 added to each
-    count, unknown words being one more word. Repeated rows count and are scored once each, and other columns are left out,
-    whatever their names.
+    count, unknown words being one more word. Repeated rows count and are scored once each, an empty table gives no rows, and
+    other columns are left out, whatever their names. A text of any length is whole in one task while it is cut into words.
+    `docs` is read three times and should be stored.
     """
     spark = docs.sparkSession
     shared_folder(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    dealt = _deal(docs, partitions).checkpoint()
-    shared = _totals(dealt, None, 0, seed)
-    shared = _totals(dealt, shared, 2, seed)
-    known = int(shared.customers.sum())
+    dealt = deal(docs, partitions, frequent_words(docs, partitions))
+    words = root_words(dealt.where("packed is not null").repartitionById(partitions, "part"), 2, seed).checkpoint()
+    totals = words.agg(F.count("*"), F.sum("customers"), F.sum("learned"), F.count_if(F.col("customers") == 1), F.count_if(F.col("customers") == 2)).first()
+    root = Root(totals[0], totals[1] or 0, totals[2] or 0, discount_of(totals[3], totals[4]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = _cells(batches)
-        if cells is None:
+        rows, known = [], []
+        for batch in batches:
+            rows += _packed(batch)
+            shared = batch.filter(pc.is_valid(batch["word"]))
+            known.append([shared[name].to_numpy() for name in ("word", "customers", "learned")])
+            heads = batch.filter(pc.is_valid(batch["keys"]))
+            if len(heads):
+                empty = [pa.nulls(len(heads), pa.list_(kind)) for kind in (pa.int32(), pa.int64(), pa.float64(), pa.float64())]
+                yield pa.RecordBatch.from_arrays([heads["slice"], *empty, heads["keys"], heads["lengths"]], names)
+        if not rows:
             return
-        chance = np.zeros(len(cells.keys))
-        customers = shared.strength + shared.customers[cells.context]
-        opening = (shared.strength + shared.discount * shared.tables[cells.context]) / customers
-        for at, (tables, parent) in enumerate(cells.sweeps(shared, samples + 1, (seed, 1, TaskContext.get().partitionId()))):
-            if at:
-                chance += (cells.counts - shared.discount * tables) / customers + opening * parent[cells.word]
-        score = np.log10(chance / samples)
-        count = cells.word_counts[cells.word]
-        base = np.log10((count + 0.1) / (known + 0.1 * (shared.words + 1)))
-        for k, number in enumerate(cells.slices):
-            tokens = slice(cells.bounds[k], cells.bounds[k + 1])
-            doc, cell = cells.doc[tokens], cells.cell[tokens]
+        seating = Seating(rows)
+        word, *values = (np.concatenate(column) for column in zip(*known))
+        at = np.searchsorted(seating.names, word.view(np.uint64))
+        customers, learned = (np.zeros(len(seating.names), np.int64) for _ in range(2))
+        customers[at], learned[at] = values
+        base = np.log10((learned + 0.1) / (root.tokens + 0.1 * (root.words + 1)))
+        shared_chance, chance = root.chance(customers), np.zeros(len(seating.word))
+        for sweep, found in enumerate(seating.sweeps(samples + 1, lambda: shared_chance, (seed, 1, TaskContext.get().partitionId()))):
+            if sweep:
+                chance += found
+        cells = (learned[seating.word] > 0, base[seating.word], np.log10(chance / samples))
+        for k, number in enumerate(seating.slices):
+            own = slice(seating.bounds[k], seating.bounds[k + 1])
+            doc, cell, times = seating.doc[own], seating.cell[own], seating.times[own]
             found = np.flatnonzero(np.bincount(doc))
-            sums = [np.bincount(doc, values[cell])[found] for values in (count > 0, base, score)]
-            columns = zip((found, *sums), (np.int32, np.int32, np.float64, np.float64))
-            lists = [pa.ListArray.from_arrays([0, len(found)], column.astype(kind)) for column, kind in columns]
-            yield pa.RecordBatch.from_arrays([pa.array([number]), *lists], ["slice", "doc", "known", "base", "score"])
+            sums = [np.bincount(doc, values[cell] * times)[found] for values in cells]
+            lists = [pa.ListArray.from_arrays([0, len(found)], pa.array(column.astype(kind))) for column, kind in zip((found, *sums), (np.int32, np.int64, np.float64, np.float64))]
+            yield pa.RecordBatch.from_arrays([pa.array([number]), *lists, pa.nulls(1, key_list), pa.nulls(1, pa.list_(pa.int64()))], names)
 
     def gather(group: pa.Table) -> pa.Table:
-        heads = group.filter(pa.compute.is_valid(group["keys"]))
-        parts = group.filter(pa.compute.is_valid(group["doc"]))
-        keys, lengths = heads["keys"].combine_chunks().flatten(), heads["lengths"].combine_chunks().flatten()
+        heads, parts = group.filter(pc.is_valid(group["keys"])), group.filter(pc.is_valid(group["doc"]))
+        keys, lengths = (heads[name].combine_chunks().flatten() for name in ("keys", "lengths"))
         doc = parts["doc"].combine_chunks().flatten().to_numpy()
-        known_words, base, total = (np.bincount(doc, parts[name].combine_chunks().flatten().to_numpy(), len(keys)) for name in ("known", "base", "score"))
-        columns = [keys, lengths, pa.array(known_words.astype(np.int64)), pa.array(np.full(len(keys), known)), pa.array(base), pa.array(total)]
+        sums = [np.bincount(doc, parts[name].combine_chunks().flatten().to_numpy(), len(keys)) for name in ("known", "base", "score")]
+        columns = [keys, lengths, pa.array(sums[0].astype(np.int64)), pa.array(np.full(len(keys), root.tokens)), *map(pa.array, sums[1:])]
         return pa.Table.from_arrays(columns, ["key", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    parts = dealt.select("slice", "words", "tokens", "packed").mapInArrow(score, "slice long, doc array<int>, known array<int>, base array<double>, score array<double>")
-    heads = dealt.where("packed is null").select("slice", "keys", "lengths")
-    kind = docs.schema["key"].dataType.simpleString()
-    scored = parts.unionByName(heads, allowMissingColumns=True).groupBy("slice").applyInArrow(
-        gather, f"key {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    )
+    names = ["slice", "doc", "known", "base", "score", "keys", "lengths"]
+    kind, key_list = docs.schema["key"].dataType.simpleString(), pa.list_(to_arrow_type(docs.schema["key"].dataType))
+    shared = words.select(F.explode("parts").alias("part"), "word", "customers", "learned")
+    together = dealt.unionByName(shared, allowMissingColumns=True).repartitionById(partitions, "part")
+    parts = together.mapInArrow(score, f"slice long, doc array<int>, known array<long>, base array<double>, score array<double>, keys array<{kind}>, lengths array<long>")
+    scored = parts.groupBy("slice").applyInArrow(gather, f"key {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumnRenamed("key", key)
 
 
