@@ -23,16 +23,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from plenario.llm.shared import shared_folder
 from plenario.llm.words import Texts, mix, span_hashes, text_slices, word_spans
 
 START, END = np.uint64(0), np.uint64(1)
 #: Customers of a cell that are seated by the exact distribution; later ones arrive in growing groups.
 EXACT = 64
-SLICE = 4 << 20
+#: Bytes of text that are cut into words at a time, and tokens that are dealt at a time.
+SLICE, DEALT = 1 << 20, 1 << 20
 STRENGTH = 1.0
 #: Contexts of a word with fewer tokens stay together, as parents of little text would predict worse.
 WHOLE = 1 << 16
+#: Of each of the two words of a context, 40 bits of its hash tell contexts apart within a task.
+CONTEXT_BYTES = 5
 
 
 @dataclass
@@ -108,6 +110,23 @@ def frequent_words(docs: DataFrame, partitions: int) -> tuple[np.ndarray, np.nda
     return words[order], shares[order]
 
 
+def _planes(hashes: np.ndarray, width: int = 8) -> np.ndarray:
+    """The highest `width` bytes of sorted hashes, each place's bytes side by side, which compress better."""
+    return hashes.view(np.uint8).reshape(-1, 8)[:, 8 - width :].T
+
+
+def _hashes(planes: np.ndarray, width: int = 8) -> np.ndarray:
+    hashes = np.zeros((len(planes) // width, 8), np.uint8)
+    hashes[:, 8 - width :] = planes.reshape(width, -1).T
+    return hashes.view(np.uint64)[:, 0]
+
+
+def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words and ends, and how many each text has."""
+    starts, ends, offsets = word_spans(texts)
+    return np.insert(span_hashes(texts.data, starts, ends, lower=True), offsets[1:], END), np.diff(offsets) + 1
+
+
 def deal(docs: DataFrame, partitions: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """Tokens of each slice of texts, packed by the task of their contexts, and one row with the slice's documents."""
 
@@ -119,17 +138,15 @@ def deal(docs: DataFrame, partitions: int, frequent: tuple[np.ndarray, np.ndarra
         salt = np.where(last == 0, mix(doc.astype(np.uint64)), mix(names)[before]) % shares[last]
         return (mix(names[last] + salt) % np.uint64(partitions)).astype(np.int32)
 
-    def pack(texts: Texts, learn: np.ndarray, number: int) -> tuple[list[tuple], np.ndarray]:
-        starts, ends, offsets = word_spans(texts)
-        hashes = np.insert(span_hashes(texts.data, starts, ends, lower=True), offsets[1:], END)
-        offsets = offsets + np.arange(len(texts) + 1)
+    def pack(hashes: np.ndarray, lengths: np.ndarray, learn: np.ndarray, number: int) -> list[tuple]:
+        offsets = np.concatenate(([0], np.cumsum(lengths)))
         names, word = np.unique(hashes, return_inverse=True)
         names, word = np.insert(names, 0, START), (word + 1).astype(np.int32)
         last = np.insert(word[:-1], 0, 0)
         last[offsets[:-1]] = 0
         before = np.insert(last[:-1], 0, 0)
         before[offsets[:-1]] = 0
-        doc = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(offsets))
+        doc = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         target = tasks(names, last, before, doc)
         order = np.lexsort((word, before, last, target))
         target, last, before, word, doc = (x[order] for x in (target, last, before, word, doc))
@@ -143,51 +160,66 @@ def deal(docs: DataFrame, partitions: int, frequent: tuple[np.ndarray, np.ndarra
         rows = []
         for part in np.flatnonzero(np.diff(bounds)):
             own = slice(bounds[part], bounds[part + 1])
-            used, local = np.unique(np.concatenate((last[own], before[own], word[own])), return_inverse=True)
-            columns = np.concatenate((local, doc[own], times[own])).astype(np.uint32).view(np.uint8).reshape(5, -1, 4)
-            planes = np.ascontiguousarray(columns.transpose(0, 2, 1)).tobytes()
-            rows.append((int(part), number, len(used), len(doc[own]), pa.compress(names[used].tobytes() + planes, "zstd", asbytes=True)))
-        return rows, np.diff(offsets)
+            contexts, pair = np.unique(np.concatenate((last[own], before[own])), return_inverse=True)
+            words, local = np.unique(word[own], return_inverse=True)
+            columns = np.concatenate((pair, local, doc[own], times[own])).astype(np.uint32).view(np.uint8).reshape(5, -1, 4)
+            planes = (_planes(names[contexts], CONTEXT_BYTES), _planes(names[words]), columns.transpose(0, 2, 1))
+            packed = pa.compress(b"".join(np.ascontiguousarray(x).tobytes() for x in planes), "zstd", asbytes=True)
+            rows.append((int(part), number, len(contexts), len(words), len(doc[own]), packed))
+        return rows
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
+            first, held = 0, []
             for texts in text_slices(batch.column(1), SLICE):
-                part = batch.slice(texts.first, len(texts))
-                rows, lengths = pack(texts, part.column(2).to_numpy(zero_copy_only=False), number)
-                rows.append((number % partitions, number, 0, 0, None))
-                columns = [pa.array(column, type_) for column, type_ in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
-                ends = pa.array([None] * (len(rows) - 1) + [0, len(texts)], pa.int32())
+                held.append(tokens(texts))
+                end = texts.first + len(texts)
+                if end < len(batch) and sum(len(x) for x, _ in held) < DEALT:
+                    continue
+                part, (hashes, lengths) = batch.slice(first, end - first), map(np.concatenate, zip(*held))
+                first, held = end, []
+                rows = pack(hashes, lengths, part.column(2).to_numpy(zero_copy_only=False), number)
+                rows.append((number % partitions, number, 0, 0, 0, None))
+                columns = [pa.array(column, type_) for column, type_ in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
+                ends = pa.array([None] * (len(rows) - 1) + [0, len(lengths)], pa.int32())
                 lists = [pa.ListArray.from_arrays(ends, x) for x in (part.column(0), pa.array(lengths))]
-                yield pa.RecordBatch.from_arrays(columns + lists, ["part", "slice", "words", "tokens", "packed", "keys", "lengths"])
+                yield pa.RecordBatch.from_arrays(columns + lists, ["part", "slice", "contexts", "words", "tokens", "packed", "keys", "lengths"])
                 number += 1
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.select("key", "text", "learn").mapInArrow(run, f"part int, slice long, words long, tokens long, packed binary, keys array<{kind}>, lengths array<long>")
+    return docs.select("key", "text", "learn").mapInArrow(run, f"part int, slice long, contexts long, words long, tokens long, packed binary, keys array<{kind}>, lengths array<long>")
 
 
 class Seating:
     """A task's tokens and its two levels of restaurants, as cells of a context and a word."""
 
-    def __init__(self, rows: list[tuple[int, int, int, bytes]]):
-        names, parts = [], []
-        for _, words, tokens, packed in rows:
-            data = np.frombuffer(pa.decompress(packed, 8 * words + 20 * tokens, "zstd"), np.uint8)
-            names.append(data[: 8 * words].view(np.uint64))
-            parts.append(np.ascontiguousarray(data[8 * words :].reshape(5, 4, tokens).transpose(0, 2, 1)).view(np.uint32)[:, :, 0])
+    def __init__(self, rows: list[tuple[int, int, int, int, bytes]]):
+        contexts, words, parts = [], [], []
+        for _, n_contexts, n_words, tokens, packed in rows:
+            cuts = np.cumsum([CONTEXT_BYTES * n_contexts, 8 * n_words, 20 * tokens])
+            data = np.frombuffer(pa.decompress(packed, cuts[-1], "zstd"), np.uint8)
+            contexts.append(_hashes(data[: cuts[0]], CONTEXT_BYTES))
+            words.append(_hashes(data[cuts[0] : cuts[1]]))
+            parts.append(np.ascontiguousarray(data[cuts[1] :].reshape(5, 4, tokens).transpose(0, 2, 1)).view(np.uint32)[:, :, 0])
         self.slices = [row[0] for row in rows]
-        self.bounds = np.concatenate(([0], np.cumsum([row[2] for row in rows])))
-        starts = np.concatenate(([0], np.cumsum([row[1] for row in rows])))
-        self.names, which = np.unique(np.concatenate(names), return_inverse=True)
-        size = len(self.names)
-        last, before, word = (np.concatenate([which[part[k] + start] for part, start in zip(parts, starts)]) for k in range(3))
+        self.bounds = np.concatenate(([0], np.cumsum([row[3] for row in rows])))
+
+        def merged(names: list[np.ndarray], columns: tuple[int, ...]) -> list[np.ndarray]:
+            starts = np.concatenate(([0], np.cumsum([len(x) for x in names])))
+            found, which = np.unique(np.concatenate(names), return_inverse=True)
+            return [found, *(np.concatenate([which[part[k] + start] for part, start in zip(parts, starts)]) for k in columns)]
+
+        known, last, before = merged(contexts, (0, 1))
+        self.names, word = merged(words, (2,))
+        size, span = len(self.names), len(known)
         doc, self.times = (np.concatenate([part[k] for part in parts]) for k in (3, 4))
         self.doc, learn = doc >> 1, (doc & 1).astype(bool)
-        pairs, context = np.unique(last * size + before, return_inverse=True)
+        pairs, context = np.unique(last * span + before, return_inverse=True)
         cells, self.cell = np.unique(context * size + word, return_inverse=True)
         self.counts = np.bincount(self.cell[learn], self.times[learn], len(cells)).astype(np.int64)
         self.context, self.word = cells // size, cells % size
-        upper, self.up = np.unique(pairs[self.context] // size * size + self.word, return_inverse=True)
+        upper, self.up = np.unique(pairs[self.context] // span * size + self.word, return_inverse=True)
         self.upper_context, self.upper_word = upper // size, upper % size
         self.tables = np.minimum(self.counts, 1)
         self.customers = self._rise()
@@ -236,9 +268,9 @@ def discount_of(once: int, twice: int) -> float:
     return min(0.95, max(0.05, once / max(1, once + 2 * twice)))
 
 
-def _packed(batch: pa.RecordBatch) -> list[tuple]:
-    rows = batch.filter(pc.is_valid(batch["packed"]))
-    return list(zip(*(rows[name].to_pylist() for name in ("slice", "words", "tokens", "packed"))))
+def _packed(group: pa.Table) -> list[tuple]:
+    rows = group.filter(pc.is_valid(group["packed"])).sort_by("slice")
+    return list(zip(*(rows[name].to_pylist() for name in ("slice", "contexts", "words", "tokens", "packed"))))
 
 
 def root_words(dealt: DataFrame, sweeps: int, seed: int) -> DataFrame:
@@ -247,11 +279,14 @@ def root_words(dealt: DataFrame, sweeps: int, seed: int) -> DataFrame:
     Until these are known, each task takes its own parents' tables for the root's customers.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for batch in batches for row in _packed(batch)]
+    names = ["part", "word", "customers", "learned"]
+    schema = "part int, word long, customers long, learned long"
+
+    def run(group: pa.Table) -> pa.Table:
+        rows, part = _packed(group), group["part"][0].as_py()
         if not rows:
-            return
-        part, seating = TaskContext.get().partitionId(), Seating(rows)
+            return pa.table({name: pa.array([], pa.int32() if name == "part" else pa.int64()) for name in names})
+        seating = Seating(rows)
 
         def local() -> np.ndarray:
             customers = seating.word_sums(seating.upper_tables, seating.upper_word)
@@ -263,10 +298,10 @@ def root_words(dealt: DataFrame, sweeps: int, seed: int) -> DataFrame:
         used = np.unique(seating.word)
         columns = (np.full(len(used), part, np.int32), seating.names[used].view(np.int64), seating.word_sums(seating.upper_tables, seating.upper_word)[used],
                    seating.word_sums(seating.counts, seating.word)[used])
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["part", "word", "customers", "learned"])
+        return pa.Table.from_arrays([pa.array(x) for x in columns], names)
 
-    found = dealt.select("slice", "words", "tokens", "packed").mapInArrow(run, "part int, word long, customers long, learned long")
-    words = found.groupBy("word").agg(F.sum("customers").alias("customers"), F.sum("learned").alias("learned"), F.collect_list("part").alias("parts"))
+    words = dealt.groupBy("part").applyInArrow(run, schema).groupBy("word")
+    words = words.agg(F.sum("customers").alias("customers"), F.sum("learned").alias("learned"), F.collect_list("part").alias("parts"))
     return words.where("learned > 0")
 
 
@@ -281,34 +316,38 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: s
     `docs` is read three times and should be stored.
     """
     spark = docs.sparkSession
-    shared_folder(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     dealt = deal(docs, partitions, frequent_words(docs, partitions))
-    words = root_words(dealt.where("packed is not null").repartitionById(partitions, "part"), 2, seed).checkpoint()
-    totals = words.agg(F.count("*"), F.sum("customers"), F.sum("learned"), F.count_if(F.col("customers") == 1), F.count_if(F.col("customers") == 2)).first()
-    root = Root(totals[0], totals[1] or 0, totals[2] or 0, discount_of(totals[3], totals[4]))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, known = [], []
-        for batch in batches:
-            rows += _packed(batch)
-            shared = batch.filter(pc.is_valid(batch["word"]))
-            known.append([shared[name].to_numpy() for name in ("word", "customers", "learned")])
-            heads = batch.filter(pc.is_valid(batch["keys"]))
-            if len(heads):
-                empty = [pa.nulls(len(heads), pa.list_(kind)) for kind in (pa.int32(), pa.int64(), pa.float64(), pa.float64())]
-                yield pa.RecordBatch.from_arrays([heads["slice"], *empty, heads["keys"], heads["lengths"]], names)
-        if not rows:
-            return
+    words = root_words(dealt, 2, seed)
+    totals = words.agg(
+        F.sum("customers").alias("customers"), F.sum("learned").alias("learned"), F.count("*").alias("words"),
+        F.count_if(F.col("customers") == 1).alias("once"), F.count_if(F.col("customers") == 2).alias("twice"),
+    )
+    totals = totals.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(partitions - 1))))
+    shared = words.select(F.explode("parts").alias("part"), "word", "customers", "learned").unionByName(totals, allowMissingColumns=True)
+
+    def score(group: pa.Table, shared: pa.Table) -> pa.Table:
+        heads = group.filter(pc.is_valid(group["keys"]))
+        empty = [pa.nulls(len(heads), kind) for kind in (pa.int64(), *map(pa.list_, (pa.int32(), pa.int64(), pa.float64(), pa.float64())))]
+        total = shared.filter(pc.is_valid(shared["words"])).to_pylist()[0]
+        root = Root(total["words"], total["customers"] or 0, total["learned"] or 0, discount_of(total["once"], total["twice"]))
+        empty[0] = pa.array(np.full(len(heads), root.tokens))
+        found = [pa.Table.from_arrays([heads["slice"], *empty, heads["keys"], heads["lengths"]], names)]
+        rows = _packed(group)
+        if rows:
+            found.append(pa.Table.from_batches(sums(rows, shared.filter(pc.is_valid(shared["word"])), root, group["part"][0].as_py())))
+        return pa.concat_tables(found)
+
+    def sums(rows: list[tuple], shared: pa.Table, root: Root, part: int) -> Iterator[pa.RecordBatch]:
         seating = Seating(rows)
-        word, *values = (np.concatenate(column) for column in zip(*known))
+        word, *values = (shared[name].to_numpy() for name in ("word", "customers", "learned"))
         at = np.searchsorted(seating.names, word.view(np.uint64))
         customers, learned = (np.zeros(len(seating.names), np.int64) for _ in range(2))
         customers[at], learned[at] = values
         base = np.log10((learned + 0.1) / (root.tokens + 0.1 * (root.words + 1)))
         shared_chance, chance = root.chance(customers), np.zeros(len(seating.word))
-        for sweep, found in enumerate(seating.sweeps(samples + 1, lambda: shared_chance, (seed, 1, TaskContext.get().partitionId()))):
+        for sweep, found in enumerate(seating.sweeps(samples + 1, lambda: shared_chance, (seed, 1, part))):
             if sweep:
                 chance += found
         cells = (learned[seating.word] > 0, base[seating.word], np.log10(chance / samples))
@@ -316,23 +355,22 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: s
             own = slice(seating.bounds[k], seating.bounds[k + 1])
             doc, cell, times = seating.doc[own], seating.cell[own], seating.times[own]
             found = np.flatnonzero(np.bincount(doc))
-            sums = [np.bincount(doc, values[cell] * times)[found] for values in cells]
-            lists = [pa.ListArray.from_arrays([0, len(found)], pa.array(column.astype(kind))) for column, kind in zip((found, *sums), (np.int32, np.int64, np.float64, np.float64))]
-            yield pa.RecordBatch.from_arrays([pa.array([number]), *lists, pa.nulls(1, key_list), pa.nulls(1, pa.list_(pa.int64()))], names)
+            columns = (found, *(np.bincount(doc, values[cell] * times)[found] for values in cells))
+            lists = [pa.ListArray.from_arrays([0, len(found)], pa.array(column.astype(kind))) for column, kind in zip(columns, (np.int32, np.int64, np.float64, np.float64))]
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.nulls(1, pa.int64()), *lists, pa.nulls(1, key_list), pa.nulls(1, pa.list_(pa.int64()))], names)
 
     def gather(group: pa.Table) -> pa.Table:
         heads, parts = group.filter(pc.is_valid(group["keys"])), group.filter(pc.is_valid(group["doc"]))
         keys, lengths = (heads[name].combine_chunks().flatten() for name in ("keys", "lengths"))
         doc = parts["doc"].combine_chunks().flatten().to_numpy()
-        sums = [np.bincount(doc, parts[name].combine_chunks().flatten().to_numpy(), len(keys)) for name in ("known", "base", "score")]
-        columns = [keys, lengths, pa.array(sums[0].astype(np.int64)), pa.array(np.full(len(keys), root.tokens)), *map(pa.array, sums[1:])]
+        totals = [np.bincount(doc, parts[name].combine_chunks().flatten().to_numpy(), len(keys)) for name in ("known", "base", "score")]
+        columns = [keys, lengths, pa.array(totals[0].astype(np.int64)), pa.array(np.full(len(keys), heads["train"][0].as_py())), *map(pa.array, totals[1:])]
         return pa.Table.from_arrays(columns, ["key", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    names = ["slice", "doc", "known", "base", "score", "keys", "lengths"]
+    names = ["slice", "train", "doc", "known", "base", "score", "keys", "lengths"]
     kind, key_list = docs.schema["key"].dataType.simpleString(), pa.list_(to_arrow_type(docs.schema["key"].dataType))
-    shared = words.select(F.explode("parts").alias("part"), "word", "customers", "learned")
-    together = dealt.unionByName(shared, allowMissingColumns=True).repartitionById(partitions, "part")
-    parts = together.mapInArrow(score, f"slice long, doc array<int>, known array<long>, base array<double>, score array<double>, keys array<{kind}>, lengths array<long>")
+    schema = f"slice long, train long, doc array<int>, known array<long>, base array<double>, score array<double>, keys array<{kind}>, lengths array<long>"
+    parts = dealt.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(score, schema)
     scored = parts.groupBy("slice").applyInArrow(gather, f"key {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumnRenamed("key", key)
 
