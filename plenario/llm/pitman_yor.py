@@ -69,8 +69,8 @@ def draw_tables(counts: np.ndarray, weight: np.ndarray, ways: np.ndarray, discou
     order = np.argsort(np.minimum(counts, EXACT), kind="stable")
     bounds = np.searchsorted(np.minimum(counts, EXACT)[order], np.arange(2, EXACT + 2))
     for c, (start, end) in enumerate(zip(bounds[:-1], bounds[1:]), 2):
-        for block in range(start, end, 50_000):
-            cells = order[block : min(end, block + 50_000)]
+        for block in range(start, end, 5_000):
+            cells = order[block : min(end, block + 5_000)]
             chance = np.log(weight[cells])[:, None] * np.arange(1, c + 1) + ways[c, 1 : c + 1]
             chance = np.cumsum(np.exp(chance - chance.max(1, keepdims=True)), axis=1)
             tables[cells] = 1 + (chance < random.random((len(cells), 1)) * chance[:, -1:]).sum(1)
@@ -214,9 +214,13 @@ class Seating:
         self.names, word = merged(words, (2,))
         size, span = len(self.names), len(known)
         doc, self.times = (np.concatenate([part[k] for part in parts]) for k in (3, 4))
+        parts.clear()
         self.doc, learn = doc >> 1, (doc & 1).astype(bool)
         pairs, context = np.unique(last * span + before, return_inverse=True)
+        del last, before
         cells, self.cell = np.unique(context * size + word, return_inverse=True)
+        self.cell = self.cell.astype(np.int32)
+        del context, word
         self.counts = np.bincount(self.cell[learn], self.times[learn], len(cells)).astype(np.int64)
         self.context, self.word = cells // size, cells % size
         upper, self.up = np.unique(pairs[self.context] // span * size + self.word, return_inverse=True)
@@ -320,8 +324,9 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: s
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     dealt = deal(docs, partitions, frequent_words(docs, partitions))
     words = root_words(dealt, 2, seed)
+    # The totals read every column of `words`, so that Spark seats the tokens once for both uses.
     totals = words.agg(
-        F.sum("customers").alias("customers"), F.sum("learned").alias("learned"), F.count("*").alias("words"),
+        F.sum("customers").alias("customers"), F.sum("learned").alias("learned"), F.count_if(F.size("parts") > 0).alias("words"),
         F.count_if(F.col("customers") == 1).alias("once"), F.count_if(F.col("customers") == 2).alias("twice"),
     )
     totals = totals.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(partitions - 1))))
