@@ -31,3 +31,17 @@ def test_invented_words_score_far_below_real_texts(spark, data_root):
     score = {r.doc_id: r.score / r.n_tokens for r in rows}
     real = sorted(value for key, value in score.items() if key >= 0)
     assert max(score[-1], score[-2]) < real[len(real) // 2] - 1
+
+
+def test_a_frequent_word_is_dealt_to_several_tasks(spark, monkeypatch):
+    pick = random.Random(8)
+    docs = table(spark, [(i, " ".join(word for _ in range(40) for word in ("the", pick.choice("abcdefgh")))) for i in range(200)])
+    learn = docs.doc_id % 4 != 0
+    whole = {r.doc_id: r for r in pitman_yor.score_documents(docs, learn).collect()}
+    monkeypatch.setattr(pitman_yor, "WHOLE", 500)
+    words, shares = pitman_yor.frequent_words(docs.select("text"), 8)
+    assert len(words) and shares.max() > 4
+    for r in pitman_yor.score_documents(docs, learn).collect():
+        other = whole[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (81, 81, 150 * 81) == (other.n_tokens, other.n_known, other.train_tokens)
+        assert math.isclose(r.base_score, other.base_score, rel_tol=1e-12) and abs(r.score - other.score) < 0.15 * abs(other.score)
