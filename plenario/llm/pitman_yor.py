@@ -317,7 +317,7 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: s
     each token's probability averaged over `samples` Gibbs sweeps. `base_score` is that of single words with 0.1 added to each
     count, unknown words being one more word. Repeated rows count and are scored once each, an empty table gives no rows, and
     other columns are left out, whatever their names. A text of any length is whole in one task while it is cut into words.
-    `docs` is read three times and should be stored.
+    `docs` is read twice and should be stored, as both reads must give the same rows.
     """
     spark = docs.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
