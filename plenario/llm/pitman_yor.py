@@ -6,8 +6,9 @@ serves any known word or the unknown one alike, so the probabilities after a con
 words score low.
 
 Tokens are dealt to tasks by the word before them, so both kinds of context are whole in one task. Contexts of a very frequent
-word are dealt to several tasks, each with a parent of its own. Only the root is exchanged: one row per word and task that
-has it. No text, context or vocabulary is held in one place.
+word are dealt to several tasks, each with a parent of its own. A task seats the contexts of some words at a time, so its
+memory does not grow with all that it holds. Only the root is exchanged: each task sends its words' counts by ranges of
+hashes and gets back those of all tasks. No text, context or vocabulary is held in one place.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ SLICE, DEALT = 1 << 20, 1 << 20
 STRENGTH = 1.0
 #: Contexts of a word with fewer tokens stay together, as parents of little text would predict worse.
 WHOLE = 1 << 16
+#: Tokens of a task that are seated at a time, which bounds its memory. All contexts of a last word are seated together.
+BLOCK = 1 << 19
 #: Of each of the two words of a context, 40 bits of its hash tell contexts apart within a task.
 CONTEXT_BYTES = 5
 
@@ -191,40 +194,72 @@ def deal(docs: DataFrame, partitions: int, frequent: tuple[np.ndarray, np.ndarra
     return docs.select("key", "text", "learn").mapInArrow(run, f"part int, slice long, contexts long, words long, tokens long, packed binary, keys array<{kind}>, lengths array<long>")
 
 
-class Seating:
-    """A task's tokens and its two levels of restaurants, as cells of a context and a word."""
+def _pack(*columns: np.ndarray) -> bytes:
+    """Columns of 8-byte numbers, all of one length."""
+    return pa.compress(b"".join(np.ascontiguousarray(_planes(x)).tobytes() for x in columns), "zstd", asbytes=True)
+
+
+def _unpack(packed: pa.Buffer, columns: int, rows: int) -> list[np.ndarray]:
+    data = np.frombuffer(pa.decompress(packed, 8 * columns * rows, "zstd"), np.uint8)
+    return [_hashes(x) for x in data.reshape(columns, -1)]
+
 
-    def __init__(self, rows: list[tuple[int, int, int, int, bytes]]):
-        contexts, words, parts = [], [], []
-        for _, n_contexts, n_words, tokens, packed in rows:
+class Tokens:
+    """A task's tokens, slice by slice: ranks of their contexts and words among those of the task, their texts and times."""
+
+    def __init__(self, group: pa.Table):
+        packed = group["packed"]
+        rows = [k for k in pc.sort_indices(group["slice"]).to_pylist() if packed[k].is_valid]
+        self.slices, *sizes = (group[name].take(pa.array(rows, pa.int64())).to_pylist() for name in ("slice", "contexts", "words", "tokens"))
+        self.bounds = np.concatenate(([0], np.cumsum(sizes[2], dtype=np.int64)))
+        columns = np.empty((5, self.bounds[-1]), np.uint32)
+        contexts, words = [], []
+        for row, own, n_contexts, n_words, tokens in zip(rows, self._own(), *sizes):
             cuts = np.cumsum([CONTEXT_BYTES * n_contexts, 8 * n_words, 20 * tokens])
-            data = np.frombuffer(pa.decompress(packed, cuts[-1], "zstd"), np.uint8)
+            data = np.frombuffer(pa.decompress(packed[row].as_buffer(), cuts[-1], "zstd"), np.uint8)
             contexts.append(_hashes(data[: cuts[0]], CONTEXT_BYTES))
             words.append(_hashes(data[cuts[0] : cuts[1]]))
-            parts.append(np.ascontiguousarray(data[cuts[1] :].reshape(5, 4, tokens).transpose(0, 2, 1)).view(np.uint32)[:, :, 0])
-        self.slices = [row[0] for row in rows]
-        self.bounds = np.concatenate(([0], np.cumsum([row[3] for row in rows])))
-
-        def merged(names: list[np.ndarray], columns: tuple[int, ...]) -> list[np.ndarray]:
-            starts = np.concatenate(([0], np.cumsum([len(x) for x in names])))
-            found, which = np.unique(np.concatenate(names), return_inverse=True)
-            return [found, *(np.concatenate([which[part[k] + start] for part, start in zip(parts, starts)]) for k in columns)]
-
-        known, last, before = merged(contexts, (0, 1))
-        self.names, word = merged(words, (2,))
-        size, span = len(self.names), len(known)
-        doc, self.times = (np.concatenate([part[k] for part in parts]) for k in (3, 4))
-        parts.clear()
-        self.doc, learn = doc >> 1, (doc & 1).astype(bool)
-        pairs, context = np.unique(last * span + before, return_inverse=True)
-        del last, before
-        cells, self.cell = np.unique(context * size + word, return_inverse=True)
+            columns.view(np.uint8).reshape(5, -1, 4)[:, own] = data[cuts[1] :].reshape(5, 4, tokens).transpose(0, 2, 1)
+        self.last, self.before, self.word, self.doc, self.times = columns
+        self.contexts = len(self._ranked(contexts, self.last, self.before))
+        self.names = self._ranked(words, self.word)
+
+    def _own(self) -> list[slice]:
+        return [slice(start, end) for start, end in zip(self.bounds[:-1], self.bounds[1:])]
+
+    def _ranked(self, names: list[np.ndarray], *columns: np.ndarray) -> np.ndarray:
+        """All names in order; the columns, which count among the names of their slice, then count among all."""
+        found = np.unique(np.concatenate([np.zeros(0, np.uint64), *names]))
+        for own, some in zip(self._own(), names):
+            ranks = np.searchsorted(found, some).astype(np.uint32)
+            for column in columns:
+                column[own] = ranks[column[own]]
+        return found
+
+    def blocks(self) -> Iterator[np.ndarray]:
+        """Places of about BLOCK tokens at a time, with all the contexts of their last words."""
+        sizes = np.bincount(self.last, minlength=1)
+        edges = np.append(np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // BLOCK, prepend=-1)), len(sizes))
+        # Within a slice, tokens are in the order of their last words.
+        cuts = np.array([own.start + np.searchsorted(self.last[own], edges.astype(np.uint32)) for own in self._own()])
+        for starts, ends in zip(cuts.T[:-1], cuts.T[1:]):
+            yield np.concatenate([np.arange(start, end) for start, end in zip(starts, ends)])
+
+
+class Seating:
+    """Two levels of restaurants for some of a task's tokens, as cells of a context and a word."""
+
+    def __init__(self, tokens: Tokens, block: np.ndarray):
+        self.size, span = len(tokens.names), tokens.contexts
+        learn, times = (tokens.doc[block] & 1).astype(bool), tokens.times[block]
+        pairs, context = np.unique(tokens.last[block].astype(np.int64) * span + tokens.before[block], return_inverse=True)
+        cells, self.cell = np.unique(context * self.size + tokens.word[block], return_inverse=True)
+        del context
         self.cell = self.cell.astype(np.int32)
-        del context, word
-        self.counts = np.bincount(self.cell[learn], self.times[learn], len(cells)).astype(np.int64)
-        self.context, self.word = cells // size, cells % size
-        upper, self.up = np.unique(pairs[self.context] // span * size + self.word, return_inverse=True)
-        self.upper_context, self.upper_word = upper // size, upper % size
+        self.counts = np.bincount(self.cell[learn], times[learn], len(cells)).astype(np.int64)
+        self.context, self.word = cells // self.size, cells % self.size
+        upper, self.up = np.unique(pairs[self.context] // span * self.size + self.word, return_inverse=True)
+        self.upper_context, self.upper_word = upper // self.size, upper % self.size
         self.tables = np.minimum(self.counts, 1)
         self.customers = self._rise()
         self.upper_tables = np.minimum(self.customers, 1)
@@ -232,12 +267,14 @@ class Seating:
     def _rise(self) -> np.ndarray:
         return np.bincount(self.up, self.tables, len(self.upper_word)).astype(np.int64)
 
-    def word_sums(self, values: np.ndarray, word: np.ndarray) -> np.ndarray:
-        return np.bincount(word, values, len(self.names)).astype(np.int64)
+    def root_customers(self) -> np.ndarray:
+        return np.bincount(self.upper_word, self.upper_tables, self.size).astype(np.int64)
 
-    def sweeps(self, number: int, root: Callable[[], np.ndarray], seed: tuple[int, ...]) -> Iterator[np.ndarray]:
+    def learned(self) -> np.ndarray:
+        return np.bincount(self.word, self.counts, self.size).astype(np.int64)
+
+    def sweeps(self, number: int, root: Callable[[], np.ndarray], random: np.random.Generator) -> Iterator[np.ndarray]:
         """After each Gibbs sweep over both levels: the probability of each cell's word. `root` gives that of each word."""
-        random = np.random.default_rng(seed)
         discount, upper_discount = _discount(self.counts), _discount(self.customers)
         ways, upper_ways = log_arrangements(discount), log_arrangements(upper_discount)
         several = np.flatnonzero(self.counts > 1)
@@ -272,41 +309,50 @@ def discount_of(once: int, twice: int) -> float:
     return min(0.95, max(0.05, once / max(1, once + 2 * twice)))
 
 
-def _packed(group: pa.Table) -> list[tuple]:
-    rows = group.filter(pc.is_valid(group["packed"])).sort_by("slice")
-    return list(zip(*(rows[name].to_pylist() for name in ("slice", "contexts", "words", "tokens", "packed"))))
-
+def root_words(dealt: DataFrame, partitions: int, sweeps: int, seed: int) -> DataFrame:
+    """For each task and range of word hashes: the root's customers for each of the task's words after some sweeps, how often
+    the word was learned, and the range's totals.
 
-def root_words(dealt: DataFrame, sweeps: int, seed: int) -> DataFrame:
-    """Per word: its customers in the root after some sweeps, how often it was learned, and the tasks that have it.
-
-    Until these are known, each task takes its own parents' tables for the root's customers.
+    Until these are known, each task takes its own parents' tables for the root's customers. The values come back in the order
+    of the words' hashes, so no word is sent twice.
     """
 
-    names = ["part", "word", "customers", "learned"]
-    schema = "part int, word long, customers long, learned long"
-
     def run(group: pa.Table) -> pa.Table:
-        rows, part = _packed(group), group["part"][0].as_py()
-        if not rows:
-            return pa.table({name: pa.array([], pa.int32() if name == "part" else pa.int64()) for name in names})
-        seating = Seating(rows)
-
-        def local() -> np.ndarray:
-            customers = seating.word_sums(seating.upper_tables, seating.upper_word)
-            once, twice = int((customers == 1).sum()), int((customers == 2).sum())
-            return Root(int((customers > 0).sum()), int(customers.sum()), 0, discount_of(once, twice)).chance(customers)
-
-        for _ in seating.sweeps(sweeps, local, (seed, 0, part)):
-            pass
-        used = np.unique(seating.word)
-        columns = (np.full(len(used), part, np.int32), seating.names[used].view(np.int64), seating.word_sums(seating.upper_tables, seating.upper_word)[used],
-                   seating.word_sums(seating.counts, seating.word)[used])
-        return pa.Table.from_arrays([pa.array(x) for x in columns], names)
-
-    words = dealt.groupBy("part").applyInArrow(run, schema).groupBy("word")
-    words = words.agg(F.sum("customers").alias("customers"), F.sum("learned").alias("learned"), F.collect_list("part").alias("parts"))
-    return words.where("learned > 0")
+        tokens, part = Tokens(group), group["part"][0].as_py()
+        customers, learned = (np.zeros(len(tokens.names), np.int64) for _ in range(2))
+        random = np.random.default_rng((seed, 0, part))
+        for block in tokens.blocks():
+            seating = Seating(tokens, block)
+
+            def local() -> np.ndarray:
+                now = customers + seating.root_customers()
+                once, twice = int((now == 1).sum()), int((now == 2).sum())
+                return Root(int((now > 0).sum()), int(now.sum()), 0, discount_of(once, twice)).chance(now)
+
+            for _ in seating.sweeps(sweeps, local, random):
+                pass
+            customers += seating.root_customers()
+            learned += seating.learned()
+        ranges = (tokens.names >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)
+        bounds = np.searchsorted(ranges, np.arange(partitions + 1, dtype=np.uint64))
+        rows = [(part, k, int(end - start), _pack(*(x[start:end] for x in (tokens.names, customers, learned)))) for k, (start, end) in enumerate(zip(bounds[:-1], bounds[1:])) if end > start]
+        return pa.table({name: pa.array([row[k] for row in rows], kind) for k, (name, kind) in enumerate((("part", pa.int32()), ("range", pa.int32()), ("size", pa.int64()), ("packed", pa.binary())))})
+
+    def add(group: pa.Table) -> pa.Table:
+        parts, sizes = group["part"].to_pylist(), group["size"].to_pylist()
+        names, *values = map(np.concatenate, zip(*(_unpack(packed.as_buffer(), 3, size) for packed, size in zip(group["packed"], sizes))))
+        names, word = np.unique(names, return_inverse=True)
+        customers, learned = (np.bincount(word, x.view(np.int64)).astype(np.int64) for x in values)
+        ends = np.cumsum(sizes)
+        replies = {part: _pack(customers[word[end - size : end]], learned[word[end - size : end]]) for part, size, end in zip(parts, sizes, ends)}
+        sizes = dict(zip(parts, sizes))
+        totals = {"words": (learned > 0).sum(), "customers": customers.sum(), "learned": learned.sum(), "once": (customers == 1).sum(), "twice": (customers == 2).sum()}
+        columns = {"part": pa.array(np.arange(partitions, dtype=np.int32)), "range": pa.array(np.full(partitions, group["range"][0].as_py(), np.int32))}
+        columns |= {"size": pa.array([sizes.get(part, 0) for part in range(partitions)], pa.int64()), "packed": pa.array([replies.get(part) for part in range(partitions)], pa.binary())}
+        return pa.table(columns | {name: pa.array(np.full(partitions, total, np.int64)) for name, total in totals.items()})
+
+    found = dealt.groupBy("part").applyInArrow(run, "part int, range int, size long, packed binary")
+    return found.groupBy("range").applyInArrow(add, "part int, range int, size long, packed binary, words long, customers long, learned long, once long, twice long")
 
 
 def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", samples: int = 3, seed: int = 5) -> DataFrame:
@@ -323,58 +369,52 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: s
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     dealt = deal(docs, partitions, frequent_words(docs, partitions))
-    words = root_words(dealt, 2, seed)
-    # The totals read every column of `words`, so that Spark seats the tokens once for both uses.
-    totals = words.agg(
-        F.sum("customers").alias("customers"), F.sum("learned").alias("learned"), F.count_if(F.size("parts") > 0).alias("words"),
-        F.count_if(F.col("customers") == 1).alias("once"), F.count_if(F.col("customers") == 2).alias("twice"),
-    )
-    totals = totals.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(partitions - 1))))
-    shared = words.select(F.explode("parts").alias("part"), "word", "customers", "learned").unionByName(totals, allowMissingColumns=True)
+    shared = root_words(dealt, partitions, 2, seed)
 
     def score(group: pa.Table, shared: pa.Table) -> pa.Table:
+        total = {name: pc.sum(shared[name]).as_py() for name in ("words", "customers", "learned", "once", "twice")}
+        root = Root(total["words"], total["customers"], total["learned"], discount_of(total["once"], total["twice"]))
         heads = group.filter(pc.is_valid(group["keys"]))
-        empty = [pa.nulls(len(heads), kind) for kind in (pa.int64(), *map(pa.list_, (pa.int32(), pa.int64(), pa.float64(), pa.float64())))]
-        total = shared.filter(pc.is_valid(shared["words"])).to_pylist()[0]
-        root = Root(total["words"], total["customers"] or 0, total["learned"] or 0, discount_of(total["once"], total["twice"]))
-        empty[0] = pa.array(np.full(len(heads), root.tokens))
-        found = [pa.Table.from_arrays([heads["slice"], *empty, heads["keys"], heads["lengths"]], names)]
-        rows = _packed(group)
-        if rows:
-            found.append(pa.Table.from_batches(sums(rows, shared.filter(pc.is_valid(shared["word"])), root, group["part"][0].as_py())))
-        return pa.concat_tables(found)
-
-    def sums(rows: list[tuple], shared: pa.Table, root: Root, part: int) -> Iterator[pa.RecordBatch]:
-        seating = Seating(rows)
-        word, *values = (shared[name].to_numpy() for name in ("word", "customers", "learned"))
-        at = np.searchsorted(seating.names, word.view(np.uint64))
-        customers, learned = (np.zeros(len(seating.names), np.int64) for _ in range(2))
-        customers[at], learned[at] = values
+        empty = [pa.array(np.full(len(heads), root.tokens)), pa.nulls(len(heads), pa.int64()), pa.nulls(len(heads), pa.binary())]
+        found = pa.Table.from_arrays([heads["slice"], *empty, heads["keys"], heads["lengths"]], names)
+        rows = list(sums(Tokens(group), shared.filter(pc.is_valid(shared["packed"])).sort_by("range"), root))
+        columns = [pa.array([row[k] for row in rows], kind) for k, kind in ((0, pa.int64()), (1, pa.int64()), (2, pa.binary()))]
+        return pa.concat_tables([found, pa.Table.from_arrays([columns[0], pa.nulls(len(rows), pa.int64()), *columns[1:], pa.nulls(len(rows), key_list), pa.nulls(len(rows), pa.list_(pa.int64()))], names)])
+
+    def sums(tokens: Tokens, shared: pa.Table, root: Root) -> Iterator[tuple[int, int, bytes]]:
+        """For each slice, how many of its texts have tokens here, and these texts' sums."""
+        if not tokens.slices:
+            return
+        customers, learned = (np.concatenate(x).view(np.int64) for x in zip(*(_unpack(packed.as_buffer(), 2, size) for packed, size in zip(shared["packed"], shared["size"].to_pylist()))))
         base = np.log10((learned + 0.1) / (root.tokens + 0.1 * (root.words + 1)))
-        shared_chance, chance = root.chance(customers), np.zeros(len(seating.word))
-        for sweep, found in enumerate(seating.sweeps(samples + 1, lambda: shared_chance, (seed, 1, part))):
-            if sweep:
-                chance += found
-        cells = (learned[seating.word] > 0, base[seating.word], np.log10(chance / samples))
-        for k, number in enumerate(seating.slices):
-            own = slice(seating.bounds[k], seating.bounds[k + 1])
-            doc, cell, times = seating.doc[own], seating.cell[own], seating.times[own]
+        shared_chance, scores = root.chance(customers), np.empty(len(tokens.word))
+        random = np.random.default_rng((seed, 1, shared["part"][0].as_py()))
+        for block in tokens.blocks():
+            seating = Seating(tokens, block)
+            chance = np.zeros(len(seating.word))
+            for sweep, found in enumerate(seating.sweeps(samples + 1, lambda: shared_chance, random)):
+                if sweep:
+                    chance += found
+            scores[block] = np.log10(chance / samples)[seating.cell]
+        for number, start, end in zip(tokens.slices, tokens.bounds[:-1], tokens.bounds[1:]):
+            doc, word, times = tokens.doc[start:end] >> 1, tokens.word[start:end], tokens.times[start:end]
             found = np.flatnonzero(np.bincount(doc))
-            columns = (found, *(np.bincount(doc, values[cell] * times)[found] for values in cells))
-            lists = [pa.ListArray.from_arrays([0, len(found)], pa.array(column.astype(kind))) for column, kind in zip(columns, (np.int32, np.int64, np.float64, np.float64))]
-            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.nulls(1, pa.int64()), *lists, pa.nulls(1, key_list), pa.nulls(1, pa.list_(pa.int64()))], names)
+            known, *values = (np.bincount(doc, x * times)[found] for x in (learned[word] > 0, base[word], scores[start:end]))
+            yield number, len(found), _pack(np.diff(found, prepend=0), known.astype(np.int64), *values)
 
     def gather(group: pa.Table) -> pa.Table:
-        heads, parts = group.filter(pc.is_valid(group["keys"])), group.filter(pc.is_valid(group["doc"]))
+        heads, parts = group.filter(pc.is_valid(group["keys"])), group.filter(pc.is_valid(group["sums"]))
         keys, lengths = (heads[name].combine_chunks().flatten() for name in ("keys", "lengths"))
-        doc = parts["doc"].combine_chunks().flatten().to_numpy()
-        totals = [np.bincount(doc, parts[name].combine_chunks().flatten().to_numpy(), len(keys)) for name in ("known", "base", "score")]
+        totals = np.zeros((3, len(keys)))
+        for packed, size in zip(parts["sums"], parts["texts"].to_pylist()):
+            gaps, known, *values = _unpack(packed.as_buffer(), 4, size)
+            totals[:, np.cumsum(gaps.view(np.int64))] += [known, *(x.view(np.float64) for x in values)]
         columns = [keys, lengths, pa.array(totals[0].astype(np.int64)), pa.array(np.full(len(keys), heads["train"][0].as_py())), *map(pa.array, totals[1:])]
         return pa.Table.from_arrays(columns, ["key", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    names = ["slice", "train", "doc", "known", "base", "score", "keys", "lengths"]
+    names = ["slice", "train", "texts", "sums", "keys", "lengths"]
     kind, key_list = docs.schema["key"].dataType.simpleString(), pa.list_(to_arrow_type(docs.schema["key"].dataType))
-    schema = f"slice long, train long, doc array<int>, known array<long>, base array<double>, score array<double>, keys array<{kind}>, lengths array<long>"
+    schema = f"slice long, train long, texts long, sums binary, keys array<{kind}>, lengths array<long>"
     parts = dealt.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(score, schema)
     scored = parts.groupBy("slice").applyInArrow(gather, f"key {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumnRenamed("key", key)

@@ -3,6 +3,9 @@
 import itertools
 import math
 import random
+import tracemalloc
+
+import numpy as np
 
 from plenario.llm import pitman_yor
 from tests.llm.test_text_operators import sentence, table
@@ -45,3 +48,30 @@ def test_a_frequent_word_is_dealt_to_several_tasks(spark, monkeypatch):
         other = whole[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (81, 81, 150 * 81) == (other.n_tokens, other.n_known, other.train_tokens)
         assert math.isclose(r.base_score, other.base_score, rel_tol=1e-12) and abs(r.score - other.score) < 0.15 * abs(other.score)
+
+
+def test_memory_follows_the_tokens_seated_at_a_time(spark, monkeypatch):
+    pick = random.Random(3)
+    words = [f"w{i}" for i in range(3000)]
+    docs = table(spark, [(i, " ".join(pick.choices(words, k=1000))) for i in range(300)])
+    docs = docs.select(docs.doc_id.alias("key"), "text", (docs.doc_id % 2 == 0).alias("learn")).coalesce(1)
+    group = pitman_yor.deal(docs, 1, pitman_yor.frequent_words(docs, 1)).toArrow()
+    peaks = []
+    for block in (1 << 30, 10_000):
+        monkeypatch.setattr(pitman_yor, "BLOCK", block)
+        tokens = pitman_yor.Tokens(group)
+        tracemalloc.start()
+        places, owners = [], []
+        for place in tokens.blocks():
+            seating = pitman_yor.Seating(tokens, place)
+            for _ in seating.sweeps(1, lambda: np.full(len(tokens.names), 1e-4), np.random.default_rng(1)):
+                pass
+            places.append(place)
+            owners.append(set(tokens.last[place].tolist()))
+            del seating
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        # Every token is seated once, and all contexts of a last word together.
+        assert sorted(np.concatenate(places).tolist()) == list(range(len(tokens.word))) and tokens.times.sum() == 300 * 1001
+        assert sum(map(len, owners)) == len(set().union(*owners)) == 3001
+    assert len(places) > 20 and peaks[1] < peaks[0] / 4
